@@ -14,11 +14,13 @@ def clock_label(ts: Column) -> Column:
 def two_decimals(value: Column) -> Column:
     """Round to 9 decimals, then to 2 with halves away from zero, as text.
 
-    Going through decimal(18,9) first makes 0.145 print as '0.15', as a
-    person reading the value expects, rather than following the binary
-    double just below it.
+    The double is read as its shortest decimal text (0.145 stays 0.145
+    rather than the binary value just below it), so 0.145 prints as
+    '0.15'.  A result of zero prints '0.00'; values too large for a
+    decimal fall back to the double's own two-decimal form.
     """
-    exact = value.cast("decimal(38,18)").cast("decimal(18,9)")
-    rounded = F.round(exact, 2).cast("decimal(18,2)")
-    text = F.format_string("%.2f", rounded)
-    return F.when(rounded == 0, F.lit("0.00")).otherwise(text)
+    exact = value.try_cast("decimal(38,9)")
+    rounded = F.round(exact, 2).cast("decimal(38,2)")
+    text = F.when(rounded == 0, F.lit("0.00")).otherwise(rounded.cast("string"))
+    return F.when(value.isNull(), F.lit(None).cast("string")).when(
+        exact.isNotNull(), text).otherwise(F.format_string("%.2f", value))

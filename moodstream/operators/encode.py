@@ -23,6 +23,13 @@ SCORED_POST_SCHEMA = T.StructType([
     T.StructField("sentiment", T.DoubleType()),
 ])
 
+# A scored message: the post, its sentiment, and where the message sat in
+# its topic.
+SCORED_ROW_SCHEMA = T.StructType(
+    SCORED_POST_SCHEMA.fields[:1]
+    + [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    + SCORED_POST_SCHEMA.fields[1:])
+
 
 def to_payload(df: DataFrame, exclude: tuple[str, ...] = ("partition", "offset")) -> Column:
     """Compact JSON object of the row's columns; null columns left out,

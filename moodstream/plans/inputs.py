@@ -29,6 +29,11 @@ def topic_table(spark: SparkSession, root: str, source: str) -> DataFrame:
     return read_topic(spark, topic_of(root, source))
 
 
+def table_location(root: str, name: str) -> str:
+    """Where input table ``name`` is stored under ``root``."""
+    return table_path(root, name)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, root, name)

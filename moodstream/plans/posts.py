@@ -113,3 +113,78 @@ def topic_payloads(spark: SparkSession, root: str) -> DataFrame:
         m.select(F.lit(s).alias("source"), "partition", "offset",
                  decode_utf8(F.col("value")).alias("payload"))
         for s, m in all_messages(spark, root)])
+
+
+def scored_records(spark: SparkSession, root: str) -> DataFrame:
+    """The processed topic's records typed, with their source inferred."""
+    from moodstream.functions import json as J
+    from moodstream.operators.archive import record_event_time
+    from moodstream.plans.inputs import scored_topic
+    from moodstream.sources.topics import read_topic
+    decoded = P.decode_messages(read_topic(spark, scored_topic(root)), "processed")
+    doc = F.col("doc")
+    has = {f: J.has_value(doc, f) for f in ("username", "comment", "title", "url", "selftext")}
+    source = (F.when(has["username"] | has["comment"], F.lit(P.TWITTER))
+              .when(has["title"] | has["url"] | has["selftext"], F.lit(P.REDDIT)))
+    typed = decoded.where(J.is_object(doc)).select(
+        "partition", "offset", source.alias("source"),
+        J.string_field(doc, "id").alias("post_id"),
+        J.string_field(doc, "title").alias("title"),
+        J.string_field(doc, "selftext").alias("selftext"),
+        J.string_field(doc, "comment").alias("comment"),
+        J.double_field(doc, "created_utc").alias("created_utc"),
+        J.double_field(doc, "time").alias("time"),
+        J.double_field(doc, "sentiment").alias("sentiment"))
+    from moodstream.functions.text import join_title_body
+    text = (F.when(F.col("source") == P.TWITTER, F.col("comment"))
+            .when(F.col("source") == P.REDDIT, join_title_body(F.col("title"), F.col("selftext"))))
+    return typed.select(
+        "partition", "offset", "source", "post_id", text.alias("text"),
+        record_event_time(F.col("created_utc"), F.col("time"), F.col("source")).alias("event_time"),
+        "sentiment")
+
+
+def community_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean lexicon sentiment of submissions per community."""
+    from moodstream.functions.text import join_title_body
+    from moodstream.functions.times import epoch_seconds_to_ts
+    subs = table(spark, root, "submissions")
+    scored = subs.select(
+        "subreddit", epoch_seconds_to_ts(F.col("created_utc")).alias("event_time"),
+        lexicon(spark, root).polarity(
+            join_title_body(F.col("title"), F.col("selftext"))).alias("sentiment"))
+    return Tr.daily_community_trend(scored.where(F.col("sentiment").isNotNull()))
+
+
+def payload_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Scored rows as JSON payload text, keyed by source, partition, offset."""
+    from moodstream.operators.encode import to_payload
+    scored = scored_messages(spark, root)
+    return scored.select("source", "partition", "offset", to_payload(scored).alias("payload"))
+
+
+def service_scores(spark: SparkSession, root: str, make_client=None,
+                   timeout_s: float = 5.0) -> DataFrame:
+    """Canonical posts scored through a scoring service.
+
+    ``make_client`` builds the service client on each executor; by default
+    an in-process client applying the lexicon.
+    """
+    from moodstream.operators.service import LexiconClient, service_scores as score
+    if make_client is None:
+        entries = lexicon(spark, root).entries
+        make_client = _lexicon_client_factory(LexiconClient(entries))
+    return score(canonical_posts(spark, root), make_client, timeout_s=timeout_s)
+
+
+def _lexicon_client_factory(client):
+    def make():
+        return client
+    return make
+
+
+def lexicon_polarity(spark: SparkSession, root: str) -> DataFrame:
+    """(row_id, polarity, hits) of every tweet file row."""
+    lex = lexicon(spark, root)
+    return lex.add_scores(table(spark, root, "tweet_corpus"), "text", hits="hits").select(
+        "row_id", "polarity", "hits")

@@ -159,18 +159,20 @@ def late_row_trend(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/trend")
 
 
-def archive_stream_write(spark: SparkSession, root: str) -> DataFrame:
+def archive_stream_write(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The archiver: processed topic to a folder partitioned by arrival hour."""
     use_utc(spark)
-    work = scratch_path(spark, "archiver")
-    writer = S.archiver(spark, scored_topic(root), f"{work}/archive", f"{work}/rejects",
-                        f"{work}/_checkpoint")
-    S.run_to_end(writer)
-    from moodstream.sources.archive import read_partitioned
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("body", T.StringType())])
-    return read_partitioned(spark, f"{work}/archive", schema, TIME_PARTS).select(
-        "body", *TIME_PARTS)
+    work = work or scratch_path(spark, "archiver")
+    for writer in S.archiver(spark, scored_topic(root), f"{work}/archive", f"{work}/rejects",
+                             f"{work}/_checkpoint"):
+        S.run_to_end(writer)
+    return read_archive(spark, f"{work}/archive")
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """An archive written by the archiver: body and its arrival-hour parts."""
+    schema = "body string, year int, month int, day int, hour int"
+    return spark.read.schema(schema).parquet(path).select("body", *TIME_PARTS)
 
 
 def batch_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -184,3 +186,29 @@ def batch_preview(spark: SparkSession, root: str) -> DataFrame:
         *[read_topic(spark, t).select(F.lit(s).alias("source"), "partition", "offset",
                                       S.decode_utf8(F.col("value")).alias("payload"))
           for s, t in _topics(root).items()])
+
+
+def model_stream_scoring(spark: SparkSession, root: str, model_path: str | None = None,
+                         work: str | None = None) -> DataFrame:
+    """Both post streams scored with a saved classifier instead of the lexicon.
+
+    Without ``model_path`` a model is first trained on the tweet file and
+    saved.  The model is loaded once, before the query starts; each valid
+    message gets probability = P(positive) and sentiment = 2p - 1.
+    """
+    from pyspark.ml import PipelineModel
+    from moodstream.operators.learn import apply_model
+    from moodstream.plans.learn import train
+    use_utc(spark)
+    work = work or scratch_path(spark, "model_scoring")
+    if model_path is None:
+        model_path = f"{work}/model"
+        train(spark, root).model.write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    posts = S.post_stream(spark, _topics(root)).select(
+        "source", "partition", "offset", "post_id", "text")
+    scored = apply_model(model, posts)
+    out = scored.select("source", "partition", "offset", "post_id", "probability",
+                        (F.col("probability") * 2 - 1).alias("sentiment"))
+    S.run_to_end(S.file_sink(out, f"{work}/scores", f"{work}/_checkpoint"))
+    return spark.read.parquet(f"{work}/scores")

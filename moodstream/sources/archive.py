@@ -21,8 +21,12 @@ def write_partitioned_batch(df: DataFrame, root: str, batch_id: int,
     writes, so writing the same batch id again replaces its files instead
     of adding rows, while other batches in the same hours stay untouched.
     """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite")
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if parts:
+        # One writer per time partition: few, larger files.  The rebalance
+        # lets adaptive execution split a hot partition over several tasks.
+        rows = rows.hint("rebalance", *parts)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("timestampFormat", JSON_TIME_FORMAT)
      .partitionBy(*parts, "batch_id")
@@ -39,31 +43,42 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
             .format(fmt).load(root))
 
 
-CSV_OPTIONS = {
+# CSV that reads back exactly.  Null is written as an unquoted empty field
+# and the empty string as a quoted one ("").  Spark's reader folds both into
+# its null value, so on read a quoted empty field is given a one-character
+# stand-in (NUL) that is turned back into the empty string.  Whitespace is
+# never trimmed; quotes are doubled; values with newlines are quoted.
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "multiLine": "true",
-    "escape": '"',
     "quote": '"',
-    "quoteAll": "false",
-    "nullValue": "\\N",
+    "escape": '"',
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
+_EMPTY_STAND_IN = "\u0000"
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": _EMPTY_STAND_IN}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV dataset with a header that reads back losslessly.
-
-    Null is written as ``\\N`` and the empty string as ``""``, so the two
-    stay apart; quotes are doubled, and values with newlines are quoted.
-    """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as one CSV dataset with a header that reads back
+    exactly with :func:`read_csv` (a value that is exactly one NUL
+    character reads back as the empty string)."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a dataset written by :func:`write_csv` with a declared schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+           .option("mode", "FAILFAST").csv(path))
+    cols = []
+    for field in raw.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_STAND_IN), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)

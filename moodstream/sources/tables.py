@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,3 +14,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def folder_and_name(path: str) -> tuple[str, str | None]:
+    """Folder to list and file-name filter for a dataset path.
+
+    A dataset is either a folder or a single ``.parquet`` file; a file
+    stream over a single file lists its folder with a name filter.
+    """
+    trimmed = path.rstrip("/")
+    local = trimmed[len("file:"):] if trimmed.startswith("file:") else trimmed
+    if trimmed.endswith(".parquet") and not os.path.isdir(local):
+        folder, name = os.path.split(trimmed)
+        return folder or ".", name
+    return trimmed, None

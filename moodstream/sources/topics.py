@@ -10,13 +10,14 @@ written once against the layout.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodstream.sources.tables import folder_and_name
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -48,13 +49,6 @@ class Topic:
         return bool(self.kafka)
 
 
-def _file_parts(path: str) -> tuple[str, str | None]:
-    """Folder to list and file-name filter for a file-backed topic."""
-    trimmed = path.rstrip("/")
-    if trimmed.endswith(".parquet") and not os.path.isdir(trimmed):
-        folder, name = os.path.split(trimmed)
-        return folder or ".", name
-    return trimmed, None
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -83,7 +77,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic,
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*TOPIC_COLUMNS)
-    folder, name = _file_parts(topic.path)
+    folder, name = folder_and_name(topic.path)
     reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -98,40 +92,55 @@ def as_messages(df: DataFrame, value: str = "value") -> DataFrame:
                      F.col(value).cast("binary").alias("value"))
 
 
-def write_topic(messages: DataFrame, topic: Topic) -> None:
+def stamp_messages(messages: DataFrame, topic: Topic, sequence: Column) -> DataFrame:
+    """Give keyless messages the topic layout for a file-backed topic.
+
+    ``partition`` is the writing task; ``offset`` is ``sequence`` (a write
+    or micro-batch number) times 2^32 plus the row's position in its task,
+    so offsets rise within a partition and two writes never share one.
+    """
+    row_in_task = F.monotonically_increasing_id() - (
+        F.spark_partition_id().cast("long") * F.lit(1 << 33))
+    return (messages
+            .withColumn("key", F.lit(None).cast("binary"))
+            .withColumn("topic", F.lit(topic.name))
+            .withColumn("partition", F.spark_partition_id())
+            .withColumn("offset", sequence.cast("long") * F.lit(1 << 32) + row_in_task)
+            .withColumn("timestamp", F.current_timestamp())
+            .select(*TOPIC_COLUMNS))
+
+
+def write_topic(messages: DataFrame, topic: Topic, sequence: int | None = None) -> None:
     """Publish keyless messages (a ``value`` column) to a topic.
 
     Kafka assigns partition, offset and time itself.  A file-backed topic
-    appends the messages with partition and offset taken from the writing
-    task and its row position, and the write time as broker time.
+    appends the messages, stamped by :func:`stamp_messages`; ``sequence``
+    defaults to the write time in whole seconds.
     """
     if topic.is_kafka:
         (messages.select(F.col("value").cast("binary"))
          .write.format("kafka").options(**topic.kafka)
          .option("topic", topic.name).save())
         return
-    stamped = (messages
-               .withColumn("topic", F.lit(topic.name))
-               .withColumn("partition", F.spark_partition_id())
-               .withColumn("offset", F.monotonically_increasing_id())
-               .withColumn("timestamp", F.current_timestamp()))
-    (stamped.select(*TOPIC_COLUMNS).write.mode("append")
-     .parquet(topic.path))
+    seq = F.lit(sequence) if sequence is not None else F.unix_seconds(F.current_timestamp())
+    stamp_messages(messages, topic, seq).write.mode("append").parquet(topic.path)
 
 
 def stream_to_topic(messages: DataFrame, topic: Topic, checkpoint: str):
-    """Start a streaming write of keyless messages to a topic."""
+    """A streaming write of keyless messages to a topic.
+
+    Kafka output is at-least-once.  A file-backed topic is written per
+    micro-batch into its own folder, replaced if the batch is replayed.
+    """
     if topic.is_kafka:
         return (messages.select(F.col("value").cast("binary"))
                 .writeStream.format("kafka").options(**topic.kafka)
                 .option("topic", topic.name)
                 .option("checkpointLocation", checkpoint))
-    stamped = (messages
-               .withColumn("key", F.lit(None).cast("binary"))
-               .withColumn("topic", F.lit(topic.name))
-               .withColumn("partition", F.spark_partition_id())
-               .withColumn("offset", F.monotonically_increasing_id())
-               .withColumn("timestamp", F.current_timestamp()))
-    return (stamped.select(*TOPIC_COLUMNS).writeStream.format("parquet")
-            .option("path", topic.path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stamped = stamp_messages(batch, topic, F.lit(batch_id))
+        (stamped.write.mode("overwrite").parquet(f"{topic.path}/batch={batch_id}"))
+
+    return (messages.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint))

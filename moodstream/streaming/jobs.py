@@ -23,8 +23,9 @@ from moodstream.operators import trends as Tr
 from moodstream.operators.encode import to_payload
 from moodstream.operators.scoring import Lexicon
 from moodstream.sources.archive import TIME_PARTS, write_partitioned_batch
-from moodstream.sources.topics import Topic, as_messages, read_topic_stream, write_topic
-from moodstream.streaming.sinks import append_points, write_batch_table
+from moodstream.sources.topics import (Topic, as_messages, read_topic_stream, stamp_messages,
+                                       write_topic)
+from moodstream.streaming.sinks import append_points, upsert_store, write_batch_table
 
 SCORED_COLUMNS = ["source", "partition", "offset", "post_id", "author", "title",
                   "body", "url", "text", "event_time", "ingest_time", "sentiment"]
@@ -68,17 +69,17 @@ class EnrichOutputs:
 
 
 def publish_scored(scored: DataFrame, topic: Topic, batch_id: int | None = None) -> None:
-    """Publish scored rows as keyless JSON (partition and offset left out)."""
+    """Publish scored rows as keyless JSON (partition and offset left out).
+
+    A file-backed topic keeps one folder per micro-batch, so a replayed
+    batch replaces its messages instead of adding copies.
+    """
     messages = as_messages(scored.select(to_payload(scored).alias("value")))
     if topic.is_kafka or batch_id is None:
-        write_topic(messages, topic)
+        write_topic(messages, topic, batch_id)
         return
-    # A file-backed topic keeps one folder per batch, so a replay replaces it.
-    stamped = (messages.withColumn("topic", F.lit(topic.name))
-               .withColumn("partition", F.spark_partition_id())
-               .withColumn("offset", F.monotonically_increasing_id())
-               .withColumn("timestamp", F.current_timestamp()))
-    write_batch_table(stamped, topic.path, batch_id)
+    stamped = stamp_messages(messages, topic, F.lit(batch_id))
+    stamped.write.mode("overwrite").parquet(f"{topic.path}/batch={batch_id}")
 
 
 def enrich_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
@@ -126,9 +127,10 @@ def archive_sink(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def post_store_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Keyed post store: each batch appended as its own replaceable part."""
+    """Keyed post store: each micro-batch applied as its own load."""
     def sink(scored: DataFrame, batch_id: int) -> None:
-        write_batch_table(scored.drop("timestamp"), root, batch_id)
+        rows = scored.drop("timestamp").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        upsert_store(rows, root, batch_id)
     return sink
 
 
@@ -217,28 +219,22 @@ def archive_records_stream(spark: SparkSession, topic: Topic,
 
 
 def archiver(spark: SparkSession, topic: Topic, archive_root: str, rejects_root: str,
-             checkpoint: str, max_per_trigger: int | None = None) -> DataStreamWriter:
+             checkpoint: str, max_per_trigger: int | None = None) -> list[DataStreamWriter]:
     """Store every processed record unchanged, partitioned by arrival hour.
 
-    Records go to a JSON folder partitioned by year, month, day and hour
-    (and the batch that wrote them, so a replay replaces its own files);
-    messages that are not JSON objects go to the quarantine table.
+    Two file-sink queries over the topic, each with its own checkpoint:
+    records (JSON objects, kept as their exact payload text) go to a
+    Parquet folder partitioned by year, month, day and hour of the broker
+    time; every other message goes to the quarantine folder.  A file sink
+    commits each micro-batch's files in its log, so a restart neither loses
+    nor repeats a record.
     """
     stream = archive_records_stream(spark, topic, max_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            records = batch.where("is_record").select("body", *TIME_PARTS)
-            write_partitioned_batch(records, archive_root, batch_id, TIME_PARTS)
-            rejects = (batch.where(~F.col("is_record"))
-                       .select("partition", "offset", F.col("body").alias("payload")))
-            write_batch_table(rejects, rejects_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    return (stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint))
+    records = stream.where("is_record").select("body", *TIME_PARTS)
+    rejects = stream.where(~F.col("is_record")).select(
+        "partition", "offset", F.col("body").alias("payload"))
+    return [file_sink(records, archive_root, f"{checkpoint}/records", partition_by=TIME_PARTS),
+            file_sink(rejects, rejects_root, f"{checkpoint}/rejects")]
 
 
 def preview_stream(df: DataFrame, rows: int = 20) -> DataStreamWriter:

@@ -11,19 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from moodstream.sources.archive import write_partitioned_batch
 
 
 def write_batch_table(df: DataFrame, root: str, batch_id: int,
                       fmt: str = "parquet") -> None:
-    """Replace the ``batch_id`` partition of a table with this batch."""
-    write_partitioned_batch(df, root, batch_id, [], fmt=fmt)
+    """Write one batch as the ``batch_id=<id>`` folder of a table,
+    replacing that folder if the batch is written again."""
+    df.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
 
 
 def read_batch_table(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(root)
 
 
+def upsert_store(rows: DataFrame, store: str, load_id: int) -> None:
+    """Apply rows carrying ``batch_id`` to a keyed store as load ``load_id``.
+
+    A load is one folder, replaced when the same load is applied again, so
+    a replay changes nothing.  Readers collapse the store with
+    :func:`latest_per_post`; because that keeps the greatest
+    (batch_id, partition, offset) per key, the result does not depend on
+    how batches were grouped into loads.
+    """
+    rows.write.mode("overwrite").parquet(f"{store}/load={load_id}")
+
+
 def append_points(points: DataFrame, root: str) -> None:
     """Append mean points whose (source, batch_id) is not stored yet.
 
@@ -48,7 +60,7 @@ def latest_per_post(store: DataFrame) -> DataFrame:
     map-side before the shuffle.
     """
     order = ["batch_id", "partition", "offset"]
-    rest = [c for c in store.columns if c not in order + ["source", "post_id"]]
+    rest = [c for c in store.columns if c not in order + ["source", "post_id", "load"]]
     top = F.max(F.struct(*order, *rest)).alias("top")
     return (store.groupBy("source", "post_id").agg(top)
             .select("source", "post_id", *[F.col(f"top.{c}").alias(c)
