@@ -82,3 +82,46 @@ def csv_scan(spark: SparkSession, root: str, path: str | None = None) -> DataFra
     back = read_csv(spark, path, "row_id bigint, Username string, Text string")
     return back.select("row_id", F.col("Username").alias("username"),
                        F.col("Text").alias("text"))
+
+
+# ---- the same results in SQL over the tables (DuckDB dialect) -------------
+
+NEW_SUBMISSIONS_SQL = """
+SELECT id, subreddit, author, title, selftext, url, created_utc, score, num_comments
+FROM submissions WHERE created_utc >= 1709251200
+"""
+
+REDDIT_POSTS_SQL = """
+SELECT 'reddit' AS source, id AS post_id, CAST(NULL AS VARCHAR) AS author, title,
+       selftext AS body, url,
+       CASE WHEN title IS NULL THEN selftext WHEN selftext IS NULL THEN title
+            ELSE title || chr(10) || selftext END AS text,
+       make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS event_time,
+       TIMESTAMP '2024-04-01 00:00:00' AS ingest_time
+FROM submissions
+"""
+
+TWITTER_POSTS_SQL = """
+SELECT row_id, 'twitter' AS source,
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
+         || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS post_id,
+       username AS author, CAST(NULL AS VARCHAR) AS title, text AS body,
+       CAST(NULL AS VARCHAR) AS url, text,
+       TIMESTAMP '2024-04-01 00:00:00' AS event_time,
+       TIMESTAMP '2024-04-01 00:00:00' AS ingest_time
+FROM (SELECT *, md5('tweet:' || row_id) AS h FROM tweet_corpus)
+"""
+
+CSV_SCAN_SQL = "SELECT row_id, username, text FROM tweet_corpus"
+
+TWITTER_POST_BACKFILL_SQL = """
+SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
+         || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS id,
+       username, text AS comment, CAST(1711929600 AS DOUBLE) AS time
+FROM (SELECT *, md5('tweet:' || row_id) AS h FROM tweet_corpus)
+"""
+
+REDDIT_POST_BACKFILL_SQL = """
+SELECT id, title, url, created_utc, selftext, CAST(1711929600 AS DOUBLE) AS now_time
+FROM submissions WHERE created_utc >= 1709251200
+"""

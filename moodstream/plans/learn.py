@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moodstream.operators import learn as L
 from moodstream.plans.inputs import lexicon, table
+from moodstream.plans.lexicon_sql import UNICODE_LOWER_SQL, lexicon_scores_sql
 from moodstream.session import scratch_path
 
 
@@ -180,3 +181,56 @@ def _save_test_rows(run: TrainedRun, where: RunLocations) -> str:
     path = f"{where.root}/test_rows"
     run.splits.where(F.col("split") == "test").write.mode("overwrite").parquet(path)
     return path
+
+
+# ---- the same results in SQL over the tables (DuckDB dialect) -------------
+
+LEXICON_POLARITY_SQL = (
+    "SELECT key AS row_id, polarity, hits FROM ("
+    + lexicon_scores_sql("SELECT row_id AS key, text FROM tweet_corpus") + ")")
+
+WEAK_LABELS_SQL = (
+    "SELECT key AS row_id, polarity, CASE WHEN polarity > 0 THEN 1 ELSE 0 END AS label FROM ("
+    + lexicon_scores_sql("SELECT row_id AS key, text FROM tweet_corpus WHERE text IS NOT NULL")
+    + ")")
+
+TEXT_CLEAN_SQL = (
+    "SELECT key AS row_id, " + UNICODE_LOWER_SQL.format("text") + " AS text, "
+    "CASE WHEN polarity > 0 THEN 1 ELSE 0 END AS label FROM ("
+    + lexicon_scores_sql("SELECT row_id AS key, text FROM tweet_corpus WHERE text IS NOT NULL")
+    + ")")
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT row_id, CAST(bucket AS INTEGER) AS bucket,
+       CASE WHEN bucket < 20 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT row_id, ('0x' || substr(md5('42:' || row_id), 1, 8))::BIGINT % 100 AS bucket
+      FROM tweet_corpus WHERE text IS NOT NULL)
+"""
+
+SPLIT_EXPORT_SQL = """
+SELECT c.row_id, c.text, c.label, s.split
+FROM (""" + TEXT_CLEAN_SQL + """) c JOIN (""" + TRAIN_TEST_SPLIT_SQL + """) s USING (row_id)
+"""
+
+TERM_COUNTS_SQL = r"""
+SELECT row_id, term, count(*) AS n
+FROM (SELECT row_id, unnest(regexp_extract_all(""" + UNICODE_LOWER_SQL.format("text") + r""",
+                                               '[\p{L}\p{N}_]{2,}')) AS term
+      FROM tweet_corpus WHERE text IS NOT NULL)
+GROUP BY row_id, term
+"""
+
+VOCABULARY_IDF_SQL = """
+WITH train AS (SELECT row_id FROM (""" + TRAIN_TEST_SPLIT_SQL + """) WHERE split = 'train'),
+n AS (SELECT count(*) AS n FROM train),
+df AS (SELECT term, count(*) AS df FROM (""" + TERM_COUNTS_SQL + """)
+       WHERE row_id IN (SELECT row_id FROM train) GROUP BY term)
+SELECT term, df, ln((1 + n.n) / (1 + df)) + 1 AS idf FROM df, n
+"""
+
+TFIDF_WEIGHTS_SQL = """
+WITH raw AS (
+  SELECT c.row_id, c.term, c.n * v.idf AS raw
+  FROM (""" + TERM_COUNTS_SQL + """) c JOIN (""" + VOCABULARY_IDF_SQL + """) v USING (term))
+SELECT row_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_id)) AS weight FROM raw
+"""

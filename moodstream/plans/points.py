@@ -112,3 +112,104 @@ def incremental_points(spark: SparkSession, root: str, prefix: str = PREFIX,
                        table(spark, root, "seen_keys"), f"{base}/delivered",
                        f"{base}/_checkpoint", prefix)
     return spark.read.parquet(f"{base}/delivered")
+
+
+# ---- the same results in SQL over the tables (DuckDB dialect) -------------
+
+VALID_POINTS_SQL = r"""
+SELECT redis_key, source, ts, value FROM (
+  SELECT redis_key,
+         CASE key WHEN 'reddit_mean' THEN 'reddit' WHEN 'twitter_mean' THEN 'twitter' END
+           AS source,
+         CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+              THEN TRY_CAST(timestamp AS TIMESTAMP) END AS ts,
+         CASE WHEN regexp_full_match(trim(value),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(value) AS DOUBLE) END AS value
+  FROM mean_points)
+WHERE source IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+"""
+
+PREFIXED_VALID_POINTS_SQL = (
+    "SELECT * FROM (" + VALID_POINTS_SQL + ") WHERE starts_with(redis_key, 'mean_store:')")
+
+POINTS_BY_PREFIX_SQL = """
+SELECT redis_key, key, value, timestamp, uuid, composite_key
+FROM mean_points WHERE starts_with(redis_key, 'mean_store:')
+"""
+
+POINTS_BY_SOURCE_SQL = """
+SELECT redis_key,
+       CASE key WHEN 'reddit_mean' THEN 'reddit' ELSE 'twitter' END AS source,
+       key, value, timestamp, uuid, composite_key
+FROM mean_points WHERE key IN ('reddit_mean', 'twitter_mean')
+"""
+
+UNSEEN_POINTS_SQL = """
+SELECT redis_key, key, value, timestamp, uuid, composite_key
+FROM mean_points
+WHERE starts_with(redis_key, 'mean_store:')
+  AND redis_key NOT IN (SELECT point_key FROM seen_keys WHERE point_key IS NOT NULL)
+"""
+
+RECENT_POINTS_SQL = """
+SELECT source, rank, ts, value, redis_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY ts DESC, redis_key DESC) AS rank
+  FROM (""" + PREFIXED_VALID_POINTS_SQL + """))
+WHERE rank <= 500
+"""
+
+LATEST_POINT_SQL = """
+SELECT source, ts, value, redis_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY ts DESC, redis_key DESC) AS rank
+  FROM (""" + PREFIXED_VALID_POINTS_SQL + """))
+WHERE rank = 1
+"""
+
+MEAN_HISTORY_SQL = """
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY ts, redis_key) AS pos,
+       ts, value, redis_key
+FROM (""" + PREFIXED_VALID_POINTS_SQL + """)
+"""
+
+POINTS_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY ts DESC, redis_key) AS pos, redis_key, source, ts, value
+FROM (""" + PREFIXED_VALID_POINTS_SQL + """)
+"""
+
+SERIES_UNION_SQL = "SELECT source, ts, value, redis_key FROM (" + RECENT_POINTS_SQL + ")"
+
+SENTIMENT_HISTOGRAM_SQL = """
+WITH recent AS (""" + RECENT_POINTS_SQL + """),
+binned AS (
+  SELECT source, CAST(least(9, floor((CAST(value AS DECIMAL(38, 18)) + 1) * 5)) AS INTEGER) AS bin
+  FROM recent WHERE value >= -1),
+grid AS (
+  SELECT s.source, b.bin FROM (VALUES ('reddit'), ('twitter')) s(source),
+                              range(10) b(bin))
+SELECT g.source, CAST(g.bin AS INTEGER) AS bin,
+       CAST(-1 + 0.2 * g.bin AS DOUBLE) AS bin_low,
+       count(binned.bin) AS n
+FROM grid g LEFT JOIN binned ON g.source = binned.source AND g.bin = binned.bin
+GROUP BY g.source, g.bin
+"""
+
+COMBINED_FEED_SQL = """
+SELECT row_number() OVER (ORDER BY ts DESC, source, redis_key) AS pos, source, ts, value,
+       strftime(ts, '%H:%M') AS time_label,
+       CASE WHEN round(CAST(value AS DECIMAL(38, 9)), 2) = 0 THEN '0.00'
+            ELSE CAST(CAST(round(CAST(value AS DECIMAL(38, 9)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+       END AS value_label,
+       redis_key
+FROM (""" + RECENT_POINTS_SQL + """)
+"""
+
+POINT_KEY_TIME_SQL = r"""
+SELECT redis_key,
+       CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+            THEN TRY_CAST(t AS TIMESTAMP) END AS key_time
+FROM (SELECT redis_key,
+             CASE WHEN regexp_matches(redis_key, '^[^:]*:.*?::')
+                  THEN regexp_extract(redis_key, '^[^:]*:(.*?)::', 1) END AS t
+      FROM mean_points)
+"""

@@ -9,6 +9,7 @@ from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
 from moodstream.operators.scoring import Lexicon
 from moodstream.plans.inputs import lexicon, table, topic_table
+from moodstream.plans.lexicon_sql import lexicon_scores_sql
 
 SOURCES = (P.REDDIT, P.TWITTER)
 
@@ -188,3 +189,27 @@ def lexicon_polarity(spark: SparkSession, root: str) -> DataFrame:
     lex = lexicon(spark, root)
     return lex.add_scores(table(spark, root, "tweet_corpus"), "text", hits="hits").select(
         "row_id", "polarity", "hits")
+
+
+# ---- the same results in SQL over the tables (DuckDB dialect) -------------
+
+BATCH_COUNTS_SQL = """
+SELECT source, batch_id, count(*) AS n_rows FROM (
+  SELECT 'reddit' AS source, "timestamp" AS ts FROM reddit_topic
+  UNION ALL SELECT 'twitter', "timestamp" FROM twitter_topic)
+CROSS JOIN LATERAL (SELECT CAST(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2024-03-01 00:00:00+00'))
+                                      / 60000000) AS BIGINT) AS batch_id)
+GROUP BY source, batch_id
+"""
+
+COMMUNITY_TREND_SQL = """
+SELECT s.subreddit, CAST(make_timestamp(CAST(round(s.created_utc * 1000000) AS BIGINT)) AS DATE)
+         AS day,
+       count(*) AS n_posts, avg(p.polarity) AS mean_sentiment
+FROM submissions s JOIN (""" + lexicon_scores_sql(
+    "SELECT id AS key, CASE WHEN title IS NULL THEN selftext WHEN selftext IS NULL THEN title "
+    "ELSE title || chr(10) || selftext END AS text FROM submissions") + """) p
+  ON s.id = p.key
+WHERE p.polarity IS NOT NULL AND s.created_utc IS NOT NULL
+GROUP BY s.subreddit, day
+"""
