@@ -7,6 +7,7 @@ lexicon.  Rows with null text are dropped before labelling.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from moodstream.operators import learn as L
 from moodstream.plans.inputs import lexicon, table
 from moodstream.plans.lexicon_sql import UNICODE_LOWER_SQL, lexicon_scores_sql
-from moodstream.session import scratch_path
+from moodstream.session import checkpoint_root, scratch_path
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -79,11 +80,47 @@ class TrainedRun:
     metrics: DataFrame       # one row
 
 
+def input_signature(spark: SparkSession, frames: list[DataFrame], extra: str = "") -> str:
+    """A digest of the files behind ``frames`` (names, sizes, change times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [extra]
+    for frame in frames:
+        for name in sorted(frame.inputFiles()):
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def fitted_model(spark: SparkSession, root: str, train_rows: DataFrame) -> PipelineModel:
+    """The classifier for the tables under ``root``, from the model store.
+
+    Models are kept under the session's shared checkpoint folder, keyed by
+    the input files and the fit settings, so jobs that score, evaluate or
+    export the same run fit it once; changed inputs give a new key.
+    """
+    key = input_signature(spark, [corpus(spark, root), table(spark, root, "lexicon")],
+                          f"C={L.C};seed={L.SPLIT_SEED};test={L.TEST_SHARE}")
+    location = f"{checkpoint_root(spark)}/models/{key}"
+    if _exists(spark, f"{location}/metadata"):
+        return PipelineModel.load(location)
+    model = L.fit_model(train_rows)
+    model.write().overwrite().save(location)
+    return model
+
+
 def train(spark: SparkSession, root: str) -> TrainedRun:
     """Label, clean, split, fit and evaluate on the tweet file."""
     rows = _split_rows(spark, root).select("row_id", "text", "label", "split")
     train_rows = rows.where(F.col("split") == "train")
-    model = L.fit_model(train_rows)
+    model = fitted_model(spark, root, train_rows)
     test_rows = rows.where(F.col("split") == "test")
     predictions = L.apply_model(model, test_rows.select("row_id", "text", "label"))
     return TrainedRun(model, rows, predictions, L.metrics(predictions))
