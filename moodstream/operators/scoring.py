@@ -147,8 +147,8 @@ def score_long_form(docs: DataFrame, key: str, text: str,
     toks = F.col("toks")
     triples = F.transform(toks, lambda t, i: F.struct(
         i.alias("pos"), t.alias("tok"),
-        F.when(i >= 1, toks.getItem(i - 1)).alias("p1"),
-        F.when(i >= 2, toks.getItem(i - 2)).alias("p2")))
+        F.when(i >= 1, F.get(toks, i - 1)).alias("p1"),
+        F.when(i >= 2, F.get(toks, i - 2)).alias("p2")))
     exploded = (docs.select(key, tokens(F.col(text)).alias("toks"))
                 .select(key, F.explode(triples.alias("t")).alias("t"))
                 .select(key, "t.pos", "t.tok", "t.p1", "t.p2"))

@@ -120,12 +120,19 @@ def topic_stream_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_resume(spark: SparkSession, root: str, work: str | None = None,
-                 runs: int = 2) -> DataFrame:
-    """A checkpointed reader of the Twitter topic, stopped and restarted."""
+                 runs: int = 2, topic_path: str | None = None) -> DataFrame:
+    """A checkpointed reader of the Twitter topic, stopped and restarted.
+
+    Each run resumes from the reader's checkpoint, so the rows committed
+    by all runs hold every message once.  ``topic_path`` reads another
+    file-backed copy of the topic instead of the table folder's.
+    """
     use_utc(spark)
     work = work or scratch_path(spark, "topic_resume")
+    topics = ({TWITTER: Topic("twitter", path=topic_path)} if topic_path
+              else _topics(root, (TWITTER,)))
     for _ in range(runs):
-        stream = S.payload_stream(spark, _topics(root, (TWITTER,)))
+        stream = S.payload_stream(spark, topics)
         S.run_to_end(S.file_sink(stream.drop("source"), f"{work}/out",
                                  f"{work}/_checkpoint"))
     return spark.read.parquet(f"{work}/out")
