@@ -172,6 +172,8 @@ def service_scores(spark: SparkSession, root: str, make_client=None,
     an in-process client applying the lexicon.
     """
     from moodstream.operators.service import LexiconClient, service_scores as score
+    from moodstream.session import ship_package
+    ship_package(spark)
     if make_client is None:
         entries = lexicon(spark, root).entries
         make_client = _lexicon_client_factory(LexiconClient(entries))

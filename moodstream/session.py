@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -72,3 +73,31 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (``mapInPandas``) need it there.
+    When the checkpoint folder is on a local file system, a zip of the
+    package is written there once per application and added with
+    ``addPyFile``.  With remote storage the package is expected to be
+    installed on the executors (or passed with ``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local_path(root), "_pyfiles", sc.applicationId)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "moodstream"), "zip",
+                                  root_dir=os.path.dirname(package),
+                                  base_dir=os.path.basename(package))
+    sc.addPyFile(archive)

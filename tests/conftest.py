@@ -14,6 +14,11 @@ if ROOT not in sys.path:
 
 DATA = os.environ["TEST_DATA_DIR"]
 
+# Python workers start from the JVM's environment: let them import the
+# package and the helpers defined in these tests.
+_paths = [ROOT, os.path.join(ROOT, "tests"), os.environ.get("PYTHONPATH", "")]
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in _paths if p)
+
 
 def tables(name: str) -> str:
     """A folder of input tables: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
@@ -27,7 +32,6 @@ def spark(tmp_path_factory):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.executorEnv.PYTHONPATH", ROOT)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
