@@ -23,13 +23,16 @@ def hourly_trend(scored: DataFrame, time_col: str = "event_time",
                  score_col: str = "sentiment") -> DataFrame:
     """Mean score per source per UTC clock hour.
 
-    Rows with a null time or score are left out.
+    Rows with a null time or score are left out.  Null scores are skipped
+    by the aggregates themselves rather than by a filter, so a costly score
+    expression below is never evaluated twice.
     """
-    rows = scored.where(F.col(time_col).isNotNull() & F.col(score_col).isNotNull())
+    rows = scored.where(F.col(time_col).isNotNull())
     window_start = hour_start(F.col(time_col))
     return (rows.groupBy("source", window_start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("n_posts"),
+            .agg(F.count(score_col).alias("n_posts"),
                  F.avg(score_col).alias("mean_sentiment"))
+            .where(F.col("n_posts") > 0)
             .select("source", "window_start",
                     (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     "n_posts", "mean_sentiment"))

@@ -18,6 +18,7 @@ from moodstream.operators import learn as L
 from moodstream.plans.inputs import lexicon, table
 from moodstream.plans.lexicon_sql import UNICODE_LOWER_SQL, lexicon_scores_sql
 from moodstream.session import checkpoint_root, scratch_path
+from moodstream.sources.tables import path_exists
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -93,12 +94,6 @@ def input_signature(spark: SparkSession, frames: list[DataFrame], extra: str = "
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def fitted_model(spark: SparkSession, root: str, train_rows: DataFrame) -> PipelineModel:
     """The classifier for the tables under ``root``, from the model store.
 
@@ -109,7 +104,7 @@ def fitted_model(spark: SparkSession, root: str, train_rows: DataFrame) -> Pipel
     key = input_signature(spark, [corpus(spark, root), table(spark, root, "lexicon")],
                           f"C={L.C};seed={L.SPLIT_SEED};test={L.TEST_SHARE}")
     location = f"{checkpoint_root(spark)}/models/{key}"
-    if _exists(spark, f"{location}/metadata"):
+    if path_exists(spark, f"{location}/metadata"):
         return PipelineModel.load(location)
     model = L.fit_model(train_rows)
     model.write().overwrite().save(location)

@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.functions import json as J
+from moodstream.functions.json import decode_utf8
+from moodstream.functions.text import join_title_body
+from moodstream.functions.times import epoch_seconds_to_ts
 from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
+from moodstream.operators.archive import record_event_time
+from moodstream.operators.encode import to_payload
 from moodstream.operators.scoring import Lexicon
-from moodstream.plans.inputs import lexicon, table, topic_table
+from moodstream.operators.service import LexiconClient
+from moodstream.operators.service import service_scores as score_through_service
+from moodstream.plans.inputs import lexicon, scored_topic, table, topic_table
 from moodstream.plans.lexicon_sql import lexicon_scores_sql
+from moodstream.session import ship_package
+from moodstream.sources.topics import read_topic
 
 SOURCES = (P.REDDIT, P.TWITTER)
 
@@ -69,6 +79,21 @@ def source_enrichment(spark: SparkSession, root: str, source: str) -> DataFrame:
     return scored.select(*cols)
 
 
+def post_scores(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (source, post_id): event_time and the lexicon score
+    (null for null text) of the post's earliest delivery.
+
+    Each delivery is scored where it is read, and only the narrow
+    (time, score) facts are shuffled to pick the earliest copy, so post
+    texts never cross the network.
+    """
+    lex = lexicon(spark, root)
+    facts = valid_posts(spark, root).select(
+        "source", "post_id", "timestamp", "partition", "offset", "event_time",
+        lex.polarity(F.col("text")).alias("sentiment"))
+    return P.dedupe_posts(facts).select("source", "post_id", "event_time", "sentiment")
+
+
 def scored_posts(spark: SparkSession, root: str) -> DataFrame:
     """Canonical posts (one per source and post id) with lexicon scores."""
     return score_posts(canonical_posts(spark, root), lexicon(spark, root))
@@ -76,7 +101,7 @@ def scored_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mean lexicon sentiment per source per event-time hour."""
-    return Tr.hourly_trend(scored_posts(spark, root).where(F.col("text").isNotNull()))
+    return Tr.hourly_trend(post_scores(spark, root))
 
 
 def trend_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +111,7 @@ def trend_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_classes(spark: SparkSession, root: str) -> DataFrame:
     """Positive, negative, neutral and null-text posts per source."""
-    return Tr.sentiment_classes(scored_posts(spark, root))
+    return Tr.sentiment_classes(post_scores(spark, root))
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +134,6 @@ def approx_unique_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Both topics' messages with the payload decoded as text."""
-    from moodstream.functions.json import decode_utf8
     return P.union_sources(*[
         m.select(F.lit(s).alias("source"), "partition", "offset",
                  decode_utf8(F.col("value")).alias("payload"))
@@ -118,10 +142,6 @@ def topic_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_records(spark: SparkSession, root: str) -> DataFrame:
     """The processed topic's records typed, with their source inferred."""
-    from moodstream.functions import json as J
-    from moodstream.operators.archive import record_event_time
-    from moodstream.plans.inputs import scored_topic
-    from moodstream.sources.topics import read_topic
     decoded = P.decode_messages(read_topic(spark, scored_topic(root)), "processed")
     doc = F.col("doc")
     has = {f: J.has_value(doc, f) for f in ("username", "comment", "title", "url", "selftext")}
@@ -136,7 +156,6 @@ def scored_records(spark: SparkSession, root: str) -> DataFrame:
         J.double_field(doc, "created_utc").alias("created_utc"),
         J.double_field(doc, "time").alias("time"),
         J.double_field(doc, "sentiment").alias("sentiment"))
-    from moodstream.functions.text import join_title_body
     text = (F.when(F.col("source") == P.TWITTER, F.col("comment"))
             .when(F.col("source") == P.REDDIT, join_title_body(F.col("title"), F.col("selftext"))))
     return typed.select(
@@ -147,8 +166,6 @@ def scored_records(spark: SparkSession, root: str) -> DataFrame:
 
 def community_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean lexicon sentiment of submissions per community."""
-    from moodstream.functions.text import join_title_body
-    from moodstream.functions.times import epoch_seconds_to_ts
     subs = table(spark, root, "submissions")
     scored = subs.select(
         "subreddit", epoch_seconds_to_ts(F.col("created_utc")).alias("event_time"),
@@ -159,7 +176,6 @@ def community_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_encode(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows as JSON payload text, keyed by source, partition, offset."""
-    from moodstream.operators.encode import to_payload
     scored = scored_messages(spark, root)
     return scored.select("source", "partition", "offset", to_payload(scored).alias("payload"))
 
@@ -171,13 +187,11 @@ def service_scores(spark: SparkSession, root: str, make_client=None,
     ``make_client`` builds the service client on each executor; by default
     an in-process client applying the lexicon.
     """
-    from moodstream.operators.service import LexiconClient, service_scores as score
-    from moodstream.session import ship_package
     ship_package(spark)
     if make_client is None:
         entries = lexicon(spark, root).entries
         make_client = _lexicon_client_factory(LexiconClient(entries))
-    return score(canonical_posts(spark, root), make_client, timeout_s=timeout_s)
+    return score_through_service(canonical_posts(spark, root), make_client, timeout_s=timeout_s)
 
 
 def _lexicon_client_factory(client):

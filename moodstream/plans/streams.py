@@ -7,17 +7,21 @@ and returns what it wrote, read back as a table.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.operators.encode import SCORED_POST_SCHEMA, from_payload
+from moodstream.operators.encode import SCORED_ROW_SCHEMA, from_payload
 from moodstream.operators.posts import REDDIT, TWITTER
 from moodstream.plans.inputs import lexicon, scored_topic, topic_of
+from moodstream.plans.posts import topic_payloads
 from moodstream.session import scratch_path, use_utc
-from moodstream.sources.archive import JSON_TIME_FORMAT, TIME_PARTS
-from moodstream.sources.topics import Topic, read_topic
+from moodstream.sources.tables import path_exists
+from moodstream.sources.archive import TIME_PARTS
+from moodstream.sources.topics import Topic, read_topic, stream_to_topic
+from moodstream.operators.learn import apply_model
+from moodstream.plans.learn import train
 from moodstream.streaming import jobs as S
-from moodstream.streaming.sinks import latest_per_post
 
 SCORED_COLUMNS = S.SCORED_COLUMNS
 
@@ -51,14 +55,10 @@ def run_enrichment(spark: SparkSession, root: str, sources=(REDDIT, TWITTER),
 
 
 def _read_scored(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*SCORED_COLUMNS)
-    except Exception:  # nothing valid was written
-        return spark.createDataFrame([], SCORED_POST_SCHEMA).select(
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              [("source", "string"), ("partition", "int"), ("offset", "long")]],
-            "post_id", "author", "title", "body", "url", "text", "event_time",
-            "ingest_time", "sentiment").select(*SCORED_COLUMNS)
+    """The scored rows a run wrote; none when no valid message arrived."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SCORED_ROW_SCHEMA).select(*SCORED_COLUMNS)
+    return spark.read.schema(SCORED_ROW_SCHEMA).parquet(path).select(*SCORED_COLUMNS)
 
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,6 @@ def topic_stream_write(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("sentiment", lexicon(spark, root).polarity(F.col("text"))))
     scored = scored.select(*SCORED_COLUMNS)
     messages = scored.select(S.to_payload(scored).alias("value"))
-    from moodstream.sources.topics import stream_to_topic
     S.run_to_end(stream_to_topic(messages, target, f"{work}/_checkpoint"))
     return processed_messages(spark, target.path).distinct()
 
@@ -182,17 +181,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select("body", *TIME_PARTS)
 
 
-def batch_preview(spark: SparkSession, root: str) -> DataFrame:
-    """Print each micro-batch of the raw topics; returns what was shown."""
+def batch_preview(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
+    """Print each micro-batch of the raw topics (schema and first rows) and
+    return the messages that were shown, with payloads as text."""
     use_utc(spark)
     work = scratch_path(spark, "preview")
     stream = S.payload_stream(spark, _topics(root))
-    writer = S.preview_stream(stream, rows=5).option("checkpointLocation", f"{work}/_checkpoint")
+    writer = S.preview_stream(stream, rows=rows).option("checkpointLocation", f"{work}/_checkpoint")
     S.run_to_end(writer)
-    return S.payload_stream.__globals__["P"].union_sources(
-        *[read_topic(spark, t).select(F.lit(s).alias("source"), "partition", "offset",
-                                      S.decode_utf8(F.col("value")).alias("payload"))
-          for s, t in _topics(root).items()])
+    return topic_payloads(spark, root)
 
 
 def model_stream_scoring(spark: SparkSession, root: str, model_path: str | None = None,
@@ -203,9 +200,6 @@ def model_stream_scoring(spark: SparkSession, root: str, model_path: str | None
     saved.  The model is loaded once, before the query starts; each valid
     message gets probability = P(positive) and sentiment = 2p - 1.
     """
-    from pyspark.ml import PipelineModel
-    from moodstream.operators.learn import apply_model
-    from moodstream.plans.learn import train
     use_utc(spark)
     work = work or scratch_path(spark, "model_scoring")
     if model_path is None:

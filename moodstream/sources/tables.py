@@ -28,3 +28,10 @@ def folder_and_name(path: str) -> tuple[str, str | None]:
         folder, name = os.path.split(trimmed)
         return folder or ".", name
     return trimmed, None
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
