@@ -10,6 +10,8 @@ value, so a number never passes for a string or a boolean for a number.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,40 +42,56 @@ def is_object(doc: Column) -> Column:
     return doc.isNotNull()
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f'$["{name}"]', "variant")
+def _field(doc: str, name: str) -> str:
+    """SQL for member ``name`` of the VARIANT column ``doc``."""
+    if not re.fullmatch(r"[A-Za-z0-9_]+", name) or not re.fullmatch(r"[A-Za-z0-9_]+", doc):
+        raise ValueError(f"unsupported field or column name: {doc}.{name}")
+    return f"try_variant_get(`{doc}`, '$[\"{name}\"]', 'variant')"
+
+
+def _kind(field: str) -> str:
+    return f"schema_of_variant({field})"
+
+
+def _is_number(kind: str) -> str:
+    names = ", ".join(f"'{t}'" for t in _NUMBER_TYPES)
+    return f"({kind} IN ({names}) OR startswith({kind}, 'DECIMAL'))"
+
 
+# The same numeric text as NUMERIC_TEXT, written without backslashes so it
+# can sit in a SQL string literal unchanged.
+_NUMERIC_SQL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-def _kind(field: Column) -> Column:
-    return F.schema_of_variant(field)
+# Each reader below is one SQL expression, so building it is a single call
+# into the JVM however many parts it has.
 
 
-def string_field(doc: Column, name: str) -> Column:
+def string_field(doc: str, name: str) -> Column:
     """A JSON string member as text; null when absent, null or not a string."""
-    field = _field(doc, name)
-    return F.when(_kind(field) == "STRING", field.cast("string"))
+    f = _field(doc, name)
+    return F.expr(f"CASE WHEN {_kind(f)} = 'STRING' THEN CAST({f} AS STRING) END")
 
 
-def double_field(doc: Column, name: str) -> Column:
+def double_field(doc: str, name: str) -> Column:
     """A JSON number, or text holding a decimal number, as a double."""
-    field = _field(doc, name)
-    kind = _kind(field)
-    as_text = field.cast("string")
-    is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
-    return (F.when(is_number, field.cast("double"))
-            .when((kind == "STRING") & as_text.rlike(NUMERIC_TEXT),
-                  as_text.cast("double")))
+    f = _field(doc, name)
+    kind = _kind(f)
+    text = f"CAST({f} AS STRING)"
+    return F.expr(
+        f"CASE WHEN {_is_number(kind)} THEN CAST({f} AS DOUBLE) "
+        f"WHEN {kind} = 'STRING' AND {text} RLIKE '{_NUMERIC_SQL}' "
+        f"THEN CAST({text} AS DOUBLE) END")
 
 
-def scalar_text_field(doc: Column, name: str) -> Column:
+def scalar_text_field(doc: str, name: str) -> Column:
     """A string member as is, or a number member as its JSON text."""
-    field = _field(doc, name)
-    kind = _kind(field)
-    is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
-    return F.when((kind == "STRING") | is_number, field.cast("string"))
+    f = _field(doc, name)
+    kind = _kind(f)
+    return F.expr(f"CASE WHEN {kind} = 'STRING' OR {_is_number(kind)} "
+                  f"THEN CAST({f} AS STRING) END")
 
 
-def has_value(doc: Column, name: str) -> Column:
+def has_value(doc: str, name: str) -> Column:
     """True when the member is present and not JSON null."""
-    field = _field(doc, name)
-    return field.isNotNull() & ~F.is_variant_null(field)
+    f = _field(doc, name)
+    return F.expr(f"{f} IS NOT NULL AND NOT is_variant_null({f})")

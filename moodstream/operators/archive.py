@@ -10,7 +10,7 @@ Restarts and re-deliveries leave several copies of one post.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from moodstream.functions import json as J
@@ -52,21 +52,26 @@ def parse_objects(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame
     return picked.select("object_key", "body", parsed)
 
 
-def scan_records(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
+def scan_records(objects: DataFrame, prefix: str = ARCHIVE_PREFIX,
+                 observation: Observation | None = None) -> DataFrame:
     """Typed records of the JSON objects under ``prefix``.
 
     One row per object whose body is a JSON object; strings are null when
     absent, null or not strings; the numeric fields accept numbers and
-    numeric text.
+    numeric text.  With an ``observation``, the objects scanned and the
+    rejects among them are counted as ``n_objects`` and ``n_rejects``.
     """
     doc = F.col("doc")
-    parsed = parse_objects(objects, prefix).where(J.is_object(doc))
+    parsed = parse_objects(objects, prefix)
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count(F.lit(1)).alias("n_objects"),
+                                F.count(F.when(doc.isNull(), 1)).alias("n_rejects"))
+    parsed = parsed.where(J.is_object(doc))
     return parsed.select(
         "object_key",
         key_arrival_time(F.col("object_key")).alias("arrival_time"),
-        *[J.string_field(doc, f).alias(f) for f in STRING_FIELDS[:4]],
-        *[J.string_field(doc, f).alias(f) for f in STRING_FIELDS[4:]],
-        *[J.double_field(doc, f).alias(f) for f in NUMBER_FIELDS])
+        *[J.string_field("doc", f).alias(f) for f in STRING_FIELDS],
+        *[J.double_field("doc", f).alias(f) for f in NUMBER_FIELDS])
 
 
 def scan_rejects(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
@@ -86,11 +91,11 @@ def snapshot_rows(objects: DataFrame) -> DataFrame:
     cols = []
     for name in SNAPSHOT_COLUMNS:
         if name in ("created_utc", "now_time", "sentiment"):
-            cols.append(J.double_field(doc, name).alias(name))
+            cols.append(J.double_field("doc", name).alias(name))
         elif name == "time":
-            cols.append(J.scalar_text_field(doc, name).alias(name))
+            cols.append(J.scalar_text_field("doc", name).alias(name))
         else:
-            cols.append(J.string_field(doc, name).alias(name))
+            cols.append(J.string_field("doc", name).alias(name))
     return parsed.select(*cols)
 
 

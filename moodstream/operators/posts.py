@@ -33,8 +33,9 @@ PARSED_COLUMNS = ["source", "partition", "offset", "id", "title", "url",
                   "time", "corrupt_record"]
 
 
-def _read(doc: Column, name: str, kind: str) -> Column:
-    return J.string_field(doc, name) if kind == "string" else J.double_field(doc, name)
+def _read(name: str, kind: str) -> Column:
+    """Payload member ``name`` of the parsed ``doc`` column, typed."""
+    return J.string_field("doc", name) if kind == "string" else J.double_field("doc", name)
 
 
 def decode_messages(messages: DataFrame, source: str) -> DataFrame:
@@ -53,7 +54,7 @@ def decode_messages(messages: DataFrame, source: str) -> DataFrame:
 
 def reject_reason(payload: Column, doc: Column) -> Column:
     """Why a message cannot become a post, or null when it can."""
-    post_id = J.string_field(doc, "id")
+    post_id = J.string_field("doc", "id")
     return (F.when(payload.isNull(), F.lit("null"))
             .when(doc.isNull(), F.lit("not_json"))
             .when(post_id.isNull() | (post_id == ""), F.lit("no_id")))
@@ -67,7 +68,7 @@ def parse_payloads(messages: DataFrame, source: str) -> DataFrame:
     """
     decoded = decode_messages(messages, source)
     fields = REDDIT_FIELDS if source == REDDIT else TWITTER_FIELDS
-    own = {name: _read(F.col("doc"), name, kind) for name, kind in fields}
+    own = {name: _read(name, kind) for name, kind in fields}
     kinds = dict(REDDIT_FIELDS + TWITTER_FIELDS)
     cols = [F.col("source"), F.col("partition"), F.col("offset")]
     for name in PARSED_COLUMNS[3:-1]:
@@ -79,9 +80,9 @@ def parse_payloads(messages: DataFrame, source: str) -> DataFrame:
     return decoded.select(*cols)
 
 
-def _raw_fields(doc: Column, source: str) -> list[Column]:
+def _raw_fields(source: str) -> list[Column]:
     fields = REDDIT_FIELDS if source == REDDIT else TWITTER_FIELDS
-    return [_read(doc, name, kind).alias(name) for name, kind in fields]
+    return [_read(name, kind).alias(name) for name, kind in fields]
 
 
 def _reddit_post() -> list[Column]:
@@ -123,7 +124,7 @@ def classify_messages(messages: DataFrame, source: str,
     typed = decoded.select(
         *keep, "source", "payload",
         reject_reason(F.col("payload"), doc).alias("reason"),
-        *_raw_fields(doc, source))
+        *_raw_fields(source))
     mapper = _reddit_post if source == REDDIT else _twitter_post
     return typed.select(*keep, "payload", "reason", "source", *mapper())
 

@@ -27,22 +27,7 @@ def archive_scan(spark: SparkSession, root: str, prefix: str = SCAN_PREFIX,
     Objects that are not JSON objects are counted as rejects in
     ``observation`` (``n_objects``, ``n_rejects``) when one is given.
     """
-    objs = objects(spark, root)
-    if observation is not None:
-        parsed = A.parse_objects(objs, prefix).observe(
-            observation, F.count(F.lit(1)).alias("n_objects"),
-            F.count(F.when(F.col("doc").isNull(), 1)).alias("n_rejects"))
-        return _typed(parsed)
-    return A.scan_records(objs, prefix)
-
-
-def _typed(parsed: DataFrame) -> DataFrame:
-    from moodstream.functions import json as J
-    doc = F.col("doc")
-    return parsed.where(J.is_object(doc)).select(
-        "object_key", A.key_arrival_time(F.col("object_key")).alias("arrival_time"),
-        *[J.string_field(doc, f).alias(f) for f in A.STRING_FIELDS],
-        *[J.double_field(doc, f).alias(f) for f in A.NUMBER_FIELDS])
+    return A.scan_records(objects(spark, root), prefix, observation)
 
 
 def archive_rejects(spark: SparkSession, root: str, prefix: str = SCAN_PREFIX) -> DataFrame:
