@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from typing import Callable, Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 
 from moodstream.functions.text import TOKEN_PATTERN
@@ -35,13 +36,14 @@ OUTPUT_SCHEMA = "sentiment double, score_error string"
 @dataclass(frozen=True)
 class HttpSentimentClient:
     """GET ``<url>?text=<percent-encoded text>`` and read ``sentiment``
-    from the JSON reply."""
+    from the JSON reply.  The text is encoded as ``urllib.parse.quote``
+    does by default (``/`` left as it is)."""
 
     url: str
     timeout_s: float = 5.0
 
     def __call__(self, text: str) -> object:
-        query = urllib.parse.urlencode({"text": text}, quote_via=urllib.parse.quote)
+        query = "text=" + urllib.parse.quote(text)
         with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout_s) as reply:
             return json.loads(reply.read().decode("utf-8"))["sentiment"]
 
@@ -57,7 +59,6 @@ class LexiconClient:
     entries: dict
 
     def __call__(self, text: str) -> float:
-        import regex
         found = [self.entries.get(t) for t in regex.findall(TOKEN_PATTERN, text.lower())]
         total, hits = 0.0, 0
         prev: list = [None, None]

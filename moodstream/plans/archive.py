@@ -35,11 +35,14 @@ def archive_rejects(spark: SparkSession, root: str, prefix: str = SCAN_PREFIX) -
     return A.scan_rejects(objects(spark, root), prefix)
 
 
-def export_snapshot(spark: SparkSession, objs: DataFrame, destination: str) -> DataFrame:
+def export_snapshot(spark: SparkSession, objs: DataFrame, destination: str,
+                    single_file: bool = False) -> DataFrame:
     """Write every archived record as one CSV dataset at ``destination``
-    and return it read back."""
+    and return it read back.  ``objs`` is the object table: from the input
+    tables, or from a bucket folder through
+    :func:`moodstream.sources.archive.read_objects`."""
     use_utc(spark)
-    write_csv(A.snapshot_rows(objs), destination)
+    write_csv(A.snapshot_rows(objs), destination, single_file)
     return read_csv(spark, destination, A.SNAPSHOT_SCHEMA)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodstream.sources.tables import path_exists
+
 # Timestamps in JSON keep microseconds and a UTC offset, so they read back
 # exactly.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -64,11 +66,16 @@ _EMPTY_STAND_IN = "\u0000"
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": _EMPTY_STAND_IN}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as one CSV dataset with a header that reads back
     exactly with :func:`read_csv` (a value that is exactly one NUL
-    character reads back as the empty string)."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    character reads back as the empty string).
+
+    ``single_file`` writes one part file, through one task: only for
+    exports small enough for that.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -82,3 +89,39 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
             c = F.when(c == F.lit(_EMPTY_STAND_IN), F.lit("")).otherwise(c)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
+
+
+OBJECT_SCHEMA = "object_key string, body string, size long, last_modified timestamp"
+
+
+def read_objects(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """The objects of an archive folder (a bucket or a file system path) as
+    (object_key, body, size, last_modified), one row per file.
+
+    Files are read whole with Spark's binary file source, so every task
+    reads its own files and nothing is listed or fetched one by one on the
+    driver.  ``object_key`` is the file's path relative to ``location``.  A
+    missing or empty location gives no rows.
+    """
+    base = location.rstrip("/")
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], OBJECT_SCHEMA)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(base))
+    qualified = files.select(F.col("path")).limit(1).collect()
+    if not qualified:
+        return spark.createDataFrame([], OBJECT_SCHEMA)
+    root = _qualified_root(qualified[0].path, base)
+    key = F.substring(F.col("path"), len(root) + 2, 1 << 20)
+    objects = files.select(key.alias("object_key"),
+                           F.decode(F.col("content"), "UTF-8").alias("body"),
+                           F.col("length").alias("size"),
+                           F.col("modificationTime").alias("last_modified"))
+    return objects.where(F.col("object_key").startswith(F.lit(prefix)))
+
+
+def _qualified_root(one_path: str, base: str) -> str:
+    """``base`` as Spark qualifies it (scheme and authority included)."""
+    tail = base.split("://", 1)[-1].lstrip("/")
+    at = one_path.find(tail)
+    return one_path[:at + len(tail)] if at >= 0 else base

@@ -107,8 +107,16 @@ def enrich_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexico
                   out: EnrichOutputs, checkpoint: str,
                   max_per_trigger: int | None = None,
                   extra_sinks: list[Callable[[DataFrame, int], None]] = ()) -> DataStreamWriter:
-    """Parse, validate, score and publish the post topics as one stream."""
-    stream = classified_stream(spark, topics, max_per_trigger)
+    """Parse, validate, score and publish the post topics as one stream.
+
+    Each micro-batch's message counts per source (all messages, and the
+    rejected ones) are recorded as the observed metric ``batch_counts`` of
+    the query's progress reports.
+    """
+    source, rejected = F.col("source"), F.col("reason").isNotNull()
+    counts = [F.count_if(source == F.lit(s)).alias(f"{s}_messages") for s in topics]
+    counts += [F.count_if((source == F.lit(s)) & rejected).alias(f"{s}_rejects") for s in topics]
+    stream = classified_stream(spark, topics, max_per_trigger).observe("batch_counts", *counts)
     return (stream.writeStream
             .foreachBatch(lambda b, i: enrich_batch(b, i, lexicon, out, list(extra_sinks)))
             .option("checkpointLocation", checkpoint))
@@ -193,11 +201,17 @@ def late_row_trend_stream(spark: SparkSession, topics: dict[str, Topic],
                           size: str = "1 hour",
                           max_per_trigger: int | None = None) -> DataFrame:
     """Event-time hourly trend for append mode: a window is emitted once,
-    after the watermark passes its end; rows later than that are dropped."""
-    posts = post_stream(spark, topics, max_per_trigger)
+    after the watermark passes its end; rows later than that are dropped.
+
+    Re-delivered messages of a post are dropped within the watermark, so
+    the deduplication state, like the window state, is bounded by it.
+    """
+    posts = (post_stream(spark, topics, max_per_trigger)
+             .where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
+             .withWatermark("event_time", watermark)
+             .dropDuplicatesWithinWatermark(["source", "post_id"]))
     scored = posts.withColumn("sentiment", lexicon.polarity(F.col("text")))
-    scored = scored.where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
-    return (scored.withWatermark("event_time", watermark)
+    return (scored
             .groupBy("source", F.window("event_time", size).alias("w"))
             .agg(F.count(F.lit(1)).alias("n_posts"),
                  F.avg("sentiment").alias("mean_sentiment"))

@@ -135,3 +135,22 @@ def test_payload_encode_round_trip(spark):
     want = post_plans.scored_messages(spark, root)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, want.collect()), key=repr)
+
+
+def test_objects_read_from_a_folder(spark, work):
+    from moodstream.sources.archive import read_objects
+    import os
+    # Made-up archived records written as one JSON file each.
+    files = {KEY.format(7): '{"id": "a", "comment": "hi", "sentiment": 0.25}',
+             KEY.format(8): "{oops"}
+    for key, body in files.items():
+        path = os.path.join(work, "bucket", key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body)
+    objs = read_objects(spark, f"{work}/bucket")
+    assert sorted((r.object_key, r.body) for r in objs.collect()) == sorted(files.items())
+    records = A.scan_records(objs).collect()
+    assert [(r.id, r.arrival_time) for r in records] == [
+        ("a", dt.datetime(2024, 3, 1, 10, 5, 7, 7))]
+    assert read_objects(spark, f"{work}/missing").count() == 0
