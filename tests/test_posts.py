@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-import reference_posts as ref
+import plain_posts as ref
 from compare import rows_of
 from conftest import tables
 from moodstream.operators import posts as P
