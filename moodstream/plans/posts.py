@@ -229,3 +229,17 @@ FROM submissions s JOIN (""" + lexicon_scores_sql(
 WHERE p.polarity IS NOT NULL AND s.created_utc IS NOT NULL
 GROUP BY s.subreddit, day
 """
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages per source and reason, with the broker-time
+    range they span: a health view of the intake."""
+    frames = []
+    for source, messages in all_messages(spark, root):
+        classified = P.classify_messages(messages, source)
+        frames.append(classified.where(F.col("reason").isNotNull())
+                      .select("source", "reason", "timestamp"))
+    return (P.union_sources(*frames).groupBy("source", "reason")
+            .agg(F.count(F.lit(1)).alias("n_messages"),
+                 F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen")))

@@ -129,3 +129,11 @@ def test_approx_unique_posts_within_five_percent(spark):
     for r in approx:
         assert abs(r.approx_posts - exact[(r.source, r.window_start)]) <= 0.05 * exact[
             (r.source, r.window_start)]
+
+
+def test_reject_summary_counts_every_reject(spark):
+    from collections import Counter
+    root = tables("odd")
+    want = Counter((r["source"], r["reason"]) for r in ref.rejects(_messages(spark, root)))
+    got = {(r.source, r.reason): r.n_messages for r in plans.reject_summary(spark, root).collect()}
+    assert got == dict(want)
