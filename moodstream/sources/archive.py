@@ -17,22 +17,23 @@ TIME_PARTS = ["year", "month", "day", "hour"]
 
 def write_partitioned_batch(df: DataFrame, root: str, batch_id: int,
                             parts: list[str], fmt: str = "json") -> None:
-    """Write one batch under ``root`` partitioned by ``parts`` + batch_id.
+    """Write one batch as ``root/batch_id=<id>/``, partitioned inside by
+    ``parts``.
 
-    Dynamic partition overwrite replaces exactly the partitions this batch
-    writes, so writing the same batch id again replaces its files instead
-    of adding rows, while other batches in the same hours stay untouched.
+    The batch's folder is replaced as a whole, so writing the same batch id
+    again replaces its files instead of adding rows, and other batches stay
+    untouched.  Readers see ``batch_id`` and ``parts`` as partition
+    columns, and filters on any of them prune folders.
     """
-    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows = df
     if parts:
         # One writer per time partition: few, larger files.  The rebalance
         # lets adaptive execution split a hot partition over several tasks.
         rows = rows.hint("rebalance", *parts)
     (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
      .option("timestampFormat", JSON_TIME_FORMAT)
-     .partitionBy(*parts, "batch_id")
-     .format(fmt).save(root))
+     .partitionBy(*parts)
+     .format(fmt).save(f"{root.rstrip('/')}/batch_id={batch_id}"))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,

@@ -147,7 +147,7 @@ def mean_series_sink(root: str) -> Callable[[DataFrame, int], None]:
     def sink(scored: DataFrame, batch_id: int) -> None:
         means = Tr.batch_means(scored.withColumn("batch_id", F.lit(batch_id).cast("long")))
         points = Tr.mean_points(means, ts=F.current_timestamp())
-        append_points(points, root)
+        append_points(points, root, batch_ids=[batch_id])
     return sink
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from moodstream.sources.tables import path_exists
 
 
 
@@ -36,20 +37,22 @@ def upsert_store(rows: DataFrame, store: str, load_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{store}/load={load_id}")
 
 
-def append_points(points: DataFrame, root: str) -> None:
+def append_points(points: DataFrame, root: str, batch_ids: list[int] | None = None) -> None:
     """Append mean points whose (source, batch_id) is not stored yet.
 
-    The points table holds one small row per source and batch, so the
-    anti-join against it is cheap; a replayed batch adds nothing and keeps
-    the point (and its key) written first.
+    A replayed batch adds nothing and keeps the point (and its key) written
+    first.  ``batch_ids`` names the batches being appended (one per
+    micro-batch); the stored table is then read only for them, a filter
+    the Parquet scan pushes down, so the check does not grow with the
+    table's history.
     """
     spark = points.sparkSession
-    try:
+    if path_exists(spark, root):
         stored = spark.read.parquet(root).select("source", "batch_id")
-        new = points.join(stored, ["source", "batch_id"], "left_anti")
-    except AnalysisException:
-        new = points
-    new.write.mode("append").parquet(root)
+        if batch_ids is not None:
+            stored = stored.where(F.col("batch_id").isin(batch_ids))
+        points = points.join(stored, ["source", "batch_id"], "left_anti")
+    points.write.mode("append").parquet(root)
 
 
 def latest_per_post(store: DataFrame) -> DataFrame:
