@@ -153,3 +153,21 @@ def test_archiver_restart_stores_each_record_once(spark, work):
     second = stream_plans.archive_stream_write(spark, root, work=work).count()
     objects = post_plans.scored_records(spark, root).count()
     assert first == second == objects
+
+
+def test_fanout_fills_every_sink_consistently(spark, work):
+    from moodstream.plans.sinks import read_event_hour_archive
+    root = tables("odd")
+    paths = stream_plans.run_enrichment(spark, root, work=work, fanout=True)
+    scored = spark.read.parquet(paths["scored"]).select(*S.SCORED_COLUMNS)
+    n = scored.count()
+    archived = read_event_hour_archive(spark, paths["archive"]).select(*S.SCORED_COLUMNS)
+    assert _scored_rows(archived) == _scored_rows(scored)
+    store = latest_per_post(spark.read.parquet(paths["store"]))
+    assert store.count() == scored.select("source", "post_id").distinct().count()
+    points = spark.read.parquet(paths["points"])
+    per_batch = points.groupBy("source", "batch_id").count().collect()
+    assert per_batch and all(r["count"] == 1 for r in per_batch)
+    assert sum(r.n_posts for r in points.collect()) == scored.where(
+        F.col("sentiment").isNotNull()).count()
+    assert read_topic(spark, Topic("processed-data", path=paths["processed"])).count() == n
