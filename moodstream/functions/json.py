@@ -30,6 +30,13 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def parse_message(value: Column) -> Column:
+    """VARIANT of a binary message value that is UTF-8 text holding one
+    JSON object, or null (invalid UTF-8 included)."""
+    raw = value.cast("string")
+    return F.when(F.is_valid_utf8(raw), parse_object(raw))
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object, or null when the text is not one object."""
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))

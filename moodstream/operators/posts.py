@@ -47,7 +47,7 @@ def decode_messages(messages: DataFrame, source: str) -> DataFrame:
     """
     payload = J.decode_utf8(F.col("value"))
     parsed = F.inline(F.array(F.struct(
-        payload.alias("payload"), J.parse_object(payload).alias("doc"))))
+        payload.alias("payload"), J.parse_message(F.col("value")).alias("doc"))))
     keep = [c for c in messages.columns if c != "value"]
     return messages.select(*keep, F.lit(source).alias("source"), parsed)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodstream.functions.json import decode_utf8, parse_object
+from moodstream.functions.json import decode_utf8, parse_message
 from moodstream.functions.times import utc_parts
 from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
@@ -228,7 +228,7 @@ def archive_records_stream(spark: SparkSession, topic: Topic,
     body = decode_utf8(F.col("value"))
     return stream.select(
         "partition", "offset", body.alias("body"),
-        parse_object(body).isNotNull().alias("is_record"),
+        parse_message(F.col("value")).isNotNull().alias("is_record"),
         *[v.alias(k) for k, v in parts.items()])
 
 

@@ -63,7 +63,10 @@ def classify(source, value):
     """(reason, post) of one message: reason None for a post."""
     if value is None:
         return "null", None
-    text = bytes(value).decode("utf-8", errors="replace")
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_json", None
     doc = parse_object(text)
     if doc is None:
         return "not_json", None

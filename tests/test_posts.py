@@ -78,6 +78,15 @@ def test_bad_payloads_are_rejected_with_reasons(spark):
     assert [r.post_id for r in P.messages_to_posts(topic, P.TWITTER).collect()] == ["ok"]
 
 
+def test_invalid_utf8_is_not_json(spark):
+    ts = dt.datetime(2024, 3, 1)
+    # A made-up message whose bytes are not UTF-8 inside an otherwise valid object.
+    value = b'{"id": "x", "comment": "caf\xe9"}'
+    topic = spark.createDataFrame([(None, value, "t", 0, 0, ts)], TOPIC_SCHEMA)
+    assert [r.reason for r in P.message_rejects(topic, P.TWITTER).collect()] == ["not_json"]
+    assert ref.classify("twitter", value)[0] == "not_json"
+
+
 def test_earliest_delivery_wins(spark):
     topic = _topic(spark, [(1, 5, '{"id": "a", "comment": "late"}'),
                            (0, 2, '{"id": "a", "comment": "early"}')])
