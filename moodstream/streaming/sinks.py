@@ -68,3 +68,16 @@ def latest_per_post(store: DataFrame) -> DataFrame:
     return (store.groupBy("source", "post_id").agg(top)
             .select("source", "post_id", *[F.col(f"top.{c}").alias(c)
                                            for c in order + rest]))
+
+
+def compact_store(spark: SparkSession, store: str, destination: str) -> None:
+    """Collapse a keyed store's loads into one load at ``destination``.
+
+    The latest row per key keeps its (batch_id, partition, offset), so
+    loads applied to ``destination`` afterwards still win exactly when they
+    are newer, and :func:`latest_per_post` over ``destination`` equals it
+    over ``store``.  Nothing under ``store`` is changed; switching readers
+    and writers to ``destination`` is left to the caller.
+    """
+    latest = latest_per_post(spark.read.parquet(store))
+    latest.write.mode("overwrite").parquet(f"{destination.rstrip('/')}/load=0")

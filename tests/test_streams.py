@@ -171,3 +171,18 @@ def test_fanout_fills_every_sink_consistently(spark, work):
     assert sum(r.n_posts for r in points.collect()) == scored.where(
         F.col("sentiment").isNotNull()).count()
     assert read_topic(spark, Topic("processed-data", path=paths["processed"])).count() == n
+
+
+def test_compacted_store_reads_the_same(spark, work):
+    from moodstream.streaming.sinks import compact_store
+    schema = "source string, post_id string, batch_id long, partition int, offset long, text string"
+    for i in range(4):
+        rows = [("twitter", f"p{j}", i, 0, j, f"v{i}") for j in range(i + 1)]
+        upsert_store(spark.createDataFrame(rows, schema), f"{work}/store", i)
+    compact_store(spark, f"{work}/store", f"{work}/compact")
+    newer = spark.createDataFrame([("twitter", "p0", 9, 0, 0, "new")], schema)
+    upsert_store(newer, f"{work}/store", 9)
+    upsert_store(newer, f"{work}/compact", 9)
+    a = sorted(map(tuple, latest_per_post(spark.read.parquet(f"{work}/store")).collect()))
+    b = sorted(map(tuple, latest_per_post(spark.read.parquet(f"{work}/compact")).collect()))
+    assert a == b and ("twitter", "p0", 9, 0, 0, "new") in a
