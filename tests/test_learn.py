@@ -15,6 +15,7 @@ from moodstream.plans import learn as plans
 
 
 def test_tfidf_small_example(spark):
+    # Made-up texts for the test.
     rows = spark.createDataFrame([(1, "Good good day"), (2, "bad day"), (3, "a !")],
                                  "row_id long, text string")
     rows = rows.select("row_id", F.lower("text").alias("text"))
@@ -115,6 +116,7 @@ def test_single_class_is_an_error(spark):
 
 
 def test_saved_model_scores_identically(spark, work):
+    # Made-up texts for the test.
     texts = ["good day", "bad day", "good fun", "bad mood", "fun", "mood"]
     rows = spark.createDataFrame([(i, t, int(i % 2 == 0)) for i, t in enumerate(texts)],
                                  "row_id long, text string, label int")

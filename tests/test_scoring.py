@@ -9,6 +9,7 @@ from conftest import tables
 from moodstream.operators.scoring import Lexicon, score_long_form, weak_label
 from moodstream.operators.service import LexiconClient
 
+# The lexicon entries and texts below are made up for these tests.
 LEXICON = "term string, polarity double, subjectivity double, intensity double, negation boolean"
 SMALL = [("good", 0.7, 0.6, 1.0, False), ("bad", -0.7, 0.6, 1.0, False),
          ("very", 0.0, 0.3, 1.3, False), ("not", 0.0, 0.0, 1.0, True),
