@@ -12,9 +12,11 @@ Decoding copies each token's bytes out of one buffer through an offset table.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -33,7 +35,7 @@ _NOT_BLANK = re.compile("[\x1c-\x1f]")
 #: Ends a word inside the automaton; no byte is written with it.
 _END = "\n"
 #: Encoded words that one worker remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 
 
 def _byte_letters() -> list[str]:
@@ -67,13 +69,19 @@ class WordBpe(dict):
                 self.merged[pair] = token
             if self.halves[token] == (token, token):
                 self.halves[token] = pair
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
+        self.sizes: dict[int, int] = {}
         for token, i in vocab.items():
             ends = token.endswith(suffix) and token != suffix
             key = token[:-len(suffix)] + _END if ends else token
             self.automaton.add_word(key, (len(key), i))
+            self.sizes[i] = len(key)
         self.automaton.make_automaton()
+        # The next shorter token that a token begins with.
+        keys = {key: i for key, (_, i) in self.automaton.items()}
+        self.shorter = {i: next((keys[key[:n]] for n in range(len(key) - 1, 0, -1) if key[:n] in keys), -1)
+                        for key, i in keys.items()}
         names = {i: t for t, i in [*vocab.items(), *self.specials.items()]}
         written = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in written])])
@@ -85,7 +93,8 @@ class WordBpe(dict):
         Takes both apart again, latest merge first.  They would have joined
         if tokens that meet at the border merge before either side grew.
         """
-        known = self.fits.get((left, right))
+        pair = left << 32 | right
+        known = self.fits.get(pair)
         if known is not None:
             return known
         a, b, limit, fits = left, right, 1 << 40, None
@@ -102,39 +111,40 @@ class WordBpe(dict):
                 limit, b = b + 1, inner_b
         if len(self.fits) > 4 * _REMEMBERED:
             self.fits.clear()
-        self.fits[left, right] = fits
+        self.fits[pair] = fits
         return fits
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word."""
         text = "".join([self.letters[b] for b in word.encode()]) + _END
-        starts: list[list[tuple[int, int]]] = [[] for _ in text]
-        for last, (size, token) in self.automaton.iter(text):
-            starts[last - size + 1].append((last + 1, token))
+        size = len(text)
+        longest = [-1] * size
+        for last, (length, token) in self.automaton.iter(text):
+            longest[last - length + 1] = token  # ends only grow
         path: list[int] = []
-        ways = [list(starts[0])]
-        places = [0]
-        dead = set()
-        while places[-1] < len(text):
-            options = ways[-1]
-            while options:
-                end, token = options.pop()
-                if end not in dead and (not path or self.adjacent(path[-1], token)):
-                    path.append(token)
-                    places.append(end)
-                    ways.append(list(starts[end]) if end < len(text) else [])
-                    break
+        place, token, dead = 0, longest[0], set()
+        while place < size:
+            while token >= 0 and (place + self.sizes[token] in dead
+                                  or path and not self.adjacent(path[-1], token)):
+                token = self.shorter[token]
+            if token >= 0:
+                path.append(token)
+                place += self.sizes[token]
+                token = longest[place] if place < size else -1
             else:
-                dead.add(places.pop())
-                ways.pop()
-                path.pop()
+                dead.add(place)
+                last_token = path.pop()
+                place -= self.sizes[last_token]
+                token = self.shorter[last_token]
         return path
 
     def __missing__(self, piece: str) -> bytes:
-        ids = [i for word in self.pieces.findall(piece) for i in self.encode_word(word)]
+        # A piece of letters only is one word of the split pattern.
+        words = [piece] if piece.isalpha() else self.pieces.findall(piece)
+        ids = [i for word in words for i in self.encode_word(word)]
         if len(self) > _REMEMBERED:
             self.clear()
-        self[piece] = found = np.array(ids, "<u4").tobytes()
+        self[piece] = found = pack(f"<{len(ids)}I", *ids)
         return found
 
     def _plain(self, text: str) -> bytes:
@@ -196,8 +206,19 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
             .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))
 
 
-def token_digests(spark: SparkSession, tables: str, path: str) -> DataFrame:
+def default_tokenizer() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encode_corpus(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Every document with its token ids; columns of ``docs`` stay."""
+    return encode_documents(docs, default_tokenizer())
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Token count, and digests of ids and decoded text, of every document."""
+    path = default_tokenizer()
     docs = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"), path)
     return docs.withColumn("decoded", decoded(F.col("ids"), path)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
