@@ -35,8 +35,8 @@ SEED = 42
 SAMPLE = 4_096
 #: Distinct fingerprints that one task compares, about.
 LEAF = 16_384
-#: Below this size a task compares all pairs of a leaf.
-SMALL = 256
+#: Below this size a task compares all pairs without splitting on.
+SMALL = 2_048
 
 _BITS = np.uint64(1) << np.arange(63, -1, -1, dtype=np.uint64)
 
@@ -151,15 +151,20 @@ def leaf_links(points: np.ndarray, at_home: np.ndarray, mask: int, reach: int, d
         if not len(here):
             continue
         found = _split(points[rows], mask, rng) if len(rows) > SMALL else None
-        if found is None:
-            block = max(1, (1 << 21) // len(rows))
-            for at in range(0, len(here), block):
-                part = here[at:at + block]
-                x, y = np.nonzero(np.bitwise_count(points[part][:, None] ^ points[rows]) <= distance)
-                _hook(parent, part[x], rows[y])
-            continue
-        sides = _sides(_apart(points[rows], found[0], mask), home, found[1], reach)
-        todo += [(rows[go], at[go]) for go, at in sides]
+        if found is not None:
+            sides = _sides(_apart(points[rows], found[0], mask), home, found[1], reach)
+            # A split pays if it saves a good part of the comparisons.
+            if sum(int(at.sum()) * int(go.sum()) for go, at in sides) < 0.85 * len(here) * len(rows):
+                todo += [(rows[go], at[go]) for go, at in sides]
+                continue
+        block = max(1, (1 << 18) // len(rows))
+        for at in range(0, len(here), block):
+            part = here[at:at + block]
+            x, y = np.nonzero(np.bitwise_count(points[part][:, None] ^ points[rows]) <= distance)
+            x, y = part[x], rows[y]
+            other = x != y
+            if other.any():
+                _hook(parent, x[other], y[other])
     return parent
 
 
@@ -189,7 +194,9 @@ def fingerprint_links(distinct: DataFrame, distance: int = DISTANCE, trees: int
         linked = first != np.arange(len(first))
         return pd.DataFrame({"a": points[linked].view(np.int64), "b": points[first[linked]].view(np.int64)})
 
-    return (distinct.mapInPandas(deal, "tree int, leaf string, fp long, home boolean")
+    dealt = distinct.mapInPandas(deal, "tree int, leaf string, fp long, home boolean")
+    # A stated number of partitions: few bytes, but much to compare.
+    return (dealt.repartition(max(2, trees << depth), "tree", "leaf")
             .groupBy("tree", "leaf").applyInPandas(compare, "a long, b long"))
 
 
