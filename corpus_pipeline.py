@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodstream.llm import bpe, quality, simhash
+from moodstream.llm import bpe, decontaminate, lines, quality, simhash
 from moodstream.llm.shared import written
 from moodstream.sources.tables import read_table
 
 STAGES = [
     ("quality rules", quality.keep_good),
+    ("repeated lines", lines.drop_repeated_lines),
     ("near copies of documents", simhash.keep_one_copy),
+    ("benchmark passages", decontaminate.drop_leaks),
     ("token ids", bpe.encode_corpus),
 ]
 
