@@ -3,8 +3,8 @@
 Payloads are parsed into Spark's VARIANT type with ``try_parse_json``, which
 follows RFC 8259: NaN, Infinity, single quotes, trailing commas and leading
 zeros are rejected.  The parser stops after the first complete value, so the
-text must also start with ``{`` and end with ``}`` (JSON whitespace aside) to
-count as exactly one object.  Field readers then check the JSON type of each
+text is parsed as the first element of an array whose second one is known: only
+exactly one value fits there.  Field readers then check the JSON type of each
 value, so a number never passes for a string or a boolean for a number.
 """
 
@@ -12,16 +12,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The four whitespace characters JSON allows between tokens.
 JSON_WHITESPACE = " \t\n\r"
 
-# Text that counts as a number where a double is expected: an optional sign,
-# digits with an optional fraction (or a bare fraction), an optional exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -39,9 +35,14 @@ def parse_message(value: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object, or null when the text is not one object."""
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(shaped, F.try_parse_json(text))
+    # An object may repeat a name; the last one counts.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # No text holds its own hash, so the mark cannot come from the text.
+    mark = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(both, "$[1]", "string") == mark
+    shaped = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    return F.when(shaped & alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:
@@ -65,9 +66,11 @@ def _is_number(kind: str) -> str:
     return f"({kind} IN ({names}) OR startswith({kind}, 'DECIMAL'))"
 
 
-# The same numeric text as NUMERIC_TEXT, written without backslashes so it
-# can sit in a SQL string literal unchanged.
-_NUMERIC_SQL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Text that counts as a number where a double is expected: an optional sign,
+# digits with an optional fraction (or a bare fraction), an optional exponent.
+# Written without backslashes so it can sit in a SQL string literal unchanged;
+# "$" also matches before a final line break, which the look-ahead rules out.
+_NUMERIC_SQL = "^(?!.*[^0-9.eE+-])[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Each reader below is one SQL expression, so building it is a single call
 # into the JVM however many parts it has.

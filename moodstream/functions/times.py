@@ -12,8 +12,8 @@ STORE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 def epoch_seconds_to_ts(seconds: Column) -> Column:
     """Epoch seconds (double) to a timestamp rounded to the microsecond."""
     micros = F.round(seconds * F.lit(1_000_000.0))
-    finite = seconds.isNotNull() & ~F.isnan(seconds) & (F.abs(seconds) < 1e13)
-    return F.when(finite, F.timestamp_micros(micros.cast("long")))
+    # Null, not an error, for what a timestamp cannot hold.
+    return F.timestamp_micros(micros.try_cast("long"))
 
 
 def minute_index(ts: Column, origin: str) -> Column:

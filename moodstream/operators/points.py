@@ -33,9 +33,8 @@ SERIES_SOURCE = {"reddit_mean": "reddit", "twitter_mean": "twitter"}
 DEFAULT_PREFIX = "mean_store:"
 DEFAULT_RECENT = 500
 
-# A decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits, optional fraction and exponent.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Lower edges of the ten histogram bins, 0.2 wide from -1.
 BIN_LOWS = [-1.0, -0.8, -0.6, -0.4, -0.2, 0.0, 0.2, 0.4, 0.6, 0.8]

@@ -13,9 +13,8 @@ from moodstream.session import scratch_path, use_utc
 from moodstream.sources.archive import read_csv, write_csv
 from moodstream.sources.topics import Topic, read_topic, write_topic
 
-# Defaults for the clock arguments: the start and end of the period the
-# input tables cover, in epoch seconds and as UTC time text.
-PERIOD_START = 1709251200.0          # 2024-03-01 00:00:00 UTC
+# Default for the clock arguments: the end of the period the input tables
+# cover, in epoch seconds and as UTC time text.
 PERIOD_END = 1711929600.0            # 2024-04-01 00:00:00 UTC
 PERIOD_END_TEXT = "2024-04-01 00:00:00"
 
@@ -25,7 +24,7 @@ TWITTER_PAYLOAD = "id string, username string, comment string, time double"
 
 
 def new_submissions(spark: SparkSession, root: str, community: str = I.ALL_COMMUNITIES,
-                    since: float = PERIOD_START) -> DataFrame:
+                    since: float = 0.0) -> DataFrame:
     """Submissions of ``community`` created at or after ``since``."""
     return I.new_submissions(table(spark, root, "submissions"), community, since)
 
@@ -61,7 +60,7 @@ def twitter_post_backfill(spark: SparkSession, root: str, sent_at: float = PERIO
 
 
 def reddit_post_backfill(spark: SparkSession, root: str, community: str = I.ALL_COMMUNITIES,
-                         since: float = PERIOD_START, fetched_at: float = PERIOD_END,
+                         since: float = 0.0, fetched_at: float = PERIOD_END,
                          topic: Topic | None = None) -> DataFrame:
     """Publish new submissions of ``community`` to the Reddit topic; the
     messages read back."""

@@ -104,10 +104,12 @@ def fitted_model(spark: SparkSession, root: str, train_rows: DataFrame) -> Pipel
     key = input_signature(spark, [corpus(spark, root), table(spark, root, "lexicon")],
                           f"C={L.C};seed={L.SPLIT_SEED};test={L.TEST_SHARE}")
     location = f"{checkpoint_root(spark)}/models/{key}"
-    if path_exists(spark, f"{location}/metadata"):
+    # The marker comes last, so a save that broke off is not taken for a model.
+    if path_exists(spark, f"{location}-complete/_SUCCESS"):
         return PipelineModel.load(location)
     model = L.fit_model(train_rows)
     model.write().overwrite().save(location)
+    spark.range(0).write.mode("overwrite").parquet(f"{location}-complete")
     return model
 
 

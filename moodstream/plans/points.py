@@ -124,7 +124,7 @@ SELECT redis_key, source, ts, value FROM (
          CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
               THEN TRY_CAST(timestamp AS TIMESTAMP) END AS ts,
          CASE WHEN regexp_full_match(trim(value),
-                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                     '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(trim(value) AS DOUBLE) END AS value
   FROM mean_points)
 WHERE source IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND isfinite(value)

@@ -9,6 +9,8 @@ for the micro-batch that carried it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +77,13 @@ def read_post_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def post_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The keyed post store after every minute batch is applied."""
+    """The keyed post store after every minute batch is applied.
+
+    Each call adds a load of its own; posts stored before stay unless newer
+    rows replace them.
+    """
     store = store or scratch_path(spark, "post_store")
-    upsert_store(_minute_batches(spark, root).drop("timestamp"), store, load_id=0)
+    upsert_store(_minute_batches(spark, root).drop("timestamp"), store, load_id=uuid.uuid4().hex)
     return read_post_store(spark, store)
 
 

@@ -15,6 +15,7 @@ from moodstream.operators.encode import SCORED_ROW_SCHEMA, from_payload
 from moodstream.operators.posts import REDDIT, TWITTER
 from moodstream.plans.inputs import lexicon, scored_topic, topic_of
 from moodstream.plans.posts import topic_payloads
+from moodstream.operators.trends import hourly_trend
 from moodstream.session import scratch_path, use_utc
 from moodstream.sources.tables import path_exists
 from moodstream.sources.archive import TIME_PARTS
@@ -61,31 +62,31 @@ def _read_scored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCORED_ROW_SCHEMA).parquet(path).select(*SCORED_COLUMNS)
 
 
-def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
+def stream_enrich(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Both topics parsed, validated, scored and published in one stream."""
-    paths = run_enrichment(spark, root)
+    paths = run_enrichment(spark, root, work=work)
     return _read_scored(spark, paths["scored"])
 
 
-def reddit_enrich(spark: SparkSession, root: str) -> DataFrame:
+def reddit_enrich(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The Reddit enrichment stream on its own."""
-    paths = run_enrichment(spark, root, sources=(REDDIT,))
+    paths = run_enrichment(spark, root, work=work, sources=(REDDIT,))
     return _read_scored(spark, paths["scored"]).select(
         "partition", "offset", "post_id", "title", "url", "body", "text",
         "event_time", "ingest_time", "sentiment")
 
 
-def twitter_enrich(spark: SparkSession, root: str) -> DataFrame:
+def twitter_enrich(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The Twitter enrichment stream on its own."""
-    paths = run_enrichment(spark, root, sources=(TWITTER,))
+    paths = run_enrichment(spark, root, work=work, sources=(TWITTER,))
     return _read_scored(spark, paths["scored"]).select(
         "partition", "offset", "post_id", "author", "body", "text",
         "event_time", "ingest_time", "sentiment")
 
 
-def stream_fanout(spark: SparkSession, root: str) -> DataFrame:
+def stream_fanout(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Enrichment delivering each batch to topic, archive, store and series."""
-    paths = run_enrichment(spark, root, fanout=True)
+    paths = run_enrichment(spark, root, work=work, fanout=True)
     return _read_scored(spark, paths["scored"])
 
 
@@ -96,10 +97,10 @@ def processed_messages(spark: SparkSession, path: str) -> DataFrame:
     return msgs.select(parsed.alias("r")).select("r.*")
 
 
-def topic_stream_write(spark: SparkSession, root: str) -> DataFrame:
+def topic_stream_write(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Scored stream published continuously to a topic; distinct messages."""
     use_utc(spark)
-    work = scratch_path(spark, "topic_stream_write")
+    work = work or scratch_path(spark, "topic_stream_write")
     target = Topic("processed-data", path=f"{work}/topic")
     scored = (S.post_stream(spark, _topics(root))
               .withColumn("sentiment", lexicon(spark, root).polarity(F.col("text"))))
@@ -109,10 +110,10 @@ def topic_stream_write(spark: SparkSession, root: str) -> DataFrame:
     return processed_messages(spark, target.path).distinct()
 
 
-def topic_stream_scan(spark: SparkSession, root: str) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every message of both topics with its payload as text."""
     use_utc(spark)
-    work = scratch_path(spark, "topic_scan")
+    work = work or scratch_path(spark, "topic_scan")
     stream = S.payload_stream(spark, _topics(root))
     S.run_to_end(S.file_sink(stream, f"{work}/out", f"{work}/_checkpoint"))
     return spark.read.parquet(f"{work}/out")
@@ -137,29 +138,29 @@ def topic_resume(spark: SparkSession, root: str, work: str | None = None,
     return spark.read.parquet(f"{work}/out")
 
 
-def post_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+def post_dedup_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Posts with re-delivered messages removed by a stateful stream."""
     use_utc(spark)
-    work = scratch_path(spark, "post_dedup")
+    work = work or scratch_path(spark, "post_dedup")
     stream = S.dedup_post_stream(spark, _topics(root)).select(
         "source", "post_id", "text", "event_time")
     S.run_to_end(S.file_sink(stream, f"{work}/out", f"{work}/_checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_trend(spark: SparkSession, root: str) -> DataFrame:
+def stream_trend(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The hourly trend maintained by a stream and written as a table."""
     use_utc(spark)
-    work = scratch_path(spark, "stream_trend")
+    work = work or scratch_path(spark, "stream_trend")
     trend = S.trend_stream(spark, _topics(root), lexicon(spark, root))
-    S.run_to_end(S.write_table_each_batch(trend, f"{work}/trend", f"{work}/_checkpoint"))
+    S.run_to_end(S.write_table_each_batch(trend, f"{work}/trend", f"{work}/_checkpoint", hourly_trend))
     return spark.read.parquet(f"{work}/trend")
 
 
-def late_row_trend(spark: SparkSession, root: str) -> DataFrame:
+def late_row_trend(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append-mode hourly trend with a ten-minute watermark."""
     use_utc(spark)
-    work = scratch_path(spark, "late_row_trend")
+    work = work or scratch_path(spark, "late_row_trend")
     trend = S.late_row_trend_stream(spark, _topics(root), lexicon(spark, root))
     S.run_to_end(S.file_sink(trend, f"{work}/trend", f"{work}/_checkpoint"))
     return spark.read.parquet(f"{work}/trend")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodstream.functions.json import decode_utf8
 from moodstream.sources.tables import path_exists
 
 # Timestamps in JSON keep microseconds and a UTC offset, so they read back
@@ -16,9 +17,9 @@ TIME_PARTS = ["year", "month", "day", "hour"]
 
 
 def write_partitioned_batch(df: DataFrame, root: str, batch_id: int,
-                            parts: list[str], fmt: str = "json") -> None:
-    """Write one batch as ``root/batch_id=<id>/``, partitioned inside by
-    ``parts``.
+                            parts: list[str], fmt: str = "json", run: str = "batch") -> None:
+    """Write one batch as ``root/run=<run>/batch_id=<id>/``, partitioned
+    inside by ``parts``.  ``run`` keeps the batches of several jobs apart.
 
     The batch's folder is replaced as a whole, so writing the same batch id
     again replaces its files instead of adding rows, and other batches stay
@@ -33,7 +34,7 @@ def write_partitioned_batch(df: DataFrame, root: str, batch_id: int,
     (rows.write.mode("overwrite")
      .option("timestampFormat", JSON_TIME_FORMAT)
      .partitionBy(*parts)
-     .format(fmt).save(f"{root.rstrip('/')}/batch_id={batch_id}"))
+     .format(fmt).save(f"{root.rstrip('/')}/run={run}/batch_id={batch_id}"))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType,
@@ -115,7 +116,7 @@ def read_objects(spark: SparkSession, location: str, prefix: str = "") -> DataFr
     root = _qualified_root(qualified[0].path, base)
     key = F.substring(F.col("path"), len(root) + 2, 1 << 20)
     objects = files.select(key.alias("object_key"),
-                           F.decode(F.col("content"), "UTF-8").alias("body"),
+                           decode_utf8(F.col("content")).alias("body"),
                            F.col("length").alias("size"),
                            F.col("modificationTime").alias("last_modified"))
     return objects.where(F.col("object_key").startswith(F.lit(prefix)))

@@ -10,6 +10,8 @@ written once against the layout.
 
 from __future__ import annotations
 
+import hashlib
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,6 +128,16 @@ def write_topic(messages: DataFrame, topic: Topic, sequence: int | None = None)
     stamp_messages(messages, topic, seq).write.mode("append").parquet(topic.path)
 
 
+def write_topic_batch(messages: DataFrame, topic: Topic, batch_id: int, run: str) -> None:
+    """Write one micro-batch of a file-backed topic, replacing it on a replay.
+
+    ``run`` names the writing job's checkpoint: several jobs can share a topic.
+    """
+    sequence = (zlib.crc32(run.encode()) % 1024 << 20) + batch_id
+    (stamp_messages(messages, topic, F.lit(sequence)).write.mode("overwrite")
+     .parquet(f"{topic.path}/run={run}/batch={batch_id}"))
+
+
 def stream_to_topic(messages: DataFrame, topic: Topic, checkpoint: str):
     """A streaming write of keyless messages to a topic.
 
@@ -139,8 +151,7 @@ def stream_to_topic(messages: DataFrame, topic: Topic, checkpoint: str):
                 .option("checkpointLocation", checkpoint))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = stamp_messages(batch, topic, F.lit(batch_id))
-        (stamped.write.mode("overwrite").parquet(f"{topic.path}/batch={batch_id}"))
+        write_topic_batch(batch, topic, batch_id, hashlib.sha256(checkpoint.encode()).hexdigest()[:12])
 
     return (messages.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint))

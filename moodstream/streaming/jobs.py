@@ -23,9 +23,10 @@ from moodstream.operators import trends as Tr
 from moodstream.operators.encode import to_payload
 from moodstream.operators.scoring import Lexicon
 from moodstream.sources.archive import TIME_PARTS, write_partitioned_batch
-from moodstream.sources.topics import (Topic, as_messages, read_topic_stream, stamp_messages,
+from moodstream.sources.tables import path_exists
+from moodstream.sources.topics import (Topic, as_messages, read_topic_stream, write_topic_batch,
                                        write_topic)
-from moodstream.streaming.sinks import append_points, upsert_store, write_batch_table
+from moodstream.streaming.sinks import run_name, upsert_store, write_batch_table
 
 SCORED_COLUMNS = ["source", "partition", "offset", "post_id", "author", "title",
                   "body", "url", "text", "event_time", "ingest_time", "sentiment"]
@@ -68,7 +69,8 @@ class EnrichOutputs:
     processed: Topic | None = None
 
 
-def publish_scored(scored: DataFrame, topic: Topic, batch_id: int | None = None) -> None:
+def publish_scored(scored: DataFrame, topic: Topic, batch_id: int | None = None,
+                   run: str = "batch") -> None:
     """Publish scored rows as keyless JSON (partition and offset left out).
 
     A file-backed topic keeps one folder per micro-batch, so a replayed
@@ -78,28 +80,29 @@ def publish_scored(scored: DataFrame, topic: Topic, batch_id: int | None = None)
     if topic.is_kafka or batch_id is None:
         write_topic(messages, topic, batch_id)
         return
-    stamped = stamp_messages(messages, topic, F.lit(batch_id))
-    stamped.write.mode("overwrite").parquet(f"{topic.path}/batch={batch_id}")
+    write_topic_batch(messages, topic, batch_id, run)
 
 
 def enrich_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
                  out: EnrichOutputs,
-                 extra_sinks: list[Callable[[DataFrame, int], None]] = ()) -> None:
+                 extra_sinks: list[Callable[[DataFrame, int, str], None]] = (),
+                 run: str = "batch") -> None:
     """Score one micro-batch once and deliver it to every sink."""
     batch.persist()
+    scored = batch
     try:
         scored = (batch.where(F.col("reason").isNull())
                   .withColumn("sentiment", lexicon.polarity(F.col("text"))))
         scored = scored.select(*SCORED_COLUMNS, "timestamp").persist()
         rejects = P.rejects_only(batch)
-        write_batch_table(scored, out.scored, batch_id)
-        write_batch_table(rejects, out.rejects, batch_id)
+        write_batch_table(scored, out.scored, batch_id, run=run)
+        write_batch_table(rejects, out.rejects, batch_id, run=run)
         if out.processed is not None:
-            publish_scored(scored.drop("timestamp"), out.processed, batch_id)
+            publish_scored(scored.drop("timestamp"), out.processed, batch_id, run)
         for sink in extra_sinks:
-            sink(scored, batch_id)
-        scored.unpersist()
+            sink(scored, batch_id, run)
     finally:
+        scored.unpersist()
         batch.unpersist()
 
 
@@ -113,12 +116,13 @@ def enrich_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexico
     rejected ones) are recorded as the observed metric ``batch_counts`` of
     the query's progress reports.
     """
+    run = run_name(checkpoint)
     source, rejected = F.col("source"), F.col("reason").isNotNull()
     counts = [F.count_if(source == F.lit(s)).alias(f"{s}_messages") for s in topics]
     counts += [F.count_if((source == F.lit(s)) & rejected).alias(f"{s}_rejects") for s in topics]
     stream = classified_stream(spark, topics, max_per_trigger).observe("batch_counts", *counts)
     return (stream.writeStream
-            .foreachBatch(lambda b, i: enrich_batch(b, i, lexicon, out, list(extra_sinks)))
+            .foreachBatch(lambda b, i: enrich_batch(b, i, lexicon, out, list(extra_sinks), run))
             .option("checkpointLocation", checkpoint))
 
 
@@ -126,28 +130,30 @@ def enrich_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexico
 
 def archive_sink(root: str) -> Callable[[DataFrame, int], None]:
     """JSON archive partitioned by event hour (UTC), idempotent per batch."""
-    def sink(scored: DataFrame, batch_id: int) -> None:
+    def sink(scored: DataFrame, batch_id: int, run: str = "batch") -> None:
         parts = utc_parts(F.col("event_time"))
         rows = scored.drop("timestamp").select(
             "*", *[v.alias(k) for k, v in parts.items()])
-        write_partitioned_batch(rows, root, batch_id, TIME_PARTS)
+        write_partitioned_batch(rows, root, batch_id, TIME_PARTS, run=run)
     return sink
 
 
 def post_store_sink(root: str) -> Callable[[DataFrame, int], None]:
     """Keyed post store: each micro-batch applied as its own load."""
-    def sink(scored: DataFrame, batch_id: int) -> None:
+    def sink(scored: DataFrame, batch_id: int, run: str = "batch") -> None:
         rows = scored.drop("timestamp").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        upsert_store(rows, root, batch_id)
+        upsert_store(rows, root, f"{run}-{batch_id}")
     return sink
 
 
 def mean_series_sink(root: str) -> Callable[[DataFrame, int], None]:
     """One mean point per source per micro-batch, appended once."""
-    def sink(scored: DataFrame, batch_id: int) -> None:
+    def sink(scored: DataFrame, batch_id: int, run: str = "batch") -> None:
         means = Tr.batch_means(scored.withColumn("batch_id", F.lit(batch_id).cast("long")))
         points = Tr.mean_points(means, ts=F.current_timestamp())
-        append_points(points, root, batch_ids=[batch_id])
+        folder = f"{root}/run={run}/batch={batch_id}"
+        if not path_exists(scored.sparkSession, f"{folder}/_SUCCESS"):  # a replay keeps the first point
+            points.write.mode("overwrite").parquet(folder)
     return sink
 
 
@@ -182,16 +188,22 @@ def dedup_post_stream(spark: SparkSession, topics: dict[str, Topic],
 
 def trend_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexicon,
                  max_per_trigger: int | None = None) -> DataFrame:
-    """Hourly trend kept current: dedupe posts, score, aggregate."""
-    posts = dedup_post_stream(spark, topics, max_per_trigger)
+    """The earliest delivery of every post, scored; its trend is
+    :func:`moodstream.operators.trends.hourly_trend` of each result.
+
+    Only times and scores are kept as state, not texts.
+    """
+    posts = post_stream(spark, topics, max_per_trigger).where(F.col("text").isNotNull())
     scored = posts.withColumn("sentiment", lexicon.polarity(F.col("text")))
-    return Tr.hourly_trend(scored.where(F.col("text").isNotNull()))
+    return P.dedupe_posts(scored.select("source", "post_id", "timestamp", "partition", "offset",
+                                        "event_time", "sentiment"))
 
 
-def write_table_each_batch(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Complete-mode result rewritten as a whole table every trigger."""
+def write_table_each_batch(df: DataFrame, path: str, checkpoint: str,
+                           finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataStreamWriter:
+    """Complete-mode result, finished as a batch, rewritten every trigger."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        finish(batch).write.mode("overwrite").parquet(path)
     return (df.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint))
 
@@ -208,6 +220,8 @@ def late_row_trend_stream(spark: SparkSession, topics: dict[str, Topic],
     """
     posts = (post_stream(spark, topics, max_per_trigger)
              .where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
+             # A time far ahead of the broker's would close all windows before it.
+             .where(F.col("event_time") <= F.col("timestamp") + F.expr("INTERVAL 1 DAY"))
              .withWatermark("event_time", watermark)
              .dropDuplicatesWithinWatermark(["source", "post_id"]))
     scored = posts.withColumn("sentiment", lexicon.polarity(F.col("text")))

@@ -7,6 +7,9 @@ nothing), never doubles it.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +17,23 @@ from moodstream.sources.tables import path_exists
 
 
 
-def write_batch_table(df: DataFrame, root: str, batch_id: int,
-                      fmt: str = "parquet") -> None:
-    """Write one batch as the ``batch_id=<id>`` folder of a table,
-    replacing that folder if the batch is written again."""
-    df.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
+def run_name(checkpoint: str) -> str:
+    """Tells the outputs of one checkpoint from those of all others.
 
+    Batch numbers start at 0 with every new checkpoint, so sinks that several
+    jobs or restarted jobs share keep each checkpoint's batches apart.
+    """
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
-def read_batch_table(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(root)
+
+def write_batch_table(df: DataFrame, root: str, batch_id: int,
+                      fmt: str = "parquet", run: str = "batch") -> None:
+    """Write one batch as the ``run=<run>/batch_id=<id>`` folder of a table,
+    replacing that folder if the batch is written again."""
+    df.write.mode("overwrite").format(fmt).save(f"{root}/run={run}/batch_id={batch_id}")
 
 
-def upsert_store(rows: DataFrame, store: str, load_id: int) -> None:
+def upsert_store(rows: DataFrame, store: str, load_id: int | str) -> None:
     """Apply rows carrying ``batch_id`` to a keyed store as load ``load_id``.
 
     A load is one folder, replaced when the same load is applied again, so
@@ -52,7 +60,7 @@ def append_points(points: DataFrame, root: str, batch_ids: list[int] | None = No
         if batch_ids is not None:
             stored = stored.where(F.col("batch_id").isin(batch_ids))
         points = points.join(stored, ["source", "batch_id"], "left_anti")
-    points.write.mode("append").parquet(root)
+    points.write.parquet(f"{root}/run=batch/batch={uuid.uuid4().hex}")
 
 
 def latest_per_post(store: DataFrame) -> DataFrame:
