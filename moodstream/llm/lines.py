@@ -21,6 +21,9 @@ from moodstream.llm.shared import SPACES, text_of, written
 from moodstream.sources.tables import read_table
 
 EDITS = 1
+#: Letters to count a line without.  One edit changes each count by one at
+#: most, which tells most lines apart that only share a segment.
+LETTERS = ("aeiou", "dnrst")
 #: Shorter lines say too little to be copies of each other; they all stay.
 MIN_CHARS = 30
 
@@ -72,13 +75,16 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
              # Two hashes: 128 bits tell any number of lines apart.
              .select(F.struct("doc_id", "place").alias("at"), F.xxhash64("line").alias("h1"),
                      F.xxhash64(F.lit(1), "line").alias("h2"),
-                     offered(line, edits).alias("offered"), asked(line, edits).alias("asked")))
+                     offered(line, edits).alias("offered"), asked(line, edits).alias("asked"),
+                     F.array(*[F.length(F.translate("line", some, "")) for some in LETTERS]).alias("sizes")))
     distinct = written(lines.groupBy("h1", "h2").agg(
-        F.min("at").alias("first"), F.any_value("offered").alias("offered"), F.any_value("asked").alias("asked")), "lines")
-    offers = distinct.select(F.explode("offered").alias("key"), F.col("first").alias("one"))
-    asks = distinct.select(F.explode("asked").alias("key"), F.col("first").alias("two"))
+        F.min("at").alias("first"), F.any_value("offered").alias("offered"), F.any_value("asked").alias("asked"),
+        F.any_value("sizes").alias("sizes")), "lines")
+    offers = distinct.select(F.explode("offered").alias("key"), F.col("first").alias("one"), F.col("sizes").alias("a"))
+    asks = distinct.select(F.explode("asked").alias("key"), F.col("first").alias("two"), F.col("sizes").alias("b"))
     # One side of a pair asks; where both do (equal lengths), one is enough.
-    pairs = offers.join(asks, "key").where("one != two").select(
+    alike = " AND ".join(f"abs(a[{i}] - b[{i}]) <= {edits}" for i in range(len(LETTERS)))
+    pairs = offers.join(asks, "key").where(f"one != two AND {alike}").select(
         F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
     pairs = written(pairs, "line-pairs")
     # Fetch the text of the lines in question from their documents.
