@@ -205,8 +205,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                                 "start": np.array(places, np.int64), "piece": pieces})
 
     pieces = docs.mapInPandas(cut, "anchor long, doc long, row long, start long, piece binary")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (pieces.withColumn("part", F.pmod("anchor", F.lit(parts))).repartition(parts, "part")
+    # Several groups for each task even out.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 8 * tasks
+    return (pieces.withColumn("part", F.pmod("anchor", F.lit(parts))).repartition(tasks, "part")
             .groupBy("part").applyInPandas(_settle, "doc long, row long, start long, n long"))
 
 
