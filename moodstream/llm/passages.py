@@ -29,6 +29,7 @@ from moodstream.sources.tables import read_table
 WINDOW = 50
 #: Bytes of an anchor, and bits of the bitmap of shared anchors (16 MB).
 ANCHOR = 16
+SIDE = (WINDOW - ANCHOR) // 2
 BITMAP = 1 << 27
 _CHUNK = 1 << 21
 
@@ -46,12 +47,12 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first window, windows) of each run of windows of one text
-    that share an anchor."""
+def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor hash, its place, first window, windows) of each run of windows
+    of one text that share an anchor."""
     n = len(data) - WINDOW + 1
     if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     hashes = _hashes(data)
     # Lowest hash first, then the leftmost place.
     low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
@@ -62,7 +63,7 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         width += step
     place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.concatenate([[0], np.nonzero(np.diff(place))[0] + 1])
-    return hashes[place[first]], first, np.diff(np.append(first, n))
+    return hashes[place[first]], place[first], first, np.diff(np.append(first, n))
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +141,12 @@ def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     out = [copies[["doc", "row", "start"]].assign(n=copies["piece"].map(len) - WINDOW + 1)]
     rest = frame[frame["doc"] == least]
     alone = rest.groupby("anchor")["piece"].transform("nunique") < 2
-    rest = rest[~alone].reset_index(drop=True)
+    rest = rest[~alone]
+    # A window reaches SIDE bytes beyond its anchor on one side at least.
+    near = list(zip(rest["piece"], rest["at"]))
+    left = pd.Series([piece[max(0, at - SIDE):at + ANCHOR] for piece, at in near], rest.index, object)
+    right = pd.Series([piece[at:at + ANCHOR + SIDE] for piece, at in near], rest.index, object)
+    rest = rest[left.duplicated(keep=False) | right.duplicated(keep=False)].reset_index(drop=True)
     if len(rest):
         # Zero bytes end texts in the index; another rare byte stands for them.
         texts = [piece.replace(b"\0", b"\xff") for piece in rest["piece"]]
@@ -188,12 +194,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bitmap = marked.value
         for frame in frames:
-            anchors, docs_, rows, places, pieces = [], [], [], [], []
+            anchors, docs_, rows, places, inside, pieces = [], [], [], [], [], []
             for doc, row, text in zip(frame["doc"], frame["row"], frame["text"]):
                 data = text.encode()
-                hashes, starts, sizes = anchored_runs(np.frombuffer(data, np.uint8))
+                hashes, at, starts, sizes = anchored_runs(np.frombuffer(data, np.uint8))
                 slots = (hashes % np.uint64(BITMAP)).astype(np.int64)
                 here = (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+                inside.append((at - starts)[here])
                 starts, ends = starts[here].tolist(), ((starts + sizes)[here] + WINDOW - 1).tolist()
                 anchors.append(hashes[here])
                 docs_ += [doc] * len(starts)
@@ -202,9 +209,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 pieces += [data[a:b] for a, b in zip(starts, ends)]
             anchors = np.concatenate([*anchors, np.zeros(0, np.uint64)]).view(np.int64)
             yield pd.DataFrame({"anchor": anchors, "doc": np.array(docs_, np.int64), "row": np.array(rows, np.int64),
-                                "start": np.array(places, np.int64), "piece": pieces})
+                                "start": np.array(places, np.int64), "piece": pieces,
+                                "at": np.concatenate([*inside, np.zeros(0, np.int64)]).astype(np.int32)})
 
-    pieces = docs.mapInPandas(cut, "anchor long, doc long, row long, start long, piece binary")
+    pieces = docs.mapInPandas(cut, "anchor long, doc long, row long, start long, piece binary, at int")
     # Several groups for each task even out.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = 8 * tasks
