@@ -31,7 +31,7 @@ WINDOW = 50
 ANCHOR = 16
 SIDE = (WINDOW - ANCHOR) // 2
 BITMAP = 1 << 27
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -161,21 +161,41 @@ def _settle(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _shared_anchors(docs: DataFrame) -> np.ndarray:
-    """Bitmap of the anchors that more than one document has."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Bitmap of the anchors that more than one document has.
+
+    Each batch of documents sends its slots in chunks of the bitmap, and those
+    that several of its documents have a second time.  The task of a chunk
+    notes as they pass which slots come again.
+    """
+    edges = np.arange(0, BITMAP + 1, _CHUNK)
+
+    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [np.unique(anchored_runs(np.frombuffer(text.encode(), np.uint8))[0] % np.uint64(BITMAP))
                      for text in frame["text"]]
-            yield pd.DataFrame({"slot": np.concatenate([*found, np.zeros(0, np.uint64)]).astype(np.int32)})
-
-    def chunk(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(_CHUNK, np.uint8)
-        bits[frame["slot"].to_numpy() % _CHUNK] = 1
-        return pd.DataFrame({"chunk": [key[0]], "bits": [np.packbits(bits).tobytes()]})
-
-    shared = docs.mapInPandas(count, "slot int").groupBy("slot").count().where("count > 1")
-    chunks = shared.select("slot", F.floor(F.col("slot") / _CHUNK).cast("int").alias("chunk")) \
-        .groupBy("chunk").applyInPandas(chunk, "chunk int, bits binary")
+            slots, times = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+            for part in (slots, slots[times > 1]):
+                cuts = np.searchsorted(part, edges)
+                inside = (part % np.uint64(_CHUNK)).astype(np.int32)
+                chunks = np.nonzero(np.diff(cuts))[0]
+                yield pd.DataFrame({"chunk": chunks.astype(np.int32),
+                                    "slots": [inside[cuts[c]:cuts[c + 1]].tobytes() for c in chunks]})
+
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        once: dict[int, np.ndarray] = {}
+        again: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for chunk, slots in zip(frame["chunk"], frame["slots"]):
+                here = np.frombuffer(slots, np.int32)
+                seen = once.setdefault(chunk, np.zeros(_CHUNK, bool))
+                again.setdefault(chunk, np.zeros(_CHUNK, bool))[here] |= seen[here]
+                seen[here] = True
+        yield pd.DataFrame({"chunk": np.array(list(again), np.int32),
+                            "bits": [np.packbits(bits).tobytes() for bits in again.values()]})
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = docs.mapInPandas(gather, "chunk int, slots binary").repartition(tasks, "chunk") \
+        .mapInPandas(mark, "chunk int, bits binary")
     bitmap = np.zeros((BITMAP // _CHUNK, _CHUNK // 8), np.uint8)
     for row in chunks.collect():  # at most the bitmap's fixed size
         bitmap[row.chunk] = np.frombuffer(row.bits, np.uint8)
