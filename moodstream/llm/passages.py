@@ -29,7 +29,8 @@ from moodstream.sources.tables import read_table
 WINDOW = 50
 #: Bytes of an anchor, and bits of the bitmap of shared anchors (16 MB).
 ANCHOR = 16
-SIDE = (WINDOW - ANCHOR) // 2
+#: Windows compared at once when pieces are sifted, less one.
+STEP = 6
 BITMAP = 1 << 27
 _CHUNK = 1 << 19
 
@@ -134,6 +135,21 @@ def repeated_windows(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray,
     return text[later], place[later]
 
 
+def _may_repeat(pieces: pd.Series, at: pd.Series) -> pd.Series:
+    """Which pieces agree with another one around their anchors (at ``at``).
+
+    The windows that begin from ``reach`` to ``reach + STEP`` bytes before the
+    anchor have a string of WINDOW - STEP bytes in common, which must recur.
+    """
+    found = pd.Series(False, pieces.index)
+    near = list(zip(pieces, at))
+    for reach in range(0, WINDOW - ANCHOR + 1, STEP + 1):
+        shared = pd.Series([piece[a - reach:a - reach + WINDOW - STEP] if a >= reach else None for piece, a in near],
+                           pieces.index, object)
+        found |= shared.duplicated(keep=False) & shared.notna()
+    return found
+
+
 def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated windows among the pieces of text that met in a task."""
     least = frame.groupby("piece")["doc"].transform("min")
@@ -142,11 +158,7 @@ def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     rest = frame[frame["doc"] == least]
     alone = rest.groupby("anchor")["piece"].transform("nunique") < 2
     rest = rest[~alone]
-    # A window reaches SIDE bytes beyond its anchor on one side at least.
-    near = list(zip(rest["piece"], rest["at"]))
-    left = pd.Series([piece[max(0, at - SIDE):at + ANCHOR] for piece, at in near], rest.index, object)
-    right = pd.Series([piece[at:at + ANCHOR + SIDE] for piece, at in near], rest.index, object)
-    rest = rest[left.duplicated(keep=False) | right.duplicated(keep=False)].reset_index(drop=True)
+    rest = rest[_may_repeat(rest["piece"], rest["at"])].reset_index(drop=True)
     if len(rest):
         # Zero bytes end texts in the index; another rare byte stands for them.
         texts = [piece.replace(b"\0", b"\xff") for piece in rest["piece"]]
