@@ -93,12 +93,28 @@ def double_field(doc: str, name: str) -> Column:
         f"THEN CAST({text} AS DOUBLE) END")
 
 
-def scalar_text_field(doc: str, name: str) -> Column:
-    """A string member as is, or a number member as its JSON text."""
+def number_field(doc: str, name: str) -> Column:
+    """A JSON number as a double; null for anything else, text included."""
+    f = _field(doc, name)
+    return F.expr(f"CASE WHEN {_is_number(_kind(f))} THEN CAST({f} AS DOUBLE) END")
+
+
+def text_field(doc: str, name: str, source: str) -> Column:
+    """A string member as is, any other as its JSON text; null when absent or null.
+
+    A parsed number no longer tells 1.0 from 1, so its text is looked up in
+    ``source``, the column that ``doc`` was parsed from: the last member of that
+    name with the same value.
+    """
     f = _field(doc, name)
     kind = _kind(f)
-    return F.expr(f"CASE WHEN {kind} = 'STRING' OR {_is_number(kind)} "
-                  f"THEN CAST({f} AS STRING) END")
+    # Inside a string a quote follows a backslash, so only names match.
+    member = rf'(?<!\\\\)"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'
+    written = (f"try_element_at(filter(regexp_extract_all(`{source}`, '{member}', 1), "
+               f"n -> try_cast(n AS DOUBLE) = CAST({f} AS DOUBLE)), -1)")
+    return F.expr(f"CASE WHEN {kind} = 'STRING' THEN CAST({f} AS STRING) "
+                  f"WHEN {_is_number(kind)} THEN coalesce({written}, CAST({f} AS STRING)) "
+                  f"WHEN {kind} <> 'VOID' THEN to_json({f}) END")
 
 
 def has_value(doc: str, name: str) -> Column:

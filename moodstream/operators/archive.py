@@ -10,6 +10,8 @@ Restarts and re-deliveries leave several copies of one post.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def scan_records(objects: DataFrame, prefix: str = ARCHIVE_PREFIX,
     """Typed records of the JSON objects under ``prefix``.
 
     One row per object whose body is a JSON object; strings are null when
-    absent, null or not strings; the numeric fields accept numbers and
-    numeric text.  With an ``observation``, the objects scanned and the
+    absent or null and hold the JSON text of other values; the numeric fields
+    accept numbers and numeric text.  With an ``observation``, the objects scanned and the
     rejects among them are counted as ``n_objects`` and ``n_rejects``.
     """
     doc = F.col("doc")
@@ -70,7 +72,7 @@ def scan_records(objects: DataFrame, prefix: str = ARCHIVE_PREFIX,
     return parsed.select(
         "object_key",
         key_arrival_time(F.col("object_key")).alias("arrival_time"),
-        *[J.string_field("doc", f).alias(f) for f in STRING_FIELDS],
+        *[J.text_field("doc", f, "body").alias(f) for f in STRING_FIELDS],
         *[J.double_field("doc", f).alias(f) for f in NUMBER_FIELDS])
 
 
@@ -83,8 +85,8 @@ def scan_rejects(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
 def snapshot_rows(objects: DataFrame) -> DataFrame:
     """Archived records shaped as snapshot rows, one per object.
 
-    ``time`` is kept as text (a number as its JSON text); the other numeric
-    fields are doubles.
+    Texts and ``time`` are kept as text (a number as its JSON text); the other
+    numeric fields are doubles.
     """
     doc = F.col("doc")
     parsed = parse_objects(objects, ARCHIVE_PREFIX).where(J.is_object(doc))
@@ -92,13 +94,37 @@ def snapshot_rows(objects: DataFrame) -> DataFrame:
     for name in SNAPSHOT_COLUMNS:
         if name in ("created_utc", "now_time", "sentiment"):
             cols.append(J.double_field("doc", name).alias(name))
-        elif name == "time":
-            cols.append(J.scalar_text_field("doc", name).alias(name))
         else:
-            cols.append(J.string_field("doc", name).alias(name))
+            cols.append(J.text_field("doc", name, "body").alias(name))
     return parsed.select(*cols)
 
 
+def snapshot_path(at: datetime) -> str:
+    """Where the snapshot exported at time ``at`` lies below the export root."""
+    utc = at.astimezone(timezone.utc)
+    return (f"output/aggregated_data/year={utc:%Y}/month={utc:%m}/day={utc:%d}/hour={utc:%H}"
+            f"/minute={utc:%M}/second={utc:%S}/ms={utc.microsecond // 1000:03d}.csv")
+
+
+def missing_records(published: DataFrame, archived: DataFrame) -> DataFrame:
+    """Records that were not archived exactly as often as they were published.
+
+    ``published`` has (doc, timestamp), ``archived`` has doc.  Records are told
+    apart by id and score.  Both sides are counted in one aggregate.
+    """
+    both = published.select("doc", "timestamp", F.lit(1).alias("p"), F.lit(0).alias("a")).unionByName(
+        archived.select("doc", F.lit(None).cast("timestamp").alias("timestamp"),
+                        F.lit(0).alias("p"), F.lit(1).alias("a")))
+    counts = (both.where(J.is_object(F.col("doc")))
+              .groupBy(J.string_field("doc", "id").alias("post_id"),
+                       J.number_field("doc", "sentiment").alias("sentiment"))
+              .agg(F.sum("p").alias("n_published"), F.sum("a").alias("n_archived"),
+                   F.min("timestamp").alias("first_published")))
+    return (counts.where(F.col("n_published") != F.col("n_archived"))
+            .select("post_id", "sentiment", "n_published", "n_archived",
+                    (F.col("n_published") - F.col("n_archived")).alias("n_missing"), "first_published"))
+
+
 def infer_source(username: Column, comment: Column) -> Column:
     """'twitter' when a Twitter field is present, else 'reddit'."""
     return F.when(username.isNotNull() | comment.isNotNull(), F.lit("twitter")).otherwise(

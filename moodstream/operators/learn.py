@@ -24,7 +24,6 @@ IDF is ``ln((1 + n) / (1 + df)) + 1``.  MLlib's ``IDF`` leaves out the
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IDF, Normalizer,
                                 RegexTokenizer)
 from pyspark.ml.functions import vector_to_array
@@ -33,7 +32,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import TOKEN_PATTERN, tokens
+from moodstream.operators.logistic import fit_logistic
 from moodstream.operators.scoring import Lexicon, weak_label
+from moodstream.session import ship_package
 
 SPLIT_SEED = 42
 TEST_SHARE = 20  # percent of rows in the test split
@@ -116,22 +117,14 @@ def _pipeline_stages(text: str, vocab_size: int) -> tuple[RegexTokenizer, CountV
 
 
 def fit_model(train: DataFrame, text: str = "text", label: str = "label",
-              c: float = C, max_iter: int = 1200, tol: float = 0.0,
-              vocab_size: int = 1 << 30) -> PipelineModel:
+              c: float = C, vocab_size: int = 1 << 30) -> PipelineModel:
     """Fit the TF-IDF + logistic regression pipeline on training rows.
 
-    The vocabulary keeps every training term.  MLlib minimises the mean
-    loss plus ``regParam / 2 * |w|^2``; ``regParam = 1 / (C * n)`` makes
-    that the C-scaled objective ``|w|^2 / 2 + C * sum(loss)`` divided by
-    ``C * n``, so both have the same optimum.  Features are not
-    standardised, and the intercept is not penalised.
+    The vocabulary keeps every training term; the coefficients minimise
+    ``|w|^2 / 2 + C * sum(loss)`` (see :mod:`moodstream.operators.logistic`).
 
-    Labels that follow lexicon terms are close to separable, which makes
-    the optimum slow to reach, so the default tolerance runs L-BFGS to the
-    limit of double precision: coefficients then agree with the exact
-    optimum to well within 0.1%.
-
-    Raises ``ValueError`` when the training rows hold a single class.
+    Raises ``ValueError`` when the training rows hold a single class or more
+    terms than ``vocab_size``, and ``RuntimeError`` when no optimum is found.
     """
     rows = train.select(F.col(text).alias("_text"), F.col(label).cast("double").alias("_label"))
     rows = rows.persist()
@@ -142,17 +135,17 @@ def fit_model(train: DataFrame, text: str = "text", label: str = "label",
             raise ValueError("the training rows must hold both classes")
         tokenizer, counter = _pipeline_stages("_text", vocab_size)
         features = Pipeline(stages=[tokenizer, counter]).fit(rows)
+        n_terms = len(features.stages[1].vocabulary)
+        if n_terms >= vocab_size:
+            raise ValueError(f"the training rows hold {vocab_size} terms or more")
         counted = features.transform(rows).select("_counts", "_label").persist()
         idf = IDF(inputCol="_counts", outputCol="_idf0", minDocFreq=0).fit(counted)
         shifted = Vectors.dense([v + 1.0 for v in idf.idf.toArray()])
         scale = ElementwiseProduct(inputCol="_counts", outputCol="_raw", scalingVec=shifted)
         normalise = Normalizer(inputCol="_raw", outputCol="features", p=2.0)
         prepared = normalise.transform(scale.transform(counted))
-        lr = LogisticRegression(featuresCol="features", labelCol="_label",
-                                regParam=1.0 / (c * stats["n"]), elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True,
-                                maxIter=max_iter, tol=tol)
-        model = lr.fit(prepared)
+        ship_package(train.sparkSession)
+        model, _ = fit_logistic(prepared, "features", "_label", n_terms, c)
         counted.unpersist()
     finally:
         rows.unpersist()

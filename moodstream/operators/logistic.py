@@ -1,0 +1,114 @@
+"""Logistic regression by L-BFGS over partitions of sparse rows.
+
+Minimises ``|w|^2 / 2 + C * sum(log-loss)`` with an unpenalised intercept.
+Each pass sends the weights out and adds up, in a tree, one gradient per
+partition.  The features are used as they are: rescaling them, which suits
+features of unlike units, makes this penalty slow to minimise.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, Row
+
+Value = tuple[float, np.ndarray]
+
+
+def _blocks(rows: Iterator[Row]) -> Iterator[tuple]:
+    """A partition's rows as flat arrays: (row of each entry, its term, its
+    value, labels)."""
+    terms, values, labels = [], [], []
+    for vector, label in rows:
+        terms.append(vector.indices)
+        values.append(vector.values)
+        labels.append(label)
+    if labels:
+        row = np.repeat(np.arange(len(labels)), [len(t) for t in terms])
+        yield row, np.concatenate(terms), np.concatenate(values), np.array(labels)
+
+
+def _loss(block: tuple, weights: np.ndarray) -> Value:
+    """Summed log-loss of a block and its gradient; the intercept comes last."""
+    row, term, value, label = block
+    margin = np.bincount(row, value * weights[term], len(label)) + weights[-1]
+    residual = np.exp(-np.logaddexp(0.0, -margin)) - label
+    gradient = np.bincount(term, value * residual[row], len(weights))
+    gradient[-1] = residual.sum()
+    return float(np.sum(np.logaddexp(0.0, margin) - label * margin)), gradient
+
+
+def minimise(objective: Callable[[np.ndarray], Value], start: np.ndarray, tol: float,
+             max_passes: int, memory: int = 20) -> tuple[np.ndarray, int]:
+    """The minimum of a smooth convex function, and how often it was evaluated.
+
+    Stops when the gradient is shorter than ``tol``, or than what rounding
+    leaves of the first one.  Raises ``RuntimeError`` after ``max_passes``.
+    """
+    at, (value, gradient) = start, objective(start)
+    passes, steps = 1, []
+    enough = max(tol, 1e-12 * float(np.linalg.norm(gradient)))
+    while np.linalg.norm(gradient) > enough:
+        direction, used = -gradient, []
+        for moved, turned in reversed(steps):
+            share = moved @ direction / (moved @ turned)
+            direction = direction - share * turned
+            used.append(share)
+        if steps:
+            moved, turned = steps[-1]
+            direction = direction * (moved @ turned / (turned @ turned))
+        else:
+            direction = direction / max(1.0, float(np.linalg.norm(gradient)))
+        for (moved, turned), share in zip(steps, reversed(used)):
+            direction = direction + (share - turned @ direction / (moved @ turned)) * moved
+        slope, length = gradient @ direction, 1.0
+        while True:
+            if passes >= max_passes:
+                raise RuntimeError(f"no minimum found in {max_passes} passes over the data")
+            there = at + length * direction
+            new_value, new_gradient = objective(there)
+            passes += 1
+            # Close to the minimum the values differ by rounding only; the slope still tells.
+            level = new_value <= value + 1e-12 * abs(value) and abs(new_gradient @ direction) <= -0.9 * slope
+            if level or new_value <= value + 1e-4 * length * slope:
+                break
+            length /= 2
+        if (new_gradient - gradient) @ (there - at) > 0:
+            steps = [*steps, (there - at, new_gradient - gradient)][-memory:]
+        at, value, gradient = there, new_value, new_gradient
+    return at, passes
+
+
+def fit_logistic(rows: DataFrame, features: str, label: str, n_terms: int, c: float,
+                 tol: float = 3e-6, max_passes: int = 2000) -> tuple[LogisticRegressionModel, int]:
+    """The fitted model and the passes over ``rows`` that it took.
+
+    The penalty bends the objective by at least 1 in every direction, so no
+    coefficient is further than ``tol`` from its exact optimum.
+    """
+    context = rows.sparkSession.sparkContext
+    blocks = rows.select(features, label).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # A second level of the tree pays off once many gradients would meet in one place.
+    depth = 1 if blocks.getNumPartitions() <= 64 else 2
+
+    def objective(weights: np.ndarray) -> Value:
+        sent = context.broadcast(weights)
+        value, gradient = blocks.map(lambda block: _loss(block, sent.value)).treeReduce(
+            lambda one, two: (one[0] + two[0], one[1] + two[1]), depth)
+        sent.destroy()
+        penalised = np.append(weights[:-1], 0.0)
+        return c * value + penalised @ penalised / 2, c * gradient + penalised
+    try:
+        weights, passes = minimise(objective, np.zeros(n_terms + 1), tol, max_passes)
+    finally:
+        blocks.unpersist()
+    fitted = JavaWrapper._new_java_obj("org.apache.spark.ml.classification.LogisticRegressionModel",
+                                       "logistic", Vectors.dense(weights[:-1]), float(weights[-1]))
+    settings = LogisticRegression(featuresCol=features, labelCol=label, standardization=False)
+    return settings._copyValues(LogisticRegressionModel(fitted)), passes

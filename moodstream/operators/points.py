@@ -10,9 +10,8 @@ Scale.  Points are one per series per micro-batch, but the store is
 append-only and unbounded, and there are only two series, so nothing here
 ranks a whole series inside one task:
 
-* top-N per series (:func:`recent_points`) filters each partition down to N
-  rows per series before the shuffle (Spark's partial ``WindowGroupLimit``),
-  so the final ranking sees at most N rows per input partition;
+* top-N per series (:func:`recent_points`) counts points per hour first and
+  ranks only the hours that hold the newest N, each hour on its own;
 * the newest point per series is a ``max`` over a struct, a partial
   aggregate;
 * numbering a whole ordered series (:func:`number_in_order`) ranks inside
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.labels import clock_label, two_decimals
-from moodstream.functions.times import parse_store_time
+from moodstream.functions.times import format_store_time, parse_store_time
 
 # Series names of the store and the source each one carries.
 SERIES_SOURCE = {"reddit_mean": "reddit", "twitter_mean": "twitter"}
@@ -86,6 +85,16 @@ def valid_points(store: DataFrame, prefix: str | None = None) -> DataFrame:
                        & F.col("value").isNotNull())
 
 
+def store_rows(points: DataFrame) -> DataFrame:
+    """Points of the mean series (series, value, ts, uuid, point_key) as rows
+    of the store: every field as text, nothing rounded."""
+    time = format_store_time(F.col("ts"))
+    return points.select(
+        F.col("point_key").alias("redis_key"), F.col("series").alias("key"),
+        F.col("value").cast("string").alias("value"), time.alias("timestamp"), "uuid",
+        F.concat(time, F.lit("::"), F.col("uuid")).alias("composite_key"))
+
+
 def unseen(store: DataFrame, seen: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Stored rows under ``prefix`` whose key is not in the seen set."""
     keys = seen.select(F.col("point_key").alias("redis_key")).where(F.col("redis_key").isNotNull())
@@ -99,11 +108,9 @@ def recent_points(points: DataFrame, n: int = DEFAULT_RECENT) -> DataFrame:
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    order = Window.partitionBy("source").orderBy(F.desc("ts"), F.desc("redis_key"))
-    ranked = points.withColumn("rank", F.row_number().over(order))
-    return (ranked.where(F.col("rank") <= n)
-            .select("source", F.col("rank").cast("long").alias("rank"), "ts", "value",
-                    "redis_key"))
+    ranked = number_in_order(points, ["source"], [F.desc("ts"), F.desc("redis_key")],
+                             -_hour_number(F.col("ts")), "rank", n)
+    return ranked.select("source", "rank", "ts", "value", "redis_key")
 
 
 def latest_points(points: DataFrame) -> DataFrame:
@@ -114,8 +121,9 @@ def latest_points(points: DataFrame) -> DataFrame:
 
 
 def number_in_order(df: DataFrame, partition: list[str], order: list[Column],
-                    bucket: Column, name: str = "pos") -> DataFrame:
-    """Number rows 1, 2, ... per ``partition`` in ``order``.
+                    bucket: Column, name: str = "pos", first: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... per ``partition`` in ``order``; ``first`` keeps
+    only that many.
 
     ``bucket`` must be a coarse, order-preserving function of the first sort
     key, ascending or descending with it (an hour of the time, say).  Rows
@@ -130,11 +138,15 @@ def number_in_order(df: DataFrame, partition: list[str], order: list[Column],
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*partition, "_bucket",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    if first is not None:
+        offsets = offsets.where(F.col("_offset") < first)
+        keyed = keyed.join(offsets.select(*partition, "_bucket"), [*partition, "_bucket"], "left_semi")
     inner = Window.partitionBy(*partition, "_bucket").orderBy(*order)
     ranked = keyed.withColumn("_rank", F.row_number().over(inner))
-    return (ranked.join(offsets, [*partition, "_bucket"])
-            .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long"))
-            .drop("_bucket", "_rank", "_offset"))
+    numbered = (ranked.join(offsets, [*partition, "_bucket"])
+                .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long"))
+                .drop("_bucket", "_rank", "_offset"))
+    return numbered if first is None else numbered.where(F.col(name) <= first)
 
 
 def _hour_number(ts: Column) -> Column:

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import json
 import math
+import time
 import urllib.parse
 import urllib.request
-from concurrent.futures import ThreadPoolExecutor
-from concurrent.futures import TimeoutError as FutureTimeout
 from dataclasses import dataclass
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Callable, Iterator
 
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodstream.functions.text import TOKEN_PATTERN
 from moodstream.operators.scoring import INTENSIFIER, NEGATOR, WORD
@@ -85,32 +87,65 @@ def _as_score(reply: object) -> float:
     return value
 
 
+def _caller(client: ScoringClient, done: SimpleQueue) -> SimpleQueue:
+    """Start a thread that sends the texts put into the returned queue, one
+    after the other, and reports (queue, place, score, error, seconds)."""
+    inbox: SimpleQueue = SimpleQueue()
+
+    def work() -> None:
+        for place, text in iter(inbox.get, None):
+            start = time.monotonic()
+            try:
+                score, error = _as_score(client(text)), None
+            except Exception as exc:  # the reply or the call failed
+                score, error = FALLBACK_SCORE, f"{type(exc).__name__}: {exc}"
+            done.put((inbox, place, score, error, time.monotonic() - start))
+    Thread(target=work, daemon=True).start()
+    return inbox
+
+
 def _score_frames(make_client: Callable[[], ScoringClient], text_col: str, timeout_s: float,
                   workers: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Scores the texts of each frame, at most ``workers`` calls at a time.
+
+    A call's time runs from its own start.  A thread whose call takes too long
+    is replaced, so stuck calls do not hold up the texts behind them.
+    """
+    late = f"timeout after {timeout_s}s"
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = make_client()
-        pool = ThreadPoolExecutor(max_workers=workers)
-        try:
-            for frame in frames:
-                futures = [pool.submit(client, t) for t in frame[text_col].tolist()]
-                scores, errors = [], []
-                for fut in futures:
-                    try:
-                        scores.append(_as_score(fut.result(timeout=timeout_s)))
-                        errors.append(None)
-                    except FutureTimeout:
-                        fut.cancel()
-                        scores.append(FALLBACK_SCORE)
-                        errors.append(f"timeout after {timeout_s}s")
-                    except Exception as exc:  # the reply or the call failed
-                        scores.append(FALLBACK_SCORE)
-                        errors.append(f"{type(exc).__name__}: {exc}"[:500])
-                out = frame.drop(columns=[text_col])
-                out["sentiment"] = scores
-                out["score_error"] = errors
-                yield out
-        finally:
-            pool.shutdown(wait=False, cancel_futures=True)
+        client, done = make_client(), SimpleQueue()
+        idle = [_caller(client, done) for _ in range(workers)]
+        for frame in frames:
+            results = [(FALLBACK_SCORE, late)] * len(frame)
+            waiting = enumerate(frame[text_col].tolist())
+            deadlines: dict[SimpleQueue, float] = {}  # earliest first
+            while True:
+                while idle and (job := next(waiting, None)):
+                    inbox = idle.pop()
+                    deadlines[inbox] = time.monotonic() + timeout_s
+                    inbox.put(job)
+                if not deadlines:
+                    break
+                oldest = next(iter(deadlines))
+                try:
+                    inbox, place, score, error, took = done.get(
+                        timeout=max(0.0, deadlines[oldest] - time.monotonic()))
+                except Empty:
+                    del deadlines[oldest]
+                    oldest.put(None)
+                    idle.append(_caller(client, done))
+                    continue
+                if deadlines.pop(inbox, None) is not None:  # else given up before
+                    idle.append(inbox)
+                    if took <= timeout_s:
+                        results[place] = score, error
+            out = frame.drop(columns=[text_col])
+            out["sentiment"] = [score for score, _ in results]
+            out["score_error"] = [error for _, error in results]
+            yield out
+        for inbox in idle:
+            inbox.put(None)
     return run
 
 
@@ -127,3 +162,15 @@ def service_scores(posts: DataFrame, make_client: Callable[[], ScoringClient],
                            for f in rows.schema.fields if f.name in keys)
     schema = f"{key_schema}, {OUTPUT_SCHEMA}"
     return rows.mapInPandas(_score_frames(make_client, text, timeout_s, workers), schema)
+
+
+def service_scorer(make_client: Callable[[], ScoringClient], timeout_s: float = 5.0,
+                   workers: int = 8) -> Callable[[DataFrame], DataFrame]:
+    """A scorer for live jobs: adds ``sentiment`` from the service to posts
+    (0 where the call failed, null for a null text)."""
+    def score(posts: DataFrame) -> DataFrame:
+        sent = posts.withColumn("_sent", posts["text"])
+        scored = service_scores(sent, make_client, tuple(posts.columns), "_sent", timeout_s, workers)
+        silent = posts.where(posts["text"].isNull()).withColumn("sentiment", F.lit(None).cast("double"))
+        return scored.drop("score_error").unionByName(silent)
+    return score

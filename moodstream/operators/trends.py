@@ -78,16 +78,16 @@ def batch_means(scored: DataFrame, score_col: str = "sentiment") -> DataFrame:
                  F.avg(score_col).alias("mean_sentiment")))
 
 
-def mean_points(means: DataFrame, ts: Column | None = None) -> DataFrame:
+def mean_points(means: DataFrame, ts: Column | None = None, uuid: Column | None = None) -> DataFrame:
     """Shape batch means as stored points of the mean series.
 
     ``ts`` is the point time; by default the end of the batch minute.
-    The point key is 'mean_store:' + time + '::' + a random UUID.
+    The point key is 'mean_store:' + time + '::' + ``uuid`` (random by default).
     """
     ts = ts if ts is not None else minute_end(BATCH_ORIGIN, F.col("batch_id"))
     series = F.concat(F.col("source"), F.lit("_mean"))
     out = (means.withColumn("ts", ts)
-           .withColumn("uuid", F.expr("uuid()"))
+           .withColumn("uuid", uuid if uuid is not None else F.expr("uuid()"))
            .withColumn("series", series))
     key = F.concat(F.lit("mean_store:"),
                    F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
@@ -109,6 +109,20 @@ def approx_unique_posts(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .alias("approx_posts")))
 
 
+def daily_terms(posts: DataFrame) -> DataFrame:
+    """Posts and mean score per source, day and term, with the day's mean.
+
+    ``posts`` has the distinct ``terms`` of each post.
+    """
+    daily = posts.withColumn("day", F.to_date("event_time"))
+    days = daily.groupBy("source", "day").agg(F.avg("sentiment").alias("day_sentiment"))
+    terms = (daily.select("source", "day", "sentiment", F.explode("terms").alias("term"))
+             .groupBy("source", "day", "term")
+             .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment").alias("mean_sentiment")))
+    return terms.join(days, ["source", "day"]).select(
+        "source", "day", "term", "n_posts", "mean_sentiment", "day_sentiment")
+
+
 def daily_community_trend(scored: DataFrame) -> DataFrame:
     """Mean score per community per UTC day of creation."""
     return (scored.groupBy("subreddit", F.to_date("event_time").alias("day"))

@@ -3,20 +3,29 @@ training set loaded from it, and per-post and hourly views of the archive."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.operators import archive as A
 from moodstream.operators.learn import with_split
-from moodstream.plans.inputs import table
+from moodstream.functions.json import parse_message
+from moodstream.plans.inputs import scored_topic, table, table_location
+from moodstream.plans.streams import archive_stream_write
 from moodstream.session import scratch_path, use_utc
-from moodstream.sources.archive import read_csv, write_csv
+from moodstream.sources.archive import OBJECT_SCHEMA, TIME_PARTS, read_csv, write_csv
+from moodstream.sources.tables import path_exists
+from moodstream.sources.topics import read_topic
 
 SCAN_PREFIX = A.ARCHIVE_PREFIX
 VALIDATION_SHARE = 10
 
 
 def objects(spark: SparkSession, root: str) -> DataFrame:
+    """The archive's objects; none when nothing has been archived yet."""
+    if not path_exists(spark, table_location(root, "archive_objects")):
+        return spark.createDataFrame([], OBJECT_SCHEMA)
     return table(spark, root, "archive_objects")
 
 
@@ -52,6 +61,30 @@ def snapshot_export(spark: SparkSession, root: str, destination: str | None = No
     return export_snapshot(spark, objects(spark, root), destination)
 
 
+def live_snapshot(spark: SparkSession, root: str, work: str | None = None,
+                  at: datetime = datetime(2024, 4, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """The processed topic archived by the streaming archiver, then exported
+    under the path that carries the export time ``at``.
+
+    ``work`` keeps archive, checkpoint and exports; a later call with it
+    archives only new messages and adds its own export.
+    """
+    work = work or scratch_path(spark, "live_snapshot")
+    hour = F.concat_ws("/", *[F.concat(F.lit(f"{part}="), part) for part in TIME_PARTS])
+    records = archive_stream_write(spark, root, f"{work}/archiver").select(
+        F.concat(F.lit(A.ARCHIVE_PREFIX), hour).alias("object_key"), "body")
+    destination = A.snapshot_path(at)
+    return export_snapshot(spark, records, f"{work}/{destination}").withColumn(
+        "destination", F.lit(destination))
+
+
+def archive_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the processed topic that the archive lacks or holds too often."""
+    messages = read_topic(spark, scored_topic(root)).select(
+        parse_message(F.col("value")).alias("doc"), "timestamp")
+    return A.missing_records(messages, A.parse_objects(objects(spark, root)))
+
+
 def training_set_load(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
     """(id, source, text) rows of the snapshot export.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import json as J
 from moodstream.functions.json import decode_utf8
-from moodstream.functions.text import join_title_body
+from moodstream.functions.text import join_title_body, tokens
 from moodstream.functions.times import epoch_seconds_to_ts
 from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
@@ -18,7 +18,7 @@ from moodstream.operators.service import LexiconClient
 from moodstream.operators.service import service_scores as score_through_service
 from moodstream.plans.inputs import lexicon, scored_topic, table, topic_table
 from moodstream.plans.lexicon_sql import lexicon_scores_sql
-from moodstream.session import ship_package
+from moodstream.session import scratch_path, ship_package
 from moodstream.sources.topics import read_topic
 
 SOURCES = (P.REDDIT, P.TWITTER)
@@ -52,10 +52,13 @@ def payload_parse(spark: SparkSession, root: str) -> DataFrame:
                              for s, m in all_messages(spark, root)])
 
 
-def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot become posts, with the reason."""
-    return P.union_sources(*[P.message_rejects(m, s)
-                             for s, m in all_messages(spark, root)])
+def payload_rejects(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Messages that cannot become posts, with the reason, written to the
+    quarantine table ``destination`` and read back."""
+    destination = destination or scratch_path(spark, "payload_rejects")
+    rejects = P.union_sources(*[P.message_rejects(m, s) for s, m in all_messages(spark, root)])
+    rejects.write.mode("overwrite").parquet(destination)
+    return spark.read.schema(rejects.schema).parquet(destination)
 
 
 def scored_messages(spark: SparkSession, root: str,
@@ -207,6 +210,19 @@ def lexicon_polarity(spark: SparkSession, root: str) -> DataFrame:
         "row_id", "polarity", "hits")
 
 
+def term_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean score per source, day and word, beside the day's mean.
+
+    Each delivery is scored and cut into its distinct words where it is read.
+    """
+    lex = lexicon(spark, root)
+    facts = valid_posts(spark, root).where(F.col("text").isNotNull()).select(
+        "source", "post_id", "timestamp", "partition", "offset", "event_time",
+        lex.polarity(F.col("text")).alias("sentiment"),
+        F.array_distinct(tokens(F.col("text"))).alias("terms"))
+    return Tr.daily_terms(P.dedupe_posts(facts).where(F.col("event_time").isNotNull()))
+
+
 # ---- the same results in SQL over the tables (DuckDB dialect) -------------
 
 BATCH_COUNTS_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.operators.encode import SCORED_ROW_SCHEMA, from_payload
+from moodstream.operators.points import DEFAULT_PREFIX, DEFAULT_RECENT, history, valid_points
 from moodstream.operators.posts import REDDIT, TWITTER
 from moodstream.plans.inputs import lexicon, scored_topic, topic_of
 from moodstream.plans.posts import topic_payloads
@@ -23,6 +24,7 @@ from moodstream.sources.topics import Topic, read_topic, stream_to_topic
 from moodstream.operators.learn import apply_model
 from moodstream.plans.learn import train
 from moodstream.streaming import jobs as S
+from moodstream.streaming.sinks import latest_per_post
 
 SCORED_COLUMNS = S.SCORED_COLUMNS
 
@@ -33,8 +35,12 @@ def _topics(root: str, sources=(REDDIT, TWITTER)) -> dict[str, Topic]:
 
 def run_enrichment(spark: SparkSession, root: str, sources=(REDDIT, TWITTER),
                    work: str | None = None, fanout: bool = False,
-                   max_per_trigger: int | None = None) -> dict[str, str]:
-    """Run the enrichment stream to the end; return the output locations."""
+                   max_per_trigger: int | None = None,
+                   scorer: S.Scorer | None = None) -> dict[str, str]:
+    """Run the enrichment stream to the end; return the output locations.
+
+    Posts are scored by ``scorer``, by default with the folder's lexicon.
+    """
     use_utc(spark)
     work = work or scratch_path(spark, "enrich")
     paths = {
@@ -49,7 +55,7 @@ def run_enrichment(spark: SparkSession, root: str, sources=(REDDIT, TWITTER),
     if fanout:
         sinks = [S.archive_sink(paths["archive"]), S.post_store_sink(paths["store"]),
                  S.mean_series_sink(paths["points"])]
-    writer = S.enrich_stream(spark, _topics(root, sources), lexicon(spark, root), out,
+    writer = S.enrich_stream(spark, _topics(root, sources), scorer or lexicon(spark, root), out,
                              paths["checkpoint"], max_per_trigger, sinks)
     S.run_to_end(writer)
     return paths
@@ -90,6 +96,44 @@ def stream_fanout(spark: SparkSession, root: str, work: str | None = None) -> Da
     return _read_scored(spark, paths["scored"])
 
 
+def model_fanout(spark: SparkSession, root: str, model_path: str | None = None,
+                 work: str | None = None) -> DataFrame:
+    """The fan-out with a saved classifier as its scorer; the post store read back.
+
+    Without ``model_path`` a model is first trained on the tweet file and saved.
+    """
+    work = work or scratch_path(spark, "model_fanout")
+    model = _saved_model(spark, root, model_path or f"{work}/model")
+    paths = run_enrichment(spark, root, work=work, fanout=True, scorer=S.model_scorer(model))
+    return latest_per_post(spark.read.parquet(paths["store"])).select(
+        "source", "post_id", "text", "event_time",
+        ((F.col("sentiment") + 1) / 2).alias("probability"), "sentiment")
+
+
+def _saved_model(spark: SparkSession, root: str, path: str) -> PipelineModel:
+    """The model saved at ``path``, trained first when there is none."""
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        train(spark, root).model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def live_dashboard(spark: SparkSession, root: str, work: str | None = None,
+                   queue: int = DEFAULT_RECENT) -> DataFrame:
+    """Live posts to the dashboard: a stream stores one mean point per source
+    and minute, and the dashboard's history reads that store.
+
+    ``in_queue`` marks the ``queue`` newest points of each source.
+    """
+    use_utc(spark)
+    work = work or scratch_path(spark, "live_dashboard")
+    S.run_to_end(S.minute_points(spark, _topics(root), lexicon(spark, root), f"{work}/store",
+                                 f"{work}/_checkpoint"))
+    points = history(valid_points(S.stored_minute_points(spark, f"{work}/store"), DEFAULT_PREFIX))
+    sizes = points.groupBy("source").agg(F.max("pos").alias("n"))
+    return points.join(sizes, "source").select(
+        "source", "pos", "ts", "value", (F.col("pos") > F.col("n") - queue).alias("in_queue"))
+
+
 def processed_messages(spark: SparkSession, path: str) -> DataFrame:
     """A file-backed processed topic, payloads parsed with the row schema."""
     msgs = read_topic(spark, Topic("processed-data", path=path))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,8 @@ from moodstream.functions.times import utc_parts
 from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
 from moodstream.operators.encode import to_payload
+from moodstream.operators.learn import apply_model
+from moodstream.operators.points import store_rows
 from moodstream.operators.scoring import Lexicon
 from moodstream.sources.archive import TIME_PARTS, write_partitioned_batch
 from moodstream.sources.tables import path_exists
@@ -28,6 +31,9 @@ from moodstream.sources.topics import (Topic, as_messages, read_topic_stream, wr
                                        write_topic)
 from moodstream.streaming.sinks import run_name, upsert_store, write_batch_table
 
+#: Adds ``sentiment`` to posts: a lexicon, or any function of a DataFrame.
+Scorer = Lexicon | Callable[[DataFrame], DataFrame]
+
 SCORED_COLUMNS = ["source", "partition", "offset", "post_id", "author", "title",
                   "body", "url", "text", "event_time", "ingest_time", "sentiment"]
 
@@ -83,7 +89,22 @@ def publish_scored(scored: DataFrame, topic: Topic, batch_id: int | None = None,
     write_topic_batch(messages, topic, batch_id, run)
 
 
-def enrich_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
+def with_scores(posts: DataFrame, scorer: Scorer) -> DataFrame:
+    """``posts`` with the ``sentiment`` that ``scorer`` gives their texts."""
+    if isinstance(scorer, Lexicon):
+        return posts.withColumn("sentiment", scorer.polarity(F.col("text")))
+    return scorer(posts)
+
+
+def model_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
+    """Scores posts with a trained classifier: 2 * P(positive) - 1."""
+    def score(posts: DataFrame) -> DataFrame:
+        scored = apply_model(model, posts)
+        return scored.select(*posts.columns, (F.col("probability") * 2 - 1).alias("sentiment"))
+    return score
+
+
+def enrich_batch(batch: DataFrame, batch_id: int, scorer: Scorer,
                  out: EnrichOutputs,
                  extra_sinks: list[Callable[[DataFrame, int, str], None]] = (),
                  run: str = "batch") -> None:
@@ -91,8 +112,7 @@ def enrich_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
     batch.persist()
     scored = batch
     try:
-        scored = (batch.where(F.col("reason").isNull())
-                  .withColumn("sentiment", lexicon.polarity(F.col("text"))))
+        scored = with_scores(batch.where(F.col("reason").isNull()), scorer)
         scored = scored.select(*SCORED_COLUMNS, "timestamp").persist()
         rejects = P.rejects_only(batch)
         write_batch_table(scored, out.scored, batch_id, run=run)
@@ -106,12 +126,15 @@ def enrich_batch(batch: DataFrame, batch_id: int, lexicon: Lexicon,
         batch.unpersist()
 
 
-def enrich_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexicon,
+def enrich_stream(spark: SparkSession, topics: dict[str, Topic], scorer: Scorer,
                   out: EnrichOutputs, checkpoint: str,
                   max_per_trigger: int | None = None,
                   extra_sinks: list[Callable[[DataFrame, int], None]] = ()) -> DataStreamWriter:
     """Parse, validate, score and publish the post topics as one stream.
 
+    ``scorer`` is a lexicon, :func:`model_scorer` of a saved model, or
+    :func:`moodstream.operators.service.service_scorer`.
+
     Each micro-batch's message counts per source (all messages, and the
     rejected ones) are recorded as the observed metric ``batch_counts`` of
     the query's progress reports.
@@ -122,7 +145,7 @@ def enrich_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexico
     counts += [F.count_if((source == F.lit(s)) & rejected).alias(f"{s}_rejects") for s in topics]
     stream = classified_stream(spark, topics, max_per_trigger).observe("batch_counts", *counts)
     return (stream.writeStream
-            .foreachBatch(lambda b, i: enrich_batch(b, i, lexicon, out, list(extra_sinks), run))
+            .foreachBatch(lambda b, i: enrich_batch(b, i, scorer, out, list(extra_sinks), run))
             .option("checkpointLocation", checkpoint))
 
 
@@ -139,9 +162,13 @@ def archive_sink(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def post_store_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Keyed post store: each micro-batch applied as its own load."""
+    """Keyed post store: each micro-batch applied as its own load.
+
+    Rows are ordered by broker minute, so the newest row of a post does not
+    depend on where micro-batches begin.
+    """
     def sink(scored: DataFrame, batch_id: int, run: str = "batch") -> None:
-        rows = scored.drop("timestamp").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = Tr.with_minute_batch(scored).drop("timestamp")
         upsert_store(rows, root, f"{run}-{batch_id}")
     return sink
 
@@ -157,6 +184,34 @@ def mean_series_sink(root: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
+def minute_points(spark: SparkSession, topics: dict[str, Topic], scorer: Lexicon, store: str,
+                  checkpoint: str, max_per_trigger: int | None = None) -> DataStreamWriter:
+    """One mean point per source and broker minute in the dashboard's store.
+
+    A minute can reach over several micro-batches: its sum stays in the
+    checkpoint, and each batch stores the points that it changed anew, under
+    the same key.  Read the store with :func:`stored_minute_points`.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        # The id follows from the point, so a later version has the same key.
+        name = F.md5(F.concat_ws(":", "source", "batch_id"))
+        uuid = F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+        points = store_rows(Tr.mean_points(changed, uuid=uuid))
+        write_batch_table(points, store, batch_id, run=run_name(checkpoint))
+    scored = Tr.with_minute_batch(with_scores(post_stream(spark, topics, max_per_trigger), scorer))
+    return (Tr.batch_means(scored).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint))
+
+
+def stored_minute_points(spark: SparkSession, store: str) -> DataFrame:
+    """The newest version of every point that :func:`minute_points` stored."""
+    versions = spark.read.parquet(store)
+    fields = [c for c in versions.columns if c not in ("redis_key", "run", "batch_id")]
+    return (versions.groupBy("redis_key")
+            .agg(F.max(F.struct("batch_id", *fields)).alias("newest"))
+            .select("redis_key", *[f"newest.{c}" for c in fields]))
+
+
 # ---- other streaming jobs --------------------------------------------------
 
 def payload_stream(spark: SparkSession, topics: dict[str, Topic],
