@@ -71,11 +71,14 @@ def batch_counts(messages: DataFrame) -> DataFrame:
 
 
 def batch_means(scored: DataFrame, score_col: str = "sentiment") -> DataFrame:
-    """Mean non-null score per source and batch; empty batches give no row."""
-    rows = scored.where(F.col(score_col).isNotNull())
-    return (rows.groupBy("source", "batch_id")
-            .agg(F.count(F.lit(1)).alias("n_posts"),
-                 F.avg(score_col).alias("mean_sentiment")))
+    """Mean non-null score per source and batch; empty batches give no row.
+
+    The aggregates skip nulls: a filter on the score would compute it twice.
+    """
+    return (scored.groupBy("source", "batch_id")
+            .agg(F.count(score_col).alias("n_posts"),
+                 F.avg(score_col).alias("mean_sentiment"))
+            .where(F.col("n_posts") > 0))
 
 
 def mean_points(means: DataFrame, ts: Column | None = None, uuid: Column | None = None) -> DataFrame:
@@ -124,7 +127,8 @@ def daily_terms(posts: DataFrame) -> DataFrame:
 
 
 def daily_community_trend(scored: DataFrame) -> DataFrame:
-    """Mean score per community per UTC day of creation."""
+    """Mean score per community per UTC day of creation, over scored posts."""
     return (scored.groupBy("subreddit", F.to_date("event_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_posts"),
-                 F.avg("sentiment").alias("mean_sentiment")))
+            .agg(F.count("sentiment").alias("n_posts"),
+                 F.avg("sentiment").alias("mean_sentiment"))
+            .where(F.col("n_posts") > 0))

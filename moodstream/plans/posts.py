@@ -174,7 +174,7 @@ def community_trend(spark: SparkSession, root: str) -> DataFrame:
         "subreddit", epoch_seconds_to_ts(F.col("created_utc")).alias("event_time"),
         lexicon(spark, root).polarity(
             join_title_body(F.col("title"), F.col("selftext"))).alias("sentiment"))
-    return Tr.daily_community_trend(scored.where(F.col("sentiment").isNotNull()))
+    return Tr.daily_community_trend(scored)
 
 
 def payload_encode(spark: SparkSession, root: str) -> DataFrame:
