@@ -8,9 +8,9 @@ the text around marked anchors to the task of their hash.
 
 There, equal pieces are settled at once.  The rest is indexed in two shards, each
 by its Burrows-Wheeler transform, and the transforms are merged: the order of
-the shards' suffixes is refined by one leading byte in each round, from the
+the shards' suffixes is refined by two leading bytes in each round, from the
 transforms alone.  Along the way, suffixes with a common prefix stay in one
-interval; after ``WINDOW`` rounds the intervals are the repeated strings.
+interval; once ``WINDOW`` bytes count, the intervals are the repeated strings.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of texts without zero bytes.
 
     Sorts the rotations of every text and a zero byte behind it.  Returns the
-    byte before each rotation, its text and its place there, in that order.
+    two bytes before each rotation (as one number), its text and its place
+    there, in that order.
     """
     sizes = np.array([len(text) + 1 for text in texts])
     data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
@@ -81,41 +82,48 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after[starts + sizes - 1] = starts
     before = np.empty_like(after)
     before[after] = np.arange(len(data))
-    rank, known = data.astype(np.int64), 1
+    # The first eight bytes fit one number; from there, ranks double their reach.
+    both, known = data.astype(np.uint64), 1
     while True:
-        both = rank * (len(data) + 256) + rank[after]
-        order = np.argsort(both, kind="stable")
-        rank = np.empty_like(both)
-        rank[order] = np.cumsum(np.concatenate([[0], np.diff(both[order]) != 0]))
+        order = np.argsort(both) if known >= 8 else None
+        if order is None:
+            both = both << np.uint64(8 * known) | both[after]
+        else:
+            ranked = both[order]
+            rank = np.empty_like(both)
+            rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]), dtype=np.uint64)
+            if known > sizes.max() or rank[order[-1]] == len(data) - 1:
+                break
+            both = rank << np.uint64(32) | rank[after]
         known *= 2
-        if known > sizes.max() or rank.max() == len(data) - 1:
-            break
         after = after[after]
-    return data[before[order]], owner[order], order - starts[owner[order]]
+    last = before[order]
+    pairs = data[before[last]].astype(np.uint16) << np.uint16(8) | data[last]
+    return pairs, owner[order], order - starts[owner[order]]
 
 
-def merged_intervals(one: np.ndarray, two: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def merged_intervals(one: np.ndarray, two: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge two transforms: (row in the joined pair, interval) in merged order.
 
-    Rows of one interval begin with the same ``rounds`` bytes.
+    Rows of one interval begin with the same ``size`` bytes, an even number.
     """
-    joined = np.concatenate([one, two])
-    second = np.arange(len(joined)) >= len(one)
-    interval = np.zeros(len(joined), np.int32)
-    places = np.arange(len(joined), dtype=np.int32)
-
-    def rows() -> np.ndarray:
-        """Each shard's rows in turn, wherever the merged order has its shard."""
-        passed = np.cumsum(second, dtype=np.int32)
-        return np.where(second, len(one) - 1 + passed, places - passed)
-
-    for _ in range(rounds):
-        letters = joined[rows()]
+    second = np.arange(len(one) + len(two)) >= len(one)
+    interval = np.zeros(len(second), np.int32)
+
+    def in_turn(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Each shard's items in turn, wherever the merged order has its shard."""
+        merged = np.empty(len(second), a.dtype)
+        merged[~second], merged[second] = a, b
+        return merged
+
+    for _ in range(size // 2):
+        letters = in_turn(one, two)
         order = np.argsort(letters, kind="stable")
         second, interval, letters = second[order], interval[order], letters[order]
         new = (letters[1:] != letters[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(new, dtype=np.int32)])
-    return rows(), interval
+        interval[0] = 0
+        np.cumsum(new, out=interval[1:])
+    return in_turn(np.arange(len(one)), np.arange(len(one), len(second))), interval
 
 
 def repeated_windows(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
