@@ -4,9 +4,11 @@ Every window of ``WINDOW`` bytes has an anchor: the place in it whose short
 string hashes lowest.  Equal windows have equal anchors, so documents only
 need to meet where they share one.  A first pass counts the anchors and marks
 those of more than one document in a bitmap of fixed size; a second one sends
-the text around marked anchors to the task of their hash.
+the text around marked anchors to the task of their hash.  Of equal pieces in
+one batch of documents, only those of the smallest document travel: the others
+are known to repeat.  So a passage in very many documents burdens no task.
 
-There, equal pieces are settled at once.  The rest is indexed in two shards, each
+There, equal pieces are settled at once, too.  The rest is indexed in two shards, each
 by its Burrows-Wheeler transform, and the transforms are merged: the order of
 the shards' suffixes is refined by two leading bytes in each round, from the
 transforms alone.  Along the way, suffixes with a common prefix stay in one
@@ -27,11 +29,11 @@ from moodstream.session import ship_package
 from moodstream.sources.tables import read_table
 
 WINDOW = 50
-#: Bytes of an anchor, and bits of the bitmap of shared anchors (16 MB).
+#: Bytes of an anchor, and bits of the bitmap of shared anchors (32 MB).
 ANCHOR = 16
 #: Windows compared at once when pieces are sifted, less one.
 STEP = 6
-BITMAP = 1 << 27
+BITMAP = 1 << 28
 _CHUNK = 1 << 19
 
 
@@ -158,11 +160,36 @@ def _may_repeat(pieces: pd.Series, at: pd.Series) -> pd.Series:
     return found
 
 
+def _joined(runs: pd.DataFrame) -> pd.DataFrame:
+    """Runs (doc, row, start, n) in order, those that follow on each other as one."""
+    doc, row, start, n = (runs[name].to_numpy() for name in ("doc", "row", "start", "n"))
+    new = np.ones(len(runs), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    return runs.groupby(new.cumsum()).agg(doc=("doc", "first"), row=("row", "first"), start=("start", "first"), n=("n", "sum"))
+
+
+def _combined(frame: pd.DataFrame) -> pd.DataFrame:
+    """The pieces of a batch that are still open, and the runs that are not.
+
+    A piece that a smaller document of the batch has as well is repeated as a
+    whole.  Such runs have no piece, and their length in ``at``.
+    """
+    known = frame["doc"] > frame.groupby("piece")["doc"].transform("min")
+    runs = frame.loc[known, ["doc", "row", "start"]].assign(n=frame.loc[known, "piece"].map(len) - WINDOW + 1)
+    if not len(runs):
+        return frame
+    runs = _joined(runs).rename(columns={"n": "at"}).assign(piece=None)
+    return pd.concat([frame[~known], runs.assign(anchor=runs["row"] ^ runs["start"])]).astype({"at": np.int32})
+
+
 def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated windows among the pieces of text that met in a task."""
+    known = frame["piece"].isna()
+    settled, frame = frame[known], frame[~known]
     least = frame.groupby("piece")["doc"].transform("min")
     copies = frame[frame["doc"] > least]
-    out = [copies[["doc", "row", "start"]].assign(n=copies["piece"].map(len) - WINDOW + 1)]
+    out = [settled[["doc", "row", "start"]].assign(n=settled["at"]),
+           copies[["doc", "row", "start"]].assign(n=copies["piece"].map(len) - WINDOW + 1)]
     rest = frame[frame["doc"] == least]
     alone = rest.groupby("anchor")["piece"].transform("nunique") < 2
     rest = rest[~alone]
@@ -172,11 +199,7 @@ def _settle(frame: pd.DataFrame) -> pd.DataFrame:
         texts = [piece.replace(b"\0", b"\xff") for piece in rest["piece"]]
         text, place = repeated_windows(texts, rest["doc"].to_numpy())
         found = rest.iloc[text][["doc", "row"]].assign(start=rest["start"].to_numpy()[text] + place)
-        found = found.drop_duplicates().sort_values(["doc", "row", "start"])
-        fresh = (found["start"].diff() != 1) | (found["doc"].diff() != 0) | (found["row"].diff() != 0)
-        runs = found.groupby(fresh.cumsum()).agg(doc=("doc", "first"), row=("row", "first"),
-                                                 start=("start", "first"), n=("start", "size"))
-        out.append(runs)
+        out.append(_joined(found.drop_duplicates().sort_values(["doc", "row", "start"]).assign(n=1)))
     return pd.concat(out)[["doc", "row", "start", "n"]]
 
 
@@ -248,9 +271,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 places += starts
                 pieces += [data[a:b] for a, b in zip(starts, ends)]
             anchors = np.concatenate([*anchors, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pd.DataFrame({"anchor": anchors, "doc": np.array(docs_, np.int64), "row": np.array(rows, np.int64),
-                                "start": np.array(places, np.int64), "piece": pieces,
-                                "at": np.concatenate([*inside, np.zeros(0, np.int64)]).astype(np.int32)})
+            yield _combined(pd.DataFrame({"anchor": anchors, "doc": np.array(docs_, np.int64),
+                                          "row": np.array(rows, np.int64), "start": np.array(places, np.int64), "piece": pieces,
+                                          "at": np.concatenate([*inside, np.zeros(0, np.int64)]).astype(np.int32)}))
 
     pieces = docs.mapInPandas(cut, "anchor long, doc long, row long, start long, piece binary, at int")
     # Several groups for each task even out.
