@@ -214,15 +214,19 @@ def archive_stream_write(spark: SparkSession, root: str, work: str | None = None
     """The archiver: processed topic to a folder partitioned by arrival hour."""
     use_utc(spark)
     work = work or scratch_path(spark, "archiver")
-    for writer in S.archiver(spark, scored_topic(root), f"{work}/archive", f"{work}/rejects",
-                             f"{work}/_checkpoint"):
-        S.run_to_end(writer)
+    S.run_to_end(S.archiver(spark, scored_topic(root), f"{work}/archive", f"{work}/rejects",
+                            f"{work}/_checkpoint"))
     return read_archive(spark, f"{work}/archive")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """An archive written by the archiver: body and its arrival-hour parts."""
+    """An archive written by the archiver: body and its arrival-hour parts.
+
+    An archive that nothing was written to yet has no rows.
+    """
     schema = "body string, year int, month int, day int, hour int"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select("body", *TIME_PARTS)
 
 

@@ -223,14 +223,10 @@ def payload_stream(spark: SparkSession, topics: dict[str, Topic],
     return P.union_sources(*frames)
 
 
-def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-              partition_by: list[str] = ()) -> DataStreamWriter:
+def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> DataStreamWriter:
     """Exactly-once file sink (its log records committed files)."""
-    writer = (df.writeStream.format(fmt).option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer
+    return (df.writeStream.format(fmt).option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def dedup_post_stream(spark: SparkSession, topics: dict[str, Topic],
@@ -302,22 +298,29 @@ def archive_records_stream(spark: SparkSession, topic: Topic,
 
 
 def archiver(spark: SparkSession, topic: Topic, archive_root: str, rejects_root: str,
-             checkpoint: str, max_per_trigger: int | None = None) -> list[DataStreamWriter]:
+             checkpoint: str, max_per_trigger: int | None = None) -> DataStreamWriter:
     """Store every processed record unchanged, partitioned by arrival hour.
 
-    Two file-sink queries over the topic, each with its own checkpoint:
-    records (JSON objects, kept as their exact payload text) go to a
-    Parquet folder partitioned by year, month, day and hour of the broker
-    time; every other message goes to the quarantine folder.  A file sink
-    commits each micro-batch's files in its log, so a restart neither loses
-    nor repeats a record.
+    Each micro-batch is read and parsed once.  Its records (JSON objects,
+    kept as their exact payload text) go to a Parquet folder partitioned by
+    year, month, day and hour of the broker time, grouped by hour first so
+    that files are few; every other message goes to the quarantine folder.  A
+    replayed batch replaces its own folders, so a restart neither loses nor
+    repeats a record.
     """
-    stream = archive_records_stream(spark, topic, max_per_trigger)
-    records = stream.where("is_record").select("body", *TIME_PARTS)
-    rejects = stream.where(~F.col("is_record")).select(
-        "partition", "offset", F.col("body").alias("payload"))
-    return [file_sink(records, archive_root, f"{checkpoint}/records", partition_by=TIME_PARTS),
-            file_sink(rejects, rejects_root, f"{checkpoint}/rejects")]
+    run = run_name(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            records = batch.where("is_record").select("body", *TIME_PARTS)
+            write_partitioned_batch(records, archive_root, batch_id, TIME_PARTS, "parquet", run)
+            rejects = batch.where("NOT is_record").select("partition", "offset", F.col("body").alias("payload"))
+            write_batch_table(rejects, rejects_root, batch_id, run=run)
+        finally:
+            batch.unpersist()
+    return (archive_records_stream(spark, topic, max_per_trigger).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint))
 
 
 def preview_stream(df: DataFrame, rows: int = 20) -> DataStreamWriter:

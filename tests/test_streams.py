@@ -13,7 +13,7 @@ from moodstream.operators.scoring import Lexicon
 from moodstream.plans import points as point_plans
 from moodstream.plans import posts as post_plans
 from moodstream.plans import streams as stream_plans
-from moodstream.sources.topics import TOPIC_SCHEMA, Topic, read_topic
+from moodstream.sources.topics import TOPIC_SCHEMA, Topic, as_messages, read_topic, write_topic
 from moodstream.streaming import jobs as S
 from moodstream.streaming.sinks import append_points, latest_per_post, upsert_store
 
@@ -155,6 +155,19 @@ def test_archiver_restart_stores_each_record_once(spark, work):
     assert first == second == objects
 
 
+def test_archiver_keeps_payloads_and_sets_rejects_aside(spark, work):
+    # Made-up messages: two records, one of them with odd spacing, and a broken one.
+    payloads = ['{"id": "a"}', '{ "id":"b" }', "{broken"]
+    messages = spark.createDataFrame([(p,) for p in payloads], "value string")
+    write_topic(as_messages(messages), Topic("processed", f"{work}/topic"))
+    S.run_to_end(S.archiver(spark, Topic("processed", f"{work}/topic"), f"{work}/archive",
+                            f"{work}/rejects", f"{work}/ckpt"))
+    archived = stream_plans.read_archive(spark, f"{work}/archive").collect()
+    assert sorted(r.body for r in archived) == sorted(payloads[:2])
+    assert [r.payload for r in spark.read.parquet(f"{work}/rejects").collect()] == payloads[2:]
+    assert stream_plans.read_archive(spark, f"{work}/nothing").count() == 0
+
+
 def test_fanout_fills_every_sink_consistently(spark, work):
     from moodstream.plans.sinks import read_event_hour_archive
     root = tables("odd")
