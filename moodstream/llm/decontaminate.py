@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm.shared import text_of
+from moodstream.llm.shared import text_of, with_row_keys
 from moodstream.session import ship_package
 from moodstream.sources.tables import read_table
 
@@ -183,9 +183,14 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that hold no passage of the table ``benchmark``."""
-    leaks = find_passages(docs, read_table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks.withColumnRenamed("doc_id", "_leak"), F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that hold no passage of the table ``benchmark``.
+
+    Every row is a document of its own, also if its id is null or repeated.
+    """
+    keyed = with_row_keys(docs)
+    leaks = find_passages(keyed.select(F.col("_key.row").alias("doc_id"), "text"), read_table(spark, tables, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_leak")).distinct()
+    return keyed.join(leaks, F.col("_key.row") == F.col("_leak"), "left_anti").drop("_key")
 
 
 def document_leaks(spark: SparkSession, tables: str) -> DataFrame:

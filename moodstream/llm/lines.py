@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm.shared import SPACES, text_of, written
+from moodstream.llm.shared import SPACES, text_of, with_row_keys, written
 from moodstream.sources.tables import read_table
 
 EDITS = 1
@@ -111,15 +111,17 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` with ``text`` freed of repeated lines, and their counts.
 
     A null text stays null, and a text that loses every line becomes empty.
+    Every row is a document of its own, also if its id is null or repeated.
     Columns named n_copies and n_near are replaced.
     """
-    gone = repeated_lines(docs.select("doc_id", "text"), edits).withColumnRenamed("doc_id", "_doc")
+    docs = with_row_keys(docs.drop("n_copies", "n_near", "places"))
+    gone = repeated_lines(docs.select(F.col("_key").alias("doc_id"), "text"), edits) \
+        .select(F.col("doc_id.row").alias("_doc"), "places", "n_copies", "n_near")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place)), "\n")
-    return (docs.drop("n_copies", "n_near", "places")
-            .join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    return (docs.join(gone, F.col("_key.row") == F.col("_doc"), "left")
             .withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest))
             .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_copies", "n_near")})
-            .drop("_doc", "places"))
+            .drop("_key", "_doc", "places"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -34,3 +34,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which no two rows share even if their ids do.
+
+    Keys sort by doc_id, null last; ``_key.row`` alone is unique as well.  They
+    are written once, so that every later read and retry agrees on them.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "row-keys")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    return numbered.withColumn("_key", key).drop("_row")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moodstream.llm.components import connected_components
-from moodstream.llm.shared import text_of, written
+from moodstream.llm.shared import text_of, with_row_keys, written
 from moodstream.session import ship_package
 from moodstream.sources.tables import read_table
 
@@ -220,11 +220,14 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    chosen = near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select("doc_id").distinct().withColumnRenamed("doc_id", "_kept")
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi") \
-        .dropDuplicates(["doc_id"])
+    """One document of each group of near copies: the one with the smallest id.
+
+    Every row is a document of its own, also if its id is null or repeated.
+    """
+    keyed = with_row_keys(docs)
+    chosen = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text")) \
+        .where("doc_id = component_id").select(F.col("doc_id.row").alias("_kept"))
+    return keyed.join(chosen, F.col("_key.row") == F.col("_kept"), "left_semi").drop("_key")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -96,6 +96,26 @@ def test_repeated_lines_go_as_by_brute_force(spark, edits):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark, tmp_path):
+    rng = random.Random(4)
+    item, notice, *plain = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(8)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    ids = [None, None, None, 7, 7, 7]
+    clean = [f"{text}\nsecond line of {i} {text[::-1]}" for i, text in enumerate(plain)]
+
+    def left(stage, texts):
+        table = spark.createDataFrame(list(zip(ids, texts)), DOCS)
+        return sorted((str(r.doc_id), r.text) for r in stage(spark, table, str(tmp_path)).collect())
+
+    def expected(texts):
+        return sorted((str(i), text) for i, text in zip(ids, texts) if text is not None)
+    assert left(simhash.keep_one_copy, [*clean[:5], clean[3]]) == expected([*clean[:5], None])
+    leaky = [clean[0] + " " + item, *clean[1:4], clean[4] + " " + item, clean[5]]
+    assert left(decontaminate.drop_leaks, leaky) == expected([None, *clean[1:4], None, clean[5]])
+    shared = [*clean[:3], notice + "\n" + clean[3], notice + "\n" + clean[4], clean[5]]
+    assert left(lines.drop_repeated_lines, shared) == expected([*shared[:4], clean[4], clean[5]])
+
+
 def test_repeated_strings_go_as_by_brute_force(spark):
     rows, first = _texts(3), {}
     for i, text in rows:
