@@ -1,15 +1,10 @@
 """Benchmark passages in documents, edited copies included.
 
-Texts are compared as sequences of lower-case words.  A random walk over a
-sequence (the CGK embedding) repeats each word or steps on, as a random bit
-of the word and the step says; two sequences a few edits apart soon walk in
-step again, so edit distance becomes Hamming distance.  Several samples of
-positions of the walk serve as hash keys.  Windows of a document as long as
-the items of a size class that share a key with an item are candidates, and
-the edit distance over words decides.
-
-Windows begin at anchors: words that also stand in the first part of an item.
-An item has many of them, and each gives a copy another chance to be found.
+Texts are compared as sequences of lower-case words.  An item is cut into one
+segment more than the edits that its copies may have, so each copy holds one
+segment whole.  Wherever a document has the words of a segment, the edit
+distance over words between the item and the text around decides.  No copy
+within the limit is missed.
 """
 
 from __future__ import annotations
@@ -28,17 +23,13 @@ from moodstream.sources.tables import read_table
 
 #: Word edits that an item's copy may have, as a share of the item's words.
 EDITS = 0.2
-#: Hash tables, and positions of the walk that each one samples.
-TABLES = 8
-POSITIONS = 5
 #: Items that one pass over the documents looks for.
 BLOCK = 50_000
-#: An anchor has at least this many bytes; frequent words are short.
-ANCHOR = 5
-#: Words of the shortest item in a size class.
-CLASSES = (4, 8, 16, 32)
+#: Words of the shortest item that is looked for.
+SHORTEST = 4
 
-_MASK = (1 << 22) - 1
+#: Bits of a key that a first, quick look-up uses.
+_QUICK = 22
 
 
 def _mixed(codes: np.ndarray, salt: int) -> np.ndarray:
@@ -54,20 +45,21 @@ def _codes(text: str) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
-def walk_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Hash keys (one row per table) of the windows of ``size`` words."""
-    steps = 2 * size
-    # A window that leaves the text reads zeros.
-    padded = np.concatenate([_mixed(codes, 1), np.zeros(steps + 1, np.uint64)])
-    sampled = np.random.default_rng(size).integers(0, steps, (TABLES, POSITIONS))
-    keys = np.zeros((TABLES, len(starts)), np.uint64)
-    at = starts.copy()
-    for step in range(steps):
-        word = padded[at]
-        for table in np.nonzero((sampled == step).any(axis=1))[0]:
-            keys[table] = (keys[table] ^ word) * np.uint64(0x100000001B3) + np.uint64(step)
-        at += ((word >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-    return keys ^ (np.arange(TABLES, dtype=np.uint64)[:, None] << np.uint64(56)) ^ np.uint64(size)
+def segment_keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash keys of all runs of ``size`` words, by first word."""
+    n = max(0, len(codes) - size + 1)
+    words, keys = _mixed(codes, 1), np.full(n, size, np.uint64)
+    for k in range(size):
+        keys = (keys ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys
+
+
+def segments(length: int) -> list[tuple[int, int]]:
+    """(first word, words) of the segments of an item of this many words."""
+    parts = int(EDITS * length) + 1
+    edges = [length * k // parts for k in range(parts + 1)]
+    return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -89,26 +81,22 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Anchors and keys of a block of items."""
+    """Segments of a block of items, by size and key."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids = [i for i, _ in items]
         self.items = [_codes(text or "") for _, text in items]
-        self.anchors = np.zeros(_MASK + 1, bool)
         self.keys: dict[int, dict[int, list[tuple[int, int]]]] = {}
-        for number, ((_, text), codes) in enumerate(zip(items, self.items)):
-            size = max((c for c in CLASSES if c <= len(codes)), default=0)
-            if not size:
+        for number, codes in enumerate(self.items):
+            if len(codes) < SHORTEST:
                 continue
-            long = np.array([len(word) >= ANCHOR for word in (text or "").encode().lower().split()])
-            first = np.arange(max(1, len(codes) // 2))
-            starts = first[long[first]] if long[first].any() else first
-            self.anchors[codes[starts] & _MASK] = True
-            table = self.keys.setdefault(size, {})
-            for column, start in zip(walk_keys(codes, starts, size).T.tolist(), starts.tolist()):
-                for key in column:
-                    table.setdefault(key, []).append((number, start))
-        self.sorted = {size: np.sort(np.fromiter(table, np.uint64, len(table))) for size, table in self.keys.items()}
+            for start, size in segments(len(codes)):
+                key = int(segment_keys(codes[start:start + size], size)[0])
+                self.keys.setdefault(size, {}).setdefault(key, []).append((number, start))
+        self.quick = {}
+        for size, table in self.keys.items():
+            self.quick[size] = np.zeros(1 << _QUICK, bool)
+            self.quick[size][np.fromiter(table, np.uint64, len(table)) >> np.uint64(64 - _QUICK)] = True
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(text number, item_id, first word, end word, edits) of the closest
@@ -116,20 +104,20 @@ class ItemIndex:
         coded = [_codes(text) for text in texts]
         ends = np.cumsum([len(codes) for codes in coded])
         joined = np.concatenate([*coded, np.zeros(0, np.uint32)])
-        starts = np.nonzero(self.anchors[joined & _MASK])[0]
         seen, found = set(), {}
-        for size, known in self.sorted.items():
-            keys = walk_keys(joined, starts, size)
-            near = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            for table, column in zip(*np.nonzero(known[near] == keys)):
-                start = int(starts[column])
+        for size, known in self.keys.items():
+            keys = segment_keys(joined, size)
+            starts = np.nonzero(self.quick[size][keys >> np.uint64(64 - _QUICK)])[0]
+            for start, key in zip(starts.tolist(), keys[starts].tolist()):
+                if key not in known:
+                    continue
                 text = int(np.searchsorted(ends, start, side="right"))
                 first, last = int(ends[text]) - len(coded[text]), int(ends[text])
-                for number, offset in self.keys[size][int(keys[table, column])]:
+                for number, offset in known[key]:
                     item, begin = self.items[number], start - offset
-                    if (number, begin) in seen:
+                    if (text, number, begin) in seen:
                         continue
-                    seen.add((number, begin))
+                    seen.add((text, number, begin))
                     slack = int(EDITS * len(item))
                     low = max(first, begin - slack)
                     edits, end = best_match(item, joined[low:min(last, begin + len(item) + slack)])

@@ -162,6 +162,20 @@ def test_edited_passages_are_found():
     assert not index.find([" ".join(rng.choices(words, k=5000))])
 
 
+def test_no_passage_within_the_edit_limit_is_missed():
+    rng = random.Random(16)
+    words = ["".join(rng.choice("abcdefghijk") for _ in range(rng.randint(2, 9))) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=4 + i % 5 if i % 2 else rng.randint(9, 60)))) for i in range(400)]
+    index, texts = decontaminate.ItemIndex(items), []
+    for i, text in items:
+        copy = text.split()
+        for _ in range(int(decontaminate.EDITS * len(copy)) if i % 4 else 0):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = rng.choice([[], ["changed"]])
+        texts.append(" ".join([*rng.choices(words, k=50), *copy, *rng.choices(words, k=50)]))
+    assert {(i, i) for i, _ in items} <= {(text, item) for text, item, *_ in index.find(texts)}
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(7)
     plain = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(300)]
