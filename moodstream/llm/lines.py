@@ -1,12 +1,12 @@
 """Repeated lines across documents, near copies included.
 
 A line goes if an earlier line (by document id, then place) equals it or is
-at most ``EDITS`` edits away; the earliest stays.  The search is an edit join
-by segments.  A line is cut into one segment more than the edits allowed, so
-a near copy holds one segment whole.  Each line offers its segments under its
-own length, and asks for the substrings that a shorter or equally long
-line's segments can have become: only those places from which the rest can
-still match within the edits.  A banded edit distance decides.
+at most ``EDITS`` edits away; the earliest stays, and so do blank lines.  The
+search is an edit join by segments.  A line is cut into one segment more than
+the edits allowed, so a near copy holds one segment whole.  Each line offers
+its segments under its own length, and asks for the substrings that a shorter
+or equally long line's segments can have become: only those places from which
+the rest can still match within the edits.  A banded edit distance decides.
 
 Everything is built-in SQL functions; only hashes and places are shuffled
 until a pair of lines shares a segment.
@@ -14,6 +14,8 @@ until a pair of lines shares a segment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ EDITS = 1
 #: Letters to count a line without.  One edit changes each count by one at
 #: most, which tells most lines apart that only share a segment.
 LETTERS = ("aeiou", "dnrst")
-#: Shorter lines say too little to be copies of each other; they all stay.
+#: Shorter lines go only if an earlier line equals them.
 MIN_CHARS = 30
 
 
@@ -70,12 +72,15 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     row.  Rows of one doc_id count as one document.
     """
     line = F.col("line")
+
+    def keys(of: Callable[[Column, int], Column]) -> Column:
+        return F.when(F.length(line) >= MIN_CHARS, of(line, edits)).otherwise(F.array().cast("array<long>"))
     lines = (docs.select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("place", "line"))
-             .where((F.length("line") >= MIN_CHARS) & (F.length(F.translate("line", SPACES, "")) > 0))
+             .where(F.length(F.translate("line", SPACES, "")) > 0)
              # Two hashes: 128 bits tell any number of lines apart.
              .select(F.struct("doc_id", "place").alias("at"), F.xxhash64("line").alias("h1"),
                      F.xxhash64(F.lit(1), "line").alias("h2"),
-                     offered(line, edits).alias("offered"), asked(line, edits).alias("asked"),
+                     keys(offered).alias("offered"), keys(asked).alias("asked"),
                      F.array(*[F.length(F.translate("line", some, "")) for some in LETTERS]).alias("sizes")))
     distinct = written(lines.groupBy("h1", "h2").agg(
         F.min("at").alias("first"), F.any_value("offered").alias("offered"), F.any_value("asked").alias("asked"),

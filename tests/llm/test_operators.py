@@ -88,14 +88,20 @@ def test_repeated_lines_go_as_by_brute_force(spark, edits):
     for i, text in rows:
         kept = []
         for line in text.split("\n"):
-            if len(line) < lines.MIN_CHARS or all(_edits(line, x) > edits for x in seen):
+            if all(_edits(line, x) > edits if min(len(line), len(x)) >= lines.MIN_CHARS else line != x for x in seen):
                 kept.append(line)
-            seen += [line] if len(line) >= lines.MIN_CHARS else []
+            seen.append(line)
         expected[i] = "\n".join(kept)
     found = lines.without_repeated_lines(spark.createDataFrame(rows, DOCS), edits)
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_short_copies_go_and_blank_lines_stay(spark):
+    rows = [(1, "Some text.\n\nLicensed under MIT."), (2, "Other text.\n\nLicensed under MIT."), (3, "Licensed under MIX.")]
+    found = lines.without_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "Other text.\n", 3: rows[2][1]}
+
+
 def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark, tmp_path):
     rng = random.Random(4)
     item, notice, *plain = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(8)]
