@@ -6,6 +6,8 @@ with ordinary words, and from a bounded sample of the corpus.  A temperature
 fitted on held-back examples calibrates the probabilities.  A prediction
 stands only if a notice of the family resembles the paragraph; a paragraph
 that speaks of a licence without such a match is of the family "unknown".
+Lines are judged alone, and then neighbouring lines together in windows as
+long as a notice, since a notice may be wrapped.
 """
 
 from __future__ import annotations
@@ -82,6 +84,7 @@ class LicenseModel:
                     start = int(rng.integers(0, max(1, len(words) // 4))) if copy % 3 == 1 else 0
                     around = plain[int(rng.integers(len(plain)))][:int(rng.integers(0, 12))] if copy % 2 else []
                     rows.append((words[start:] + around, number))
+        self.longest = max(len(tokens(n)) for notices in NOTICES.values() for n in notices)
         self.index = {g: i for i, g in enumerate(sorted({g for family in self.templates.values() for t in family for g in t}))}
         x = np.stack([self.vector(words) for words, _ in rows])
         y = np.array([label for _, label in rows])
@@ -110,9 +113,8 @@ class LicenseModel:
         found[-1] = 1
         return found
 
-    def classify(self, paragraph: str) -> tuple[str, float] | None:
-        """(family, probability) of a paragraph; None for ordinary text."""
-        words = tokens(paragraph)
+    def classify(self, words: list[str]) -> tuple[str, float] | None:
+        """(family, probability) of a paragraph's words; None for ordinary text."""
         # Every notice has a pair of words of its own: no pair, no notice.
         if not any(f"{a} {b}" in self.index for a, b in zip(words, words[1:])) and SPEAKS_OF.isdisjoint(words):
             return None
@@ -125,11 +127,48 @@ class LicenseModel:
                 return family, float(shares[best])
         return None if SPEAKS_OF.isdisjoint(words) else ("unknown", float(1 - shares[0]))
 
+    def notices(self, text: str) -> list[tuple[int, str, float]]:
+        """(line, family, probability) of each notice, by the line where it begins."""
+        found, words, at = [], [], []
+        for i, line in enumerate([*text.split("\n"), ""]):
+            some = tokens(line)
+            if hit := self.classify(some):
+                found.append((i, *hit))
+            if line.strip():
+                words += some
+                at += [i] * len(some)
+                continue
+            if words and (at[0] != at[-1] or len(words) > self.longest):
+                found = self._with_wrapped(found, words, at)
+            words, at = [], []
+        return sorted(found)
+
+    def _with_wrapped(self, found: list[tuple[int, str, float]], words: list[str], at: list[int]) -> list[tuple[int, str, float]]:
+        """``found`` and the notices that only a window of a paragraph shows."""
+        pairs, done = [f"{a} {b}" for a, b in zip(words, words[1:])], 0
+        for i, pair in enumerate(pairs):
+            if i < done or pair not in self.index:
+                continue
+            window = words[i:i + self.longest]
+            hit = self.classify(window)
+            if hit is None or hit[0] == "unknown":
+                continue
+            seen = set(grams(window))
+            notice = max(self.templates[hit[0]], key=lambda t: len(t & seen) / len(t))
+            if pair not in notice:
+                continue  # it begins further on
+            done = 1 + max(k for k in range(i, min(i + self.longest - 1, len(pairs))) if pairs[k] in notice)
+            first, last = at[i], at[done]
+            if not any(first <= line <= last and family == hit[0] for line, family, _ in found):
+                # Its lines spoke of a licence that is now known.
+                found = [x for x in found if not (first <= x[0] <= last and x[1] == "unknown")] + [(first, *hit)]
+        return found
+
 
 def scan_licenses(docs: DataFrame, sample: int = MAX_SAMPLE) -> DataFrame:
     """``docs`` with ``licenses``: (line, family, probability) of each notice.
 
-    Lines count from 0 and every line of the whole text is judged.  A null or
+    Lines count from 0; the whole text is judged, wrapped notices included.  A null or
     empty text has none.  Repeated rows repeat their result.
     """
     chosen = docs.where("text IS NOT NULL").select("doc_id", F.substring_index("text", "\n", 1).alias("line")) \
@@ -139,8 +178,7 @@ def scan_licenses(docs: DataFrame, sample: int = MAX_SAMPLE) -> DataFrame:
     @F.pandas_udf("array<struct<line:int,family:string,probability:double>>")
     def notices(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: [
-            {"line": i, "family": found[0], "probability": found[1]}
-            for i, line in enumerate(text.split("\n")) if (found := model.classify(line))])
+            {"line": line, "family": family, "probability": share} for line, family, share in model.notices(text)])
     ship_package(docs.sparkSession)
     return docs.withColumn("licenses", notices(text_of()))
 

@@ -222,6 +222,17 @@ def test_notices_are_told_from_prose(spark):
     assert found == {1: ["mit"], 2: ["cc-by-nc"], 3: [], 4: ["unknown"]}
 
 
+def test_wrapped_notices_are_found_where_they_begin():
+    model = licenses.LicenseModel(["plain words of a story", "another line of text"])
+    for family, notices in licenses.NOTICES.items():
+        for words in map(str.split, notices):
+            for cut in range(1, len(words)):
+                text = f"A story.\n\n{' '.join(words[:cut])}\n{' '.join(words[cut:])}\n\nThe end."
+                assert family in {found for line, found, _ in model.notices(text) if line in (2, 3)}, text
+    wrapped = "Title\n\nPermission is hereby granted, free of charge,\nto any person obtaining a copy of this software"
+    assert [x[:2] for x in model.notices(wrapped)] == [(2, "mit")]
+
+
 def test_the_model_beats_word_frequencies_on_new_text(spark):
     rows = _texts(9, 300)
     found = language_model.score_texts(spark.createDataFrame(rows, DOCS), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2).collect()
