@@ -254,7 +254,8 @@ def agreed_paths(votes: DataFrame) -> DataFrame:
 
     Votes are counted before the shuffle, so a host of any size is cheap.
     """
-    counts = votes.where("host != '' AND path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("n"))
+    # Counting the paths, not filtering them, spares a second look at every page.
+    counts = votes.where("host != ''").groupBy("host", "path").agg(F.count("path").alias("n")).where("n > 0")
     totals = counts.groupBy("host").agg(F.sum("n").alias("total"))
     winners = counts.join(totals, "host").where(F.col("n") >= WINNING_SHARE * F.col("total"))
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "path")))
