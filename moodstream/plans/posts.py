@@ -216,11 +216,12 @@ def term_sentiment(spark: SparkSession, root: str) -> DataFrame:
     Each delivery is scored and cut into its distinct words where it is read.
     """
     lex = lexicon(spark, root)
-    facts = valid_posts(spark, root).where(F.col("text").isNotNull()).select(
+    facts = valid_posts(spark, root).select(
         "source", "post_id", "timestamp", "partition", "offset", "event_time",
         lex.polarity(F.col("text")).alias("sentiment"),
         F.array_distinct(tokens(F.col("text"))).alias("terms"))
-    return Tr.daily_terms(P.dedupe_posts(facts).where(F.col("event_time").isNotNull()))
+    # Only a post's earliest delivery tells whether it has a text.
+    return Tr.daily_terms(P.dedupe_posts(facts).where("event_time IS NOT NULL AND terms IS NOT NULL"))
 
 
 # ---- the same results in SQL over the tables (DuckDB dialect) -------------

@@ -16,8 +16,7 @@ from moodstream.operators.points import DEFAULT_PREFIX, DEFAULT_RECENT, history,
 from moodstream.operators.posts import REDDIT, TWITTER
 from moodstream.plans.inputs import lexicon, scored_topic, topic_of
 from moodstream.plans.posts import topic_payloads
-from moodstream.operators.trends import hourly_trend
-from moodstream.session import scratch_path, use_utc
+from moodstream.session import scratch_path, ship_package, use_utc
 from moodstream.sources.tables import path_exists
 from moodstream.sources.archive import TIME_PARTS
 from moodstream.sources.topics import Topic, read_topic, stream_to_topic
@@ -192,13 +191,18 @@ def post_dedup_stream(spark: SparkSession, root: str, work: str | None = None) -
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_trend(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The hourly trend maintained by a stream and written as a table."""
+def stream_trend(spark: SparkSession, root: str, work: str | None = None,
+                 topics: dict[str, Topic] | None = None) -> DataFrame:
+    """The hourly trend kept up to date by a stream, which stores changes only.
+
+    ``topics`` reads other copies of the topics than the table folder's.
+    """
     use_utc(spark)
+    ship_package(spark)
     work = work or scratch_path(spark, "stream_trend")
-    trend = S.trend_stream(spark, _topics(root), lexicon(spark, root))
-    S.run_to_end(S.write_table_each_batch(trend, f"{work}/trend", f"{work}/_checkpoint", hourly_trend))
-    return spark.read.parquet(f"{work}/trend")
+    changes = S.trend_changes(spark, topics or _topics(root), lexicon(spark, root))
+    S.run_to_end(S.live_trend(changes, f"{work}/trend", f"{work}/_checkpoint"))
+    return S.stored_trend(spark, f"{work}/trend")
 
 
 def late_row_trend(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

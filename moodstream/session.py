@@ -32,6 +32,15 @@ def build_session(app_name: str = "moodstream", master: str | None = None,
     return builder.getOrCreate()
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB, on disk.
+
+    Queries that resume keep the provider that their checkpoint names.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+
+
 def use_utc(spark: SparkSession) -> None:
     """Jobs bucket and print times in UTC whatever the caller's zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -9,22 +9,24 @@ replace its own output.  ``run_to_end`` drives a job with an
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from moodstream.functions.json import decode_utf8, parse_message
-from moodstream.functions.times import utc_parts
+from moodstream.functions.times import hour_start, utc_parts
 from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
 from moodstream.operators.encode import to_payload
 from moodstream.operators.learn import apply_model
 from moodstream.operators.points import store_rows
 from moodstream.operators.scoring import Lexicon
+from moodstream.session import use_rocksdb_state
 from moodstream.sources.archive import TIME_PARTS, write_partitioned_batch
 from moodstream.sources.tables import path_exists
 from moodstream.sources.topics import (Topic, as_messages, read_topic_stream, write_topic_batch,
@@ -237,26 +239,70 @@ def dedup_post_stream(spark: SparkSession, topics: dict[str, Topic],
     return posts.dropDuplicates(["source", "post_id"])
 
 
-def trend_stream(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexicon,
-                 max_per_trigger: int | None = None) -> DataFrame:
-    """The earliest delivery of every post, scored; its trend is
-    :func:`moodstream.operators.trends.hourly_trend` of each result.
+class _CountedPosts(StatefulProcessor):
+    """What new deliveries of a post change: it leaves one hour for another.
 
-    Only times and scores are kept as state, not texts.
+    The earliest delivery of a post counts.  An earlier one that arrives late
+    takes the place of the one counted so far, which is then retracted.
     """
-    posts = post_stream(spark, topics, max_per_trigger).where(F.col("text").isNotNull())
-    scored = posts.withColumn("sentiment", lexicon.polarity(F.col("text")))
-    return P.dedupe_posts(scored.select("source", "post_id", "timestamp", "partition", "offset",
-                                        "event_time", "sentiment"))
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counted = handle.getValueState(
+            "counted", "timestamp long, partition int, offset long, hour long, sentiment double")
+
+    def handleInputRows(self, key: tuple[str, str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        first = min((tuple(row)[2:] for row in rows), key=lambda delivery: delivery[:3])
+        counted = self.counted.get()
+        if counted and tuple(counted[:3]) <= first[:3]:
+            return
+        self.counted.update(first)
+        for posts, delivery in ((-1, counted), (1, first)):
+            # A delivery without time or text stands for a post that is not counted.
+            if delivery and delivery[3] is not None and delivery[4] is not None:
+                yield Row(source=key[0], hour=delivery[3], posts=posts, sentiment=delivery[4])
+
+    def close(self) -> None:
+        pass
+
+
+def trend_changes(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexicon,
+                  max_per_trigger: int | None = None) -> DataFrame:
+    """Posts that enter (1) or leave (-1) an hour of the trend, with their score.
+
+    The state keeps one delivery of every post, as no row is dropped for
+    lateness; it holds times and scores, not texts.
+    """
+    use_rocksdb_state(spark)  # the processor's state needs it
+    posts = post_stream(spark, topics, max_per_trigger).select(
+        "source", "post_id", F.unix_micros("timestamp").alias("timestamp"), "partition", "offset",
+        F.unix_micros(hour_start(F.col("event_time"))).alias("hour"), lexicon.polarity(F.col("text")).alias("sentiment"))
+    moves = posts.groupBy("source", "post_id").transformWithState(
+        _CountedPosts(), "source string, hour long, posts int, sentiment double", "update", "none")
+    return moves.select("source", F.timestamp_micros("hour").alias("window_start"), "posts", "sentiment")
+
+
+def live_trend(changes: DataFrame, store: str, checkpoint: str) -> DataStreamWriter:
+    """Store each batch's changes of the trend: a row per hour that it changes.
+
+    Sums are decimal, so a score that leaves an hour leaves nothing behind.
+    Read the trend with :func:`stored_trend`.
+    """
+    run = run_name(checkpoint)
 
-def write_table_each_batch(df: DataFrame, path: str, checkpoint: str,
-                           finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataStreamWriter:
-    """Complete-mode result, finished as a batch, rewritten every trigger."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(path)
-    return (df.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint))
+        total = F.sum(F.col("posts") * F.col("sentiment").cast("decimal(20,17)"))
+        hours = batch.groupBy("source", "window_start").agg(F.sum("posts").alias("posts"), total.alias("total"))
+        write_batch_table(hours.where("posts != 0 OR total != 0"), store, batch_id, run=run)
+    return changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def stored_trend(spark: SparkSession, store: str) -> DataFrame:
+    """The hourly trend as of the last batch that :func:`live_trend` stored."""
+    hours = (spark.read.parquet(store).groupBy("source", "window_start")
+             .agg(F.sum("posts").alias("n_posts"), F.sum("total").cast("double").alias("total")))
+    return hours.where("n_posts > 0").select(
+        "source", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "n_posts", (F.col("total") / F.col("n_posts")).alias("mean_sentiment"))
 
 
 def late_row_trend_stream(spark: SparkSession, topics: dict[str, Topic],

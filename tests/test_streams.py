@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -112,6 +113,32 @@ def test_stream_trend_equals_batch_trend(spark):
     assert a == b
 
 
+def test_live_trend_moves_a_post_whose_earlier_delivery_comes_late(spark, work):
+    # Made-up posts: "moved" and "silent" arrive again with an earlier broker time.
+    def message(offset, minute, post_id, hour, title):
+        body = {"id": post_id, "created_utc": 1709283600 + 3600 * hour, **({"title": title} if title else {})}
+        return (None, json.dumps(body).encode(), "reddit", 0, offset, dt.datetime(2024, 3, 1, 9, minute))
+    batches = [[message(5, 50, "moved", 5, "good"), message(6, 51, "silent", 5, "bad"), message(7, 52, "kept", 5, "bad")],
+               [message(1, 10, "moved", 1, "bad"), message(2, 11, "silent", 5, None)],
+               [message(8, 55, "kept", 2, "good")]]
+    root = f"{work}/tables"
+    for source in ("reddit", "twitter"):
+        spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{root}/{source}_topic.parquet")
+    spark.createDataFrame([("good", 1.0, 1.0, False), ("bad", -1.0, 1.0, False)],
+                          "term string, polarity double, intensity double, negation boolean") \
+        .write.parquet(f"{root}/lexicon.parquet")
+    for batch in batches:
+        spark.createDataFrame(batch, TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/reddit_topic.parquet")
+        live = stream_plans.stream_trend(spark, root, work=f"{work}/trend")
+        assert sorted(live.collect()) == sorted(post_plans.sentiment_trend(spark, root).collect())
+    assert sorted((r.n_posts, r.mean_sentiment) for r in live.collect()) == [(1, -1.0), (1, -1.0)]
+    terms = post_plans.term_sentiment(spark, root).collect()
+    assert [(r.term, r.n_posts) for r in terms] == [("bad", 2)]
+    # The last batch repeats a post later than before, which changes no hour.
+    changes = spark.read.parquet(f"{work}/trend/trend").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in changes} == {0: 1, 1: 2}
+
+
 def test_incremental_points_per_consumer(spark, work):
     root = tables("sf0.01")
     first = point_plans.incremental_points(spark, root, consumer="a", work=work)
