@@ -50,25 +50,31 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
     return L.term_counts(text_clean(spark, root))
 
 
-def _train_vocabulary(rows: DataFrame) -> DataFrame:
-    """Vocabulary and IDF of the train rows of split ``rows``.
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder, so that it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    The number of train rows is a single count, taken as a scalar.
-    """
-    train = rows.where(F.col("split") == "train")
-    return L.vocabulary_idf(L.term_counts(train), train.count())
+
+def _train_vocabulary(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Vocabulary and IDF of the train rows, from the term counts of all ``rows``."""
+    n_train = rows.where("split = 'train'").count()
+    return L.vocabulary_idf(L.with_split(counts).where("split = 'train'"), n_train)
 
 
 def vocabulary_idf(spark: SparkSession, root: str) -> DataFrame:
     """(term, df, idf) learnt from the training rows only."""
-    return _train_vocabulary(_split_rows(spark, root))
+    rows = _split_rows(spark, root)
+    return _train_vocabulary(rows, L.term_counts(rows.where("split = 'train'")))
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     """(row_id, term, weight) of every cleaned row against the training
-    vocabulary."""
+    vocabulary; texts are cut into terms once."""
     rows = _split_rows(spark, root)
-    return L.tfidf_weights(L.term_counts(rows), _train_vocabulary(rows))
+    counts = _stored(L.term_counts(rows), "term_counts")
+    return L.tfidf_weights(counts, _train_vocabulary(rows, counts))
 
 
 @dataclass
@@ -115,7 +121,7 @@ def fitted_model(spark: SparkSession, root: str, train_rows: DataFrame) -> Pipel
 
 def train(spark: SparkSession, root: str) -> TrainedRun:
     """Label, clean, split, fit and evaluate on the tweet file."""
-    rows = _split_rows(spark, root).select("row_id", "text", "label", "split")
+    rows = _stored(_split_rows(spark, root).select("row_id", "text", "label", "split"), "labelled_rows")
     train_rows = rows.where(F.col("split") == "train")
     model = fitted_model(spark, root, train_rows)
     test_rows = rows.where(F.col("split") == "test")

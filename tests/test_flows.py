@@ -5,14 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
 from moodstream.operators import archive as A
 from moodstream.operators import points as Pt
-from moodstream.operators.logistic import minimise
 from moodstream.plans import archive, points, posts, sinks, streams
 from moodstream.sources.topics import TOPIC_SCHEMA
 
@@ -85,15 +82,3 @@ def test_terms_count_each_post_once(spark):
     days = scores.groupBy("source", F.to_date("event_time").alias("day")).agg(F.count("*").alias("n"))
     assert found.join(days, ["source", "day"]).where("n_posts > n").count() == 0
     assert found.groupBy("source", "day", "term").count().where("count > 1").count() == 0
-
-
-def test_minimum_of_a_stretched_bowl():
-    scale, centre = np.logspace(0, 4, 30), np.linspace(-1, 1, 30)
-
-    def bowl(x):
-        away = x - centre
-        return float(scale @ away ** 2) / 2, scale * away
-    found, _ = minimise(bowl, np.zeros(30), 1e-7, 2000)
-    assert np.abs(found - centre).max() < 1e-6
-    with pytest.raises(RuntimeError):
-        minimise(bowl, np.zeros(30), 1e-7, 20)
