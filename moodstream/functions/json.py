@@ -121,3 +121,14 @@ def has_value(doc: str, name: str) -> Column:
     """True when the member is present and not JSON null."""
     f = _field(doc, name)
     return F.expr(f"{f} IS NOT NULL AND NOT is_variant_null({f})")
+
+
+def with_member(doc: str, name: str, value: Column) -> Column:
+    """JSON text of the object in ``doc`` with member ``name`` set to a number.
+
+    Every other member keeps its value, nested ones included; members may change
+    their order.  Where ``value`` is null the member is left out.
+    """
+    others = F.map_filter(F.col(doc).cast("map<string,variant>"), lambda key, _: key != name)
+    return F.to_json(F.when(value.isNull(), others).otherwise(
+        F.map_concat(others, F.create_map(F.lit(name), value.cast("variant")))))

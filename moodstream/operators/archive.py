@@ -10,7 +10,10 @@ Restarts and re-deliveries leave several copies of one post.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -168,6 +171,43 @@ def archive_trend(latest: DataFrame) -> DataFrame:
                  F.avg("sentiment").alias("mean_sentiment")))
 
 
+def record_source_and_text() -> tuple[Column, Column]:
+    """Source and text of a scored record parsed as ``doc``.
+
+    Any field that only Twitter sends tells a tweet, else any that only Reddit
+    sends a submission; a record without both has neither source nor text.
+    """
+    def sent(*names: str) -> Column:
+        return reduce(or_, [J.has_value("doc", name) for name in names])
+    source = F.when(sent("username", "comment"), F.lit("twitter")).when(
+        sent("title", "url", "selftext"), F.lit("reddit"))
+    text = F.when(source == "twitter", J.string_field("doc", "comment")).when(
+        source == "reddit", join_title_body(J.string_field("doc", "title"), J.string_field("doc", "selftext")))
+    return source, text
+
+
+def rescored_objects(objects: DataFrame, score: Callable[[Column], Column],
+                     prefix: str = ARCHIVE_PREFIX) -> DataFrame:
+    """(object_key, body) of the records under ``prefix`` with new scores.
+
+    Only the member ``sentiment`` changes: it becomes the score of the record's
+    text, or is left out where there is no text.
+    """
+    _, text = record_source_and_text()
+    records = parse_objects(objects, prefix).where(J.is_object(F.col("doc")))
+    return records.select("object_key", J.with_member("doc", "sentiment", score(text)).alias("body"))
+
+
+def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new score of every record that two archives share."""
+    source, _ = record_source_and_text()
+    before = parse_objects(old).where(J.is_object(F.col("doc"))).select(
+        "object_key", source.alias("source"), J.text_field("doc", "id", "body").alias("post_id"),
+        J.double_field("doc", "sentiment").alias("old_sentiment"))
+    after = parse_objects(new).select("object_key", J.double_field("doc", "sentiment").alias("sentiment"))
+    return before.join(after, "object_key")
+
+
 def record_event_time(created_utc: Column, time: Column, source: Column) -> Column:
     """Event time of a scored record: created_utc for Reddit, time for Twitter."""
     seconds = F.when(source == "twitter", time).when(source == "reddit", created_utc)

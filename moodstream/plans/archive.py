@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodstream.operators import archive as A
 from moodstream.operators.learn import with_split
 from moodstream.functions.json import parse_message
-from moodstream.plans.inputs import scored_topic, table, table_location
+from moodstream.plans.inputs import lexicon, scored_topic, table, table_location
 from moodstream.plans.streams import archive_stream_write
 from moodstream.session import scratch_path, use_utc
 from moodstream.sources.archive import OBJECT_SCHEMA, TIME_PARTS, read_csv, write_csv
@@ -85,6 +85,17 @@ def archive_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return A.missing_records(messages, A.parse_objects(objects(spark, root)))
 
 
+def archive_rescore(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """A new archive whose records carry lexicon scores, beside the old one.
+
+    The old archive stays as it is; ``destination`` is written anew each time.
+    """
+    destination = destination or scratch_path(spark, "rescored_archive")
+    archived = objects(spark, root)
+    A.rescored_objects(archived, lexicon(spark, root).polarity).write.mode("overwrite").parquet(destination)
+    return A.score_changes(archived, spark.read.parquet(destination))
+
+
 def training_set_load(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
     """(id, source, text) rows of the snapshot export.
 

@@ -11,7 +11,7 @@ from moodstream.functions.text import join_title_body, tokens
 from moodstream.functions.times import epoch_seconds_to_ts
 from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
-from moodstream.operators.archive import record_event_time
+from moodstream.operators.archive import record_event_time, record_source_and_text
 from moodstream.operators.encode import to_payload
 from moodstream.operators.scoring import Lexicon
 from moodstream.operators.service import LexiconClient
@@ -147,22 +147,16 @@ def scored_records(spark: SparkSession, root: str) -> DataFrame:
     """The processed topic's records typed, with their source inferred."""
     decoded = P.decode_messages(read_topic(spark, scored_topic(root)), "processed")
     doc = F.col("doc")
-    has = {f: J.has_value("doc", f) for f in ("username", "comment", "title", "url", "selftext")}
-    source = (F.when(has["username"] | has["comment"], F.lit(P.TWITTER))
-              .when(has["title"] | has["url"] | has["selftext"], F.lit(P.REDDIT)))
+    source, text = record_source_and_text()
     typed = decoded.where(J.is_object(doc)).select(
         "partition", "offset", source.alias("source"),
         J.string_field("doc", "id").alias("post_id"),
-        J.string_field("doc", "title").alias("title"),
-        J.string_field("doc", "selftext").alias("selftext"),
-        J.string_field("doc", "comment").alias("comment"),
+        text.alias("text"),
         J.double_field("doc", "created_utc").alias("created_utc"),
         J.double_field("doc", "time").alias("time"),
         J.double_field("doc", "sentiment").alias("sentiment"))
-    text = (F.when(F.col("source") == P.TWITTER, F.col("comment"))
-            .when(F.col("source") == P.REDDIT, join_title_body(F.col("title"), F.col("selftext"))))
     return typed.select(
-        "partition", "offset", "source", "post_id", text.alias("text"),
+        "partition", "offset", "source", "post_id", "text",
         record_event_time(F.col("created_utc"), F.col("time"), F.col("source")).alias("event_time"),
         "sentiment")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from conftest import tables
 from moodstream.operators import archive as A
@@ -154,3 +155,23 @@ def test_objects_read_from_a_folder(spark, work):
     assert [(r.id, r.arrival_time) for r in records] == [
         ("a", dt.datetime(2024, 3, 1, 10, 5, 7, 7))]
     assert read_objects(spark, f"{work}/missing").count() == 0
+
+
+def test_rescoring_changes_nothing_but_the_score(spark, work):
+    root = tables("odd")
+    rows = {r.object_key: r for r in plans.archive_rescore(spark, root, f"{work}/new").collect()}
+    old = {r.object_key: json.loads(r.body) for r in plans.objects(spark, root)
+           .join(plans.archive_scan(spark, root).select("object_key"), "object_key").collect()}
+    new = {r.object_key: json.loads(r.body) for r in spark.read.parquet(f"{work}/new").collect()}
+    assert rows.keys() == old.keys() == new.keys() and len(rows) > 500
+    scores: dict = {}
+    for key, record in old.items():
+        row = rows[key]
+        text = record.get("comment") if row.source == "twitter" else "\n".join(
+            record[part] for part in ("title", "selftext") if record.get(part) is not None) \
+            if any(record.get(part) is not None for part in ("title", "selftext")) else None
+        assert (row.sentiment is None) == (text is None)
+        assert row.old_sentiment == record.get("sentiment")
+        expected = {name: value for name, value in record.items() if name != "sentiment"}
+        assert new[key] == expected | ({} if text is None else {"sentiment": row.sentiment})
+        assert scores.setdefault(text, row.sentiment) == row.sentiment
