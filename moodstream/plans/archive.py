@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from moodstream.operators import archive as A
 from moodstream.operators.learn import with_split
 from moodstream.functions.json import parse_message
+from moodstream.functions.times import utc_parts
 from moodstream.plans.inputs import lexicon, scored_topic, table, table_location
 from moodstream.plans.streams import archive_stream_write
 from moodstream.session import scratch_path, use_utc
-from moodstream.sources.archive import OBJECT_SCHEMA, TIME_PARTS, read_csv, write_csv
+from moodstream.sources.archive import (OBJECT_SCHEMA, TIME_PARTS, read_csv, write_csv,
+                                        write_partitioned_batch)
+from moodstream.sources.merged import merge_batches, next_batch, read_merged
 from moodstream.sources.tables import path_exists
 from moodstream.sources.topics import read_topic
 
@@ -96,6 +99,23 @@ def archive_rescore(spark: SparkSession, root: str, destination: str | None = No
     return A.score_changes(archived, spark.read.parquet(destination))
 
 
+def archive_compact(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The archive's one-record objects merged into few files per hour.
+
+    A later call with the same ``work`` adds the objects that came since.
+    """
+    use_utc(spark)
+    work = work or scratch_path(spark, "merged_archive")
+    stored = read_merged(spark, work, "object_key string, body string")
+    arrival = utc_parts(A.key_arrival_time(F.col("object_key")))
+    new = (objects(spark, root).where(F.col("object_key").startswith(A.ARCHIVE_PREFIX))
+           .join(stored.select("object_key"), "object_key", "left_anti")
+           .select("object_key", "body", *[value.alias(part) for part, value in arrival.items()]))
+    write_partitioned_batch(new, work, next_batch(spark, work), TIME_PARTS, "parquet")
+    merge_batches(spark, work, "object_key string, body string")
+    return read_merged(spark, work, "object_key string, body string")
+
+
 def training_set_load(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
     """(id, source, text) rows of the snapshot export.
 

@@ -19,6 +19,7 @@ from moodstream.plans.posts import topic_payloads
 from moodstream.session import scratch_path, ship_package, use_utc
 from moodstream.sources.tables import path_exists
 from moodstream.sources.archive import TIME_PARTS
+from moodstream.sources.merged import read_merged
 from moodstream.sources.topics import Topic, read_topic, stream_to_topic
 from moodstream.operators.learn import apply_model
 from moodstream.plans.learn import train
@@ -226,12 +227,10 @@ def archive_stream_write(spark: SparkSession, root: str, work: str | None = None
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """An archive written by the archiver: body and its arrival-hour parts.
 
-    An archive that nothing was written to yet has no rows.
+    Follows merges (see :mod:`moodstream.sources.merged`).  An archive that
+    nothing was written to yet has no rows.
     """
-    schema = "body string, year int, month int, day int, hour int"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select("body", *TIME_PARTS)
+    return read_merged(spark, path, "body string").select("body", *TIME_PARTS)
 
 
 def batch_preview(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
