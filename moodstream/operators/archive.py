@@ -186,16 +186,18 @@ def record_source_and_text() -> tuple[Column, Column]:
     return source, text
 
 
-def rescored_objects(objects: DataFrame, score: Callable[[Column], Column],
+def rescored_objects(objects: DataFrame, score: Callable[[DataFrame], DataFrame],
                      prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """(object_key, body) of the records under ``prefix`` with new scores.
 
     Only the member ``sentiment`` changes: it becomes the score of the record's
-    text, or is left out where there is no text.
+    text, or is left out where there is no text.  ``score`` adds ``sentiment``
+    to rows with ``text``.
     """
     _, text = record_source_and_text()
     records = parse_objects(objects, prefix).where(J.is_object(F.col("doc")))
-    return records.select("object_key", J.with_member("doc", "sentiment", score(text)).alias("body"))
+    scored = score(records.select("object_key", "doc", text.alias("text")))
+    return scored.select("object_key", J.with_member("doc", "sentiment", F.col("sentiment")).alias("body"))
 
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:

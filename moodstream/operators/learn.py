@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import TOKEN_PATTERN, tokens
-from moodstream.operators.scoring import Lexicon, weak_label
+from moodstream.operators.scoring import JoinedLexicon, Lexicon, weak_label
 
 SPLIT_SEED = 42
 TEST_SHARE = 20  # percent of rows in the test split
@@ -47,11 +47,11 @@ MAX_PASSES = 2_000
 
 # ---- labels, cleaning and split ---------------------------------------------
 
-def labelled(rows: DataFrame, lexicon: Lexicon, key: str = "row_id",
+def labelled(rows: DataFrame, lexicon: Lexicon | JoinedLexicon, key: str = "row_id",
              text: str = "text") -> DataFrame:
     """Rows with text, each with its polarity and weak label."""
     kept = rows.where(F.col(text).isNotNull())
-    scored = kept.withColumn("polarity", lexicon.polarity(F.col(text)))
+    scored = lexicon.add_scores(kept, text)
     return scored.withColumn("label", weak_label(F.col("polarity")))
 
 

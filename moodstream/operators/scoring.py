@@ -9,11 +9,11 @@ negator directly precedes the hit or that intensifier; each hit is clamped
 to [-1, 1].  The score is the mean of the hits, 0 with none; null text has
 a null score.
 
-The lexicon is a small dimension table.  :class:`Lexicon` checks its size and
-ships it inside the plan as hash-bucketed map literals, so scoring is a stateless
-per-row expression (no join, no shuffle) that works on streams as well as
-tables.  A lexicon above the size bound is refused; use
-:func:`score_long_form`, which joins exploded tokens with the lexicon.
+The lexicon is usually a small dimension table.  :class:`Lexicon` checks its size
+and ships it inside the plan as hash-bucketed map literals, so scoring is a
+stateless per-row expression (no join, no shuffle) that works on streams as well
+as tables.  :class:`JoinedLexicon` holds one of any size: it joins the tokens of
+each distinct text with the lexicon table.  :func:`load_lexicon` picks by size.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class Lexicon:
         if n > max_terms:
             raise ValueError(
                 f"lexicon has {n} terms, above the {max_terms} that can be "
-                "embedded in a plan; score with score_long_form instead")
+                "embedded in a plan; use a JoinedLexicon instead")
         n_buckets = max(1, n // 4)
         rows = (table.where(F.col("term").isNotNull())
                 .select("term", _role(F.col("intensity"), F.col("negation")).alias("role"),
@@ -135,6 +135,38 @@ class Lexicon:
         return scored.drop("_score")
 
 
+@dataclass(frozen=True)
+class JoinedLexicon:
+    """A lexicon that stays a table (term, polarity, intensity, negation).
+
+    Scores tables and the micro-batches of a stream, not a stream itself: the
+    tokens of a text come together again in an aggregate.
+    """
+
+    table: DataFrame
+
+    def add_scores(self, df: DataFrame, text_col: str, polarity: str = "polarity",
+                   hits: str | None = None, lowered: bool = False) -> DataFrame:
+        """As :meth:`Lexicon.add_scores`.
+
+        Equal texts are scored once, and only digests of texts are joined, so
+        it does not matter how often a text occurs.
+        """
+        told = df.withColumn("_told", F.sha2(F.col(text_col), 256))
+        texts = told.where("_told IS NOT NULL").groupBy("_told").agg(F.first(text_col).alias("_text"))
+        scores = score_long_form(texts, "_told", "_text", self.table).select(
+            "_told", F.col("polarity").alias("_polarity"), F.col("hits").alias("_hits"))
+        added = {polarity: F.col("_polarity"), **({hits: F.col("_hits")} if hits else {})}
+        return told.join(scores, "_told", "left").withColumns(added).drop("_told", "_polarity", "_hits")
+
+
+def load_lexicon(table: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> Lexicon | JoinedLexicon:
+    """The lexicon in the form that suits its size."""
+    if table.count() > max_terms:
+        return JoinedLexicon(table)
+    return Lexicon.from_table(table, max_terms)
+
+
 def score_long_form(docs: DataFrame, key: str, text: str,
                     lexicon: DataFrame) -> DataFrame:
     """Lexicon polarity for any lexicon size: (key, polarity, hits).

@@ -12,7 +12,7 @@ from moodstream.operators import archive as A
 from moodstream.operators.learn import with_split
 from moodstream.functions.json import parse_message
 from moodstream.functions.times import utc_parts
-from moodstream.plans.inputs import lexicon, scored_topic, table, table_location
+from moodstream.plans.inputs import any_lexicon, scored_topic, table, table_location
 from moodstream.plans.streams import archive_stream_write
 from moodstream.session import scratch_path, use_utc
 from moodstream.sources.archive import (OBJECT_SCHEMA, TIME_PARTS, read_csv, write_csv,
@@ -95,7 +95,9 @@ def archive_rescore(spark: SparkSession, root: str, destination: str | None = No
     """
     destination = destination or scratch_path(spark, "rescored_archive")
     archived = objects(spark, root)
-    A.rescored_objects(archived, lexicon(spark, root).polarity).write.mode("overwrite").parquet(destination)
+    lexicon = any_lexicon(spark, root)
+    rescored = A.rescored_objects(archived, lambda records: lexicon.add_scores(records, "text", "sentiment"))
+    rescored.write.mode("overwrite").parquet(destination)
     return A.score_changes(archived, spark.read.parquet(destination))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.operators.posts import REDDIT, TWITTER
-from moodstream.operators.scoring import Lexicon
+from moodstream.operators.scoring import JoinedLexicon, Lexicon, load_lexicon
 from moodstream.session import use_utc
 from moodstream.sources.tables import read_table, table_path
 from moodstream.sources.topics import Topic, read_topic
@@ -40,4 +40,10 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, root: str) -> Lexicon:
+    """The lexicon for scores computed row by row, also on streams; bounded in size."""
     return Lexicon.from_table(table(spark, root, "lexicon"))
+
+
+def any_lexicon(spark: SparkSession, root: str) -> Lexicon | JoinedLexicon:
+    """The lexicon, however large, for scoring tables and micro-batches."""
+    return load_lexicon(table(spark, root, "lexicon"))

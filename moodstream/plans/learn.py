@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.operators import learn as L
-from moodstream.plans.inputs import lexicon, table
+from moodstream.plans.inputs import any_lexicon, table
 from moodstream.plans.lexicon_sql import UNICODE_LOWER_SQL, lexicon_scores_sql
 from moodstream.session import checkpoint_root, scratch_path
 from moodstream.sources.tables import path_exists
@@ -27,13 +27,13 @@ def corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def weak_labels(spark: SparkSession, root: str) -> DataFrame:
     """(row_id, polarity, label) of every corpus row with text."""
-    return L.labelled(corpus(spark, root), lexicon(spark, root)).select(
+    return L.labelled(corpus(spark, root), any_lexicon(spark, root)).select(
         "row_id", "polarity", "label")
 
 
 def text_clean(spark: SparkSession, root: str) -> DataFrame:
     """(row_id, text, label): lower-cased training text with its label."""
-    return L.cleaned(L.labelled(corpus(spark, root), lexicon(spark, root)))
+    return L.cleaned(L.labelled(corpus(spark, root), any_lexicon(spark, root)))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:

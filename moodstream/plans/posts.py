@@ -13,10 +13,10 @@ from moodstream.operators import posts as P
 from moodstream.operators import trends as Tr
 from moodstream.operators.archive import record_event_time, record_source_and_text
 from moodstream.operators.encode import to_payload
-from moodstream.operators.scoring import Lexicon
+from moodstream.operators.scoring import JoinedLexicon, Lexicon
 from moodstream.operators.service import LexiconClient
 from moodstream.operators.service import service_scores as score_through_service
-from moodstream.plans.inputs import lexicon, scored_topic, table, topic_table
+from moodstream.plans.inputs import any_lexicon, lexicon, scored_topic, table, topic_table
 from moodstream.plans.lexicon_sql import lexicon_scores_sql
 from moodstream.session import scratch_path, ship_package
 from moodstream.sources.topics import read_topic
@@ -37,8 +37,8 @@ def valid_posts(spark: SparkSession, root: str) -> DataFrame:
                              for s, m in all_messages(spark, root)])
 
 
-def score_posts(posts: DataFrame, lex: Lexicon) -> DataFrame:
-    return posts.withColumn("sentiment", lex.polarity(F.col("text")))
+def score_posts(posts: DataFrame, lex: Lexicon | JoinedLexicon) -> DataFrame:
+    return lex.add_scores(posts, "text", "sentiment")
 
 
 def canonical_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def payload_rejects(spark: SparkSession, root: str, destination: str | None = No
 def scored_messages(spark: SparkSession, root: str,
                     keep_timestamp: bool = False) -> DataFrame:
     """Every valid message scored with the lexicon (the enrichment output)."""
-    scored = score_posts(valid_posts(spark, root), lexicon(spark, root))
+    scored = score_posts(valid_posts(spark, root), any_lexicon(spark, root))
     cols = SCORED_COLUMNS + (["timestamp"] if keep_timestamp else [])
     return scored.select(*cols)
 
@@ -72,7 +72,7 @@ def scored_messages(spark: SparkSession, root: str,
 def source_enrichment(spark: SparkSession, root: str, source: str) -> DataFrame:
     """One source's scored messages with that job's output columns."""
     posts = P.messages_to_posts(topic_table(spark, root, source), source)
-    scored = score_posts(posts, lexicon(spark, root))
+    scored = score_posts(posts, any_lexicon(spark, root))
     if source == P.REDDIT:
         cols = ["partition", "offset", "post_id", "title", "url", "body", "text",
                 "event_time", "ingest_time", "sentiment"]
@@ -90,16 +90,14 @@ def post_scores(spark: SparkSession, root: str) -> DataFrame:
     (time, score) facts are shuffled to pick the earliest copy, so post
     texts never cross the network.
     """
-    lex = lexicon(spark, root)
-    facts = valid_posts(spark, root).select(
-        "source", "post_id", "timestamp", "partition", "offset", "event_time",
-        lex.polarity(F.col("text")).alias("sentiment"))
+    facts = score_posts(valid_posts(spark, root), any_lexicon(spark, root)).select(
+        "source", "post_id", "timestamp", "partition", "offset", "event_time", "sentiment")
     return P.dedupe_posts(facts).select("source", "post_id", "event_time", "sentiment")
 
 
 def scored_posts(spark: SparkSession, root: str) -> DataFrame:
     """Canonical posts (one per source and post id) with lexicon scores."""
-    return score_posts(canonical_posts(spark, root), lexicon(spark, root))
+    return score_posts(canonical_posts(spark, root), any_lexicon(spark, root))
 
 
 def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -164,10 +162,9 @@ def scored_records(spark: SparkSession, root: str) -> DataFrame:
 def community_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean lexicon sentiment of submissions per community."""
     subs = table(spark, root, "submissions")
-    scored = subs.select(
-        "subreddit", epoch_seconds_to_ts(F.col("created_utc")).alias("event_time"),
-        lexicon(spark, root).polarity(
-            join_title_body(F.col("title"), F.col("selftext"))).alias("sentiment"))
+    posts = subs.select("subreddit", epoch_seconds_to_ts(F.col("created_utc")).alias("event_time"),
+                        join_title_body(F.col("title"), F.col("selftext")).alias("text"))
+    scored = score_posts(posts, any_lexicon(spark, root))
     return Tr.daily_community_trend(scored)
 
 
@@ -199,7 +196,7 @@ def _lexicon_client_factory(client):
 
 def lexicon_polarity(spark: SparkSession, root: str) -> DataFrame:
     """(row_id, polarity, hits) of every tweet file row."""
-    lex = lexicon(spark, root)
+    lex = any_lexicon(spark, root)
     return lex.add_scores(table(spark, root, "tweet_corpus"), "text", hits="hits").select(
         "row_id", "polarity", "hits")
 
@@ -209,10 +206,8 @@ def term_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
     Each delivery is scored and cut into its distinct words where it is read.
     """
-    lex = lexicon(spark, root)
-    facts = valid_posts(spark, root).select(
-        "source", "post_id", "timestamp", "partition", "offset", "event_time",
-        lex.polarity(F.col("text")).alias("sentiment"),
+    facts = score_posts(valid_posts(spark, root), any_lexicon(spark, root)).select(
+        "source", "post_id", "timestamp", "partition", "offset", "event_time", "sentiment",
         F.array_distinct(tokens(F.col("text"))).alias("terms"))
     # Only a post's earliest delivery tells whether it has a text.
     return Tr.daily_terms(P.dedupe_posts(facts).where("event_time IS NOT NULL AND terms IS NOT NULL"))

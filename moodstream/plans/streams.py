@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodstream.operators.encode import SCORED_ROW_SCHEMA, from_payload
 from moodstream.operators.points import DEFAULT_PREFIX, DEFAULT_RECENT, history, valid_points
 from moodstream.operators.posts import REDDIT, TWITTER
-from moodstream.plans.inputs import lexicon, scored_topic, topic_of
+from moodstream.plans.inputs import any_lexicon, lexicon, scored_topic, topic_of
 from moodstream.plans.posts import topic_payloads
 from moodstream.session import scratch_path, ship_package, use_utc
 from moodstream.sources.tables import path_exists
@@ -55,7 +55,7 @@ def run_enrichment(spark: SparkSession, root: str, sources=(REDDIT, TWITTER),
     if fanout:
         sinks = [S.archive_sink(paths["archive"]), S.post_store_sink(paths["store"]),
                  S.mean_series_sink(paths["points"])]
-    writer = S.enrich_stream(spark, _topics(root, sources), scorer or lexicon(spark, root), out,
+    writer = S.enrich_stream(spark, _topics(root, sources), scorer or any_lexicon(spark, root), out,
                              paths["checkpoint"], max_per_trigger, sinks)
     S.run_to_end(writer)
     return paths

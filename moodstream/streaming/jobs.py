@@ -25,7 +25,7 @@ from moodstream.operators import trends as Tr
 from moodstream.operators.encode import to_payload
 from moodstream.operators.learn import apply_model
 from moodstream.operators.points import store_rows
-from moodstream.operators.scoring import Lexicon
+from moodstream.operators.scoring import JoinedLexicon, Lexicon
 from moodstream.session import use_rocksdb_state
 from moodstream.sources.archive import TIME_PARTS, write_partitioned_batch
 from moodstream.sources.tables import path_exists
@@ -34,7 +34,7 @@ from moodstream.sources.topics import (Topic, as_messages, read_topic_stream, wr
 from moodstream.streaming.sinks import run_name, upsert_store, write_batch_table
 
 #: Adds ``sentiment`` to posts: a lexicon, or any function of a DataFrame.
-Scorer = Lexicon | Callable[[DataFrame], DataFrame]
+Scorer = Lexicon | JoinedLexicon | Callable[[DataFrame], DataFrame]
 
 SCORED_COLUMNS = ["source", "partition", "offset", "post_id", "author", "title",
                   "body", "url", "text", "event_time", "ingest_time", "sentiment"]
@@ -93,8 +93,8 @@ def publish_scored(scored: DataFrame, topic: Topic, batch_id: int | None = None,
 
 def with_scores(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """``posts`` with the ``sentiment`` that ``scorer`` gives their texts."""
-    if isinstance(scorer, Lexicon):
-        return posts.withColumn("sentiment", scorer.polarity(F.col("text")))
+    if isinstance(scorer, Lexicon | JoinedLexicon):
+        return scorer.add_scores(posts, "text", "sentiment")
     return scorer(posts)
 
 

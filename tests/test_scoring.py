@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from moodstream.operators.scoring import Lexicon, score_long_form, weak_label
+from moodstream.operators.scoring import JoinedLexicon, Lexicon, score_long_form, weak_label
 from moodstream.operators.service import LexiconClient
+from moodstream.plans import posts, streams
+from moodstream.plans.inputs import any_lexicon
 
 # The lexicon entries and texts below are made up for these tests.
 LEXICON = "term string, polarity double, subjectivity double, intensity double, negation boolean"
@@ -64,3 +68,23 @@ def test_python_client_agrees_with_spark(spark):
 def test_lexicon_size_is_checked(spark):
     with pytest.raises(ValueError):
         Lexicon.from_table(spark.createDataFrame(SMALL, LEXICON), max_terms=3)
+
+
+def test_a_lexicon_of_any_size_scores_tables_and_streams(spark, work):
+    root = tables("odd")
+    small = spark.read.parquet(f"{root}/lexicon.parquet")
+    # Made-up terms that no text holds take the lexicon above the plan's limit.
+    more = spark.range(300_000).select(
+        F.concat(F.lit("zz"), "id").alias("term"), F.lit(1.0).alias("polarity"), F.lit(0.5).alias("subjectivity"),
+        F.lit(1.0).alias("intensity"), F.lit(False).alias("negation"))
+    folder = f"{work}/tables"
+    os.makedirs(folder)
+    for name in ("tweet_corpus", "twitter_topic", "reddit_topic"):
+        os.symlink(f"{root}/{name}.parquet", f"{folder}/{name}.parquet")
+    small.unionByName(more, allowMissingColumns=True).write.parquet(f"{folder}/lexicon.parquet")
+    assert isinstance(any_lexicon(spark, folder), JoinedLexicon)
+    assert sorted(posts.lexicon_polarity(spark, folder).collect()) == sorted(posts.lexicon_polarity(spark, root).collect())
+
+    def scores(where):
+        return {(r.source, r.partition, r.offset): r.sentiment for r in streams.stream_enrich(spark, where).collect()}
+    assert scores(folder) == scores(root)
