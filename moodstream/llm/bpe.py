@@ -219,7 +219,14 @@ def encode_corpus(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Token count, and digests of ids and decoded text, of every document."""
     path = default_tokenizer()
-    docs = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"), path)
-    return docs.withColumn("decoded", decoded(F.col("ids"), path)).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    @F.pandas_udf("ids binary, text string")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        bpe = load_bpe(path)
+        ids = texts.map(bpe.encode)
+        return pd.DataFrame({"ids": ids, "text": ids.map(bpe.decode)})
+    ship_package(spark)
+    docs = read_table(spark, tables, "documents").select("doc_id", there_and_back(text_of()).alias("coded"))
+    return docs.select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))

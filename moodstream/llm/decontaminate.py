@@ -176,9 +176,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     Every row is a document of its own, also if its id is null or repeated.
     """
     keyed = with_row_keys(docs)
-    leaks = find_passages(keyed.select(F.col("_key.row").alias("doc_id"), "text"), read_table(spark, tables, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("_leak")).distinct()
-    return keyed.join(leaks, F.col("_key.row") == F.col("_leak"), "left_anti").drop("_key")
+    leaks = find_passages(keyed.select(F.col("key.row").alias("doc_id"), "doc.text"), read_table(spark, tables, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    return keyed.join(leaks, F.col("key.row") == F.col("leak"), "left_anti").select("doc.*")
 
 
 def document_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,6 +112,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                  F.count_if(F.col("at") == F.col("first")).alias("n_near")))
 
 
+#: What :func:`without_repeated_lines` adds: copies and near copies removed.
+COUNTS = ("n_copies", "n_near")
+
+
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` with ``text`` freed of repeated lines, and their counts.
 
@@ -119,22 +123,24 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     Every row is a document of its own, also if its id is null or repeated.
     Columns named n_copies and n_near are replaced.
     """
-    docs = with_row_keys(docs.drop("n_copies", "n_near", "places"))
-    gone = repeated_lines(docs.select(F.col("_key").alias("doc_id"), "text"), edits) \
-        .select(F.col("doc_id.row").alias("_doc"), "places", "n_copies", "n_near")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place)), "\n")
-    return (docs.join(gone, F.col("_key.row") == F.col("_doc"), "left")
-            .withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest))
-            .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_copies", "n_near")})
-            .drop("_key", "_doc", "places"))
+    kept = [name for name in docs.columns if name not in COUNTS]
+    keyed = with_row_keys(docs.select(kept))
+    gone = repeated_lines(keyed.select(F.col("key").alias("doc_id"), "doc.text"), edits) \
+        .select(F.col("doc_id.row").alias("row"), "places", "n_copies", "n_near")
+    rest = F.array_join(F.filter(F.split("doc.text", "\n"),
+                                 lambda line, place: ~F.array_contains("places", place)), "\n")
+    text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(rest).alias("text")
+    return keyed.join(gone, F.col("key.row") == F.col("row"), "left").select(
+        *[text if name == "text" else F.col("doc")[name].alias(name) for name in kept],
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in COUNTS])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without repeated lines; n_chars follows the text."""
-    cleaned = without_repeated_lines(docs).select(docs.columns)
+    cleaned = without_repeated_lines(docs.withColumnsRenamed({name: f"kept {name}" for name in COUNTS}))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned
+    return cleaned.drop(*COUNTS).withColumnsRenamed({f"kept {name}": name for name in COUNTS})
 
 
 def document_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,11 +37,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, which no two rows share even if their ids do.
+    """Every row of ``docs`` as a struct ``doc``, beside its own ``key``.
 
-    Keys sort by doc_id, null last; ``_key.row`` alone is unique as well.  They
-    are written once, so that every later read and retry agrees on them.
+    No two rows share a key even if their ids do.  Keys sort by doc_id, null
+    last; ``key.row`` alone is unique as well.  They are written once, so that
+    every later read and retry agrees on them.  Inside ``doc``, the columns of
+    the input cannot clash with those that an operator adds.
     """
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "row-keys")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
-    return numbered.withColumn("_key", key).drop("_row")
+    numbered = written(docs.select(F.struct(*docs.columns).alias("doc"),
+                                   F.monotonically_increasing_id().alias("row")), "row-keys")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    return numbered.select("doc", key.alias("key"))

@@ -225,9 +225,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     Every row is a document of its own, also if its id is null or repeated.
     """
     keyed = with_row_keys(docs)
-    chosen = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text")) \
-        .where("doc_id = component_id").select(F.col("doc_id.row").alias("_kept"))
-    return keyed.join(chosen, F.col("_key.row") == F.col("_kept"), "left_semi").drop("_key")
+    chosen = near_copies(keyed.select(F.col("key").alias("doc_id"), "doc.text")) \
+        .where("doc_id = component_id").select(F.col("doc_id.row").alias("kept"))
+    return keyed.join(chosen, F.col("key.row") == F.col("kept"), "left_semi").select("doc.*")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,10 +27,8 @@ from moodstream.sources.tables import read_table
 STEM = 4
 #: Labelled documents to learn from at most (a sample by hash of the id).
 MAX_LABELLED = 200_000
-#: Weight of the prior as a share of all tokens, and the likelihood ratio
-#: statistic from which a token counts as telling.
+#: Weight of the prior as a share of all tokens.
 PRIOR = 0.02
-CERTAIN = 60.0
 TOXIC_FROM = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -41,9 +39,10 @@ def learn_log_odds(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null
     rows are left out, a document labelled twice takes the larger label).
-    Only tokens with a likelihood ratio above ``CERTAIN`` keep a score of
-    their own; that takes several occurrences in the bounded sample, which
-    bounds the table.  Without labels of both kinds nothing tells.
+    Only tokens that tell more than chance would let any of them keep a score of
+    their own: among V tokens without meaning, about one reaches a likelihood
+    ratio of 2 ln V.  That takes several occurrences in the bounded sample,
+    which bounds the table.  Without labels of both kinds nothing tells.
     """
     known = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -52,7 +51,7 @@ def learn_log_odds(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     counts = (docs.join(F.broadcast(known), "doc_id")
               .select("toxic", F.explode(stems).alias("token"))
               .groupBy("token").agg(F.sum(F.col("toxic").cast("double")).alias("bad"), F.count("*").alias("n")))
-    totals = counts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
+    totals = counts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.count("*").alias("tokens")).first()
     if not totals.n or not totals.bad or totals.bad == totals.n:
         return {}, -1.0
     good = totals.n - totals.bad
@@ -66,7 +65,7 @@ def learn_log_odds(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         (2 * (F.col("bad") * F.log(F.greatest("bad", F.lit(1e-9)) / (F.col("n") * share))
               + (F.col("n") - F.col("bad")) * F.log(
                   F.greatest(F.col("n") - F.col("bad"), F.lit(1e-9)) / (F.col("n") * (1 - share))))).alias("ratio"))
-    telling = told.where(f"odds > 1 AND ratio > {CERTAIN}").toPandas()
+    telling = told.where((F.col("odds") > 1) & (F.col("ratio") > 2 * np.log(totals.tokens))).toPandas()
     # What is left of the probability in toxic and in other text.
     rest = (1 - telling["bad"].sum() / totals.bad) / (1 - (telling["n"] - telling["bad"]).sum() / good)
     return dict(zip(telling["token"], telling["odds"])), float(min(np.log(max(rest, 1e-9)), -1e-3))
@@ -101,7 +100,8 @@ def score_toxicity(docs: DataFrame, odds: dict[str, float], other: float) -> Dat
     """``docs`` with score (0 to 1) and the passages (start, end, score).
 
     start and end count words of letters.  A null, empty or wordless text
-    scores 0 and has no passages.  Every row is scored by itself.
+    scores 0 and has no passages.  Every row is scored by itself.  Columns of
+    these names are replaced.
     """
     @F.pandas_udf("score double, passages array<struct<start:int,end:int,score:double>>")
     def assess(texts: pd.Series) -> pd.DataFrame:
@@ -116,7 +116,8 @@ def score_toxicity(docs: DataFrame, odds: dict[str, float], other: float) -> Dat
             out.append((chance, [{"start": a, "end": b, "score": s} for s, a, b in kept]))
         return pd.DataFrame(out, columns=["score", "passages"])
     ship_package(docs.sparkSession)
-    return docs.withColumn("_found", assess(text_of())).select("*", "_found.*").drop("_found")
+    kept = F.struct(*[name for name in docs.columns if name not in ("score", "passages")])
+    return docs.select(kept.alias("doc"), assess(text_of()).alias("found")).select("doc.*", "found.*")
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
