@@ -1,22 +1,25 @@
 """Log-probabilities of texts under an n-gram model in sharded tries.
 
-The model predicts a word from the word before it.  Both kinds of counts are
-smoothed: a pair's count by the word's own probability (a Dirichlet prior),
-and a word's count by an absolute discount that goes to unknown words.  Words
-predict their successors where they make up ``FREQUENT`` of the training text
-or more, so there are at most ``1 / FREQUENT`` of those, however large the
-corpus; after other words the word's own probability holds.
-
-Occurrences are dealt out by the predicted word.  Each task builds the trie
-of its words: sorted words, pointers to the contexts that each was seen in,
-and the contexts, all as Elias-Fano sequences, with quantised probabilities.
-The levels are written to a file, mapped into memory and asked for the texts.
+The model predicts a word from the word before it, whichever it is.  A pair's
+count is smoothed by the word's own probability (a Dirichlet prior), and a
+word's count by an absolute discount that goes to unknown words.
+
+Batches of texts count their pairs and ask for each different one once.  The
+questions are dealt out by the predicted word.  Each task builds the trie of
+its words: sorted words, pointers to the contexts that each was seen in, and
+the contexts, all as Elias-Fano sequences, with quantised logarithms.  The
+levels are written to a file, mapped into memory and asked.  The answers go
+back in the order of the questions, so little travels but the pairs, however
+many tasks there are, and a pair in every text is one question a batch.
+
+A probability is the smoothed count of its pair over that of the context.
+Every word of a text is a context once (the end stands before the first word),
+so the task of a word knows all that is needed of it: no context is left out.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from tempfile import TemporaryDirectory
 
 import numpy as np
@@ -29,15 +32,17 @@ from moodstream.llm.shared import text_of, words_of, written
 from moodstream.session import ship_package
 from moodstream.sources.tables import read_table
 
+#: Words with this share of the training text are spread over the tasks.
 FREQUENT = 1e-4
 #: Strength of the prior on pairs, in occurrences of the context.
-PRIOR = 2_000.0
-#: Quantised base-10 logarithms: from 0 down to this, in 65,535 steps.
-LOWEST = -24.0
+PRIOR = 150.0
+#: Quantised base-10 logarithms: from this up to its negative, in 65,535 steps.
+LOWEST = -12.0
 #: Ends every text; no word contains white space.
 END = "\n"
-#: Characters that are packed at a time.
-BATCH = 8_000_000
+#: Characters in a batch of texts, and words for each shard of the model.
+BATCH = 4_000_000
+SHARD = 2_000_000
 
 
 class EliasFano:
@@ -92,7 +97,11 @@ class EliasFano:
 
 
 def quantised(logs: np.ndarray) -> np.ndarray:
-    return np.round(np.clip(logs / LOWEST, 0, 1) * 65_535).astype(np.uint16)
+    return np.round(np.clip((logs - LOWEST) / (-2 * LOWEST), 0, 1) * 65_535).astype(np.uint16)
+
+
+def restored(codes: np.ndarray) -> np.ndarray:
+    return codes * (-2 * LOWEST / 65_535) + LOWEST
 
 
 class Trie:
@@ -100,8 +109,9 @@ class Trie:
 
     def __init__(self, folder: str, words: np.ndarray, own: np.ndarray, pairs: np.ndarray,
                  logs: np.ndarray, contexts: int) -> None:
-        """``words`` are sorted hashes with log-probabilities ``own``; ``pairs``
-        are sorted, word number times ``contexts`` plus context."""
+        """``words`` are sorted hashes with logarithms ``own``, which hold
+        after unseen contexts; ``pairs`` are sorted, word number times
+        ``contexts`` plus context, with logarithms ``logs``."""
         self.contexts = contexts
         first = np.searchsorted(pairs, np.arange(len(words) + 1, dtype=np.uint64) * np.uint64(contexts))
         self.words = EliasFano(words, 1 << 64)
@@ -111,109 +121,80 @@ class Trie:
             getattr(self, name).save(folder, name)
         self.own, self.logs = quantised(own), quantised(logs)
 
-    def find(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(log-probability, whether the pair is known, whether the word is)."""
+    def find(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(quantised logarithm, whether the word is known)."""
         number, known = self.words.successor(words)
         number = np.where(known, number, 0)
         place, paired = self.pairs.successor(number.astype(np.uint64) * np.uint64(self.contexts) + contexts.astype(np.uint64))
         # The successor must lie among the word's own contexts.
         paired &= known & (place < self.pointers[number + 1].astype(np.int64))
-        logs = np.where(paired, self.logs[np.where(paired, place, 0)] if len(self.logs) else 0, self.own[number])
-        return logs * (LOWEST / 65_535), paired, known
-
-
-def _hash(word: bytes) -> int:
-    return xxh64_intdigest(word)
-
-
-def _pack(frame: pd.DataFrame, table: np.ndarray, numbers: np.ndarray, shards: int) -> pd.DataFrame:
-    """Occurrences (word, word before, text) of some texts, by shard."""
-    end = END.encode()
-    split = [[*text.encode().lower().split(), end] for text in frame["text"]]
-    sizes = [len(words) for words in split]
-    codes, names = pd.factorize(np.array([w for words in split for w in words], object))
-    hashes = np.fromiter(map(_hash, names), np.uint64, len(names))
-    at = np.minimum(np.searchsorted(table, hashes), max(0, len(table) - 1))
-    context = np.where(table[at] == hashes, numbers[at], 0) if len(table) else np.zeros(len(hashes), np.int64)
-    # The end of one text stands before the first word of the next.
-    before = context[np.concatenate([codes[-1:], codes[:-1]])].astype(np.uint16)
-    words, texts = hashes[codes], np.repeat(np.arange(len(frame), dtype=np.uint16), sizes)
-    # Frequent words are spread over the shards: pairs by the word before,
-    # and those that need no pair by text.
-    often = context[codes] > 0
-    spread = np.where(often, before, 0).astype(np.uint64) * np.uint64(7919)
-    shard = np.where(often & (before == 0), texts, (words >> np.uint64(20)) + spread) % np.uint64(shards)
-    order = np.lexsort((before, words, shard))
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-    ids = frame[["doc", "row", "held_out"]].to_numpy(np.int64).tobytes()
-    out = []
-    for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if a < b:
-            part = order[a:b]
-            first = np.concatenate([[0], np.nonzero(np.diff(words[part]))[0] + 1])
-            out.append((number, ids, words[part][first].tobytes(), np.diff(np.append(first, b - a)).astype(np.uint32).tobytes(),
-                        before[part].tobytes(), texts[part].tobytes()))
-    return pd.DataFrame(out, columns=["shard", "ids", "words", "runs", "before", "texts"])
-
-
-_PACKED = "shard int, ids binary, words binary, runs binary, before binary, texts binary"
-_SUMS = "doc long, row long, n_tokens long, n_known long, base double, score double"
-_RECORD = np.dtype([("doc", "i8"), ("row", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base", "f8"), ("score", "f8")])
-
-
-def _score(frame: pd.DataFrame, table: np.ndarray, counts: np.ndarray, by_context: np.ndarray, totals: tuple[float, float, float], parts: int) -> pd.DataFrame:
-    """Sums for each text over the occurrences that one shard holds."""
+        return np.where(paired, self.logs[np.where(paired, place, 0)], self.own[number]), known
+
+
+class Pairs:
+    """The different pairs of words in a batch of texts, by shard.
+
+    Their order follows from the texts alone, not from that of the rows.
+    """
+
+    def __init__(self, texts: pd.Series, frequent: np.ndarray, shards: int) -> None:
+        end = END.encode()
+        split = [[*text.encode().lower().split(), end] for text in texts]
+        self.text = np.repeat(np.arange(len(split)), [len(words) for words in split])
+        codes, names = pd.factorize(np.array([word for words in split for word in words], object))
+        del split
+        hashes, number = np.unique(np.fromiter(map(xxh64_intdigest, names), np.uint64, len(names)), return_inverse=True)
+        codes = number[codes]
+        # The end of one text stands before the first word of the next.
+        keys, pair = np.unique(codes * len(hashes) + np.roll(codes, 1), return_inverse=True)
+        self.words, self.before = hashes[keys // len(hashes)], hashes[keys % len(hashes)]
+        # Frequent words are spread over the shards by the word before.
+        spread = np.where(np.isin(self.words, frequent), self.before >> np.uint64(24), 0).astype(np.uint64)
+        shard = ((self.words >> np.uint64(20)) + spread) % np.uint64(shards)
+        order = np.argsort(shard, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        #: For every token, its pair.
+        self.pair = place[pair]
+        self.words, self.before, self.shard = self.words[order], self.before[order], shard[order].astype(np.int32)
+        #: Where a word or a shard begins.
+        self.first = np.flatnonzero(np.concatenate([[True], (self.words[1:] != self.words[:-1]) | (self.shard[1:] != self.shard[:-1])]))
+
+
+def _answers(frame: pd.DataFrame, frequent: np.ndarray, amounts: np.ndarray, totals: tuple[int, int, int]) -> pd.DataFrame:
+    """For the pairs of one shard, words' counts and quantised logarithms of
+    smoothed pair counts, in the order of each batch's questions."""
     train, distinct, single = totals
-    ids = [np.frombuffer(x, np.int64).reshape(-1, 3) for x in frame["ids"]]
-    shift = np.cumsum([0, *map(len, ids)])
-    texts = np.concatenate([np.frombuffer(x, np.uint16) + s for x, s in zip(frame["texts"], shift)])
-    words = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(r, np.uint32))
-                            for w, r in zip(frame["words"], frame["runs"])])
-    before = np.concatenate([np.frombuffer(x, np.uint16) for x in frame["before"]])
-    ids = np.concatenate(ids)
-    learned = ids[texts, 2] == 0
-    contexts = len(by_context)
-    every, number = np.unique(words, return_inverse=True)
-    seen = np.bincount(number[learned], minlength=len(every))
-    if len(table):  # a frequent word is counted over all shards
-        at = np.minimum(np.searchsorted(table, every), len(table) - 1)
-        seen = np.where(table[at] == every, counts[at], seen)
-    known, number, seen = every[seen > 0], (np.cumsum(seen > 0) - 1)[number[learned]], seen[seen > 0]
     discount = min(0.9, single / max(distinct, 1))
-    own = np.log10(np.maximum(seen - discount, 1e-9) / max(train, 1))
-    pairs, together = np.unique(number.astype(np.uint64) * np.uint64(contexts) + before[learned], return_counts=True)
-    word, context = (pairs // np.uint64(contexts)).astype(np.int64), (pairs % np.uint64(contexts)).astype(np.int64)
-    logs = np.log10((together + PRIOR * 10 ** own[word]) / (by_context[context] + PRIOR))
-    kept = context > 0
-    with TemporaryDirectory() as folder:
-        if len(known):
-            trie = Trie(folder, known, own, pairs[kept], logs[kept], contexts)
-            found, paired, is_known = trie.find(words, before)
-            place = np.where(is_known, trie.words.successor(words)[0], 0)
-            count = np.where(is_known, seen[place], 0)
-        else:
-            found, paired, is_known, count = (np.zeros(len(words), kind) for kind in (float, bool, bool, np.int64))
-        found = np.where(is_known, found, np.log10(max(discount * distinct, 1) / max(train, 1)))
-        less = np.where((before > 0) & ~paired, np.log10(PRIOR / (by_context[before] + PRIOR)), 0)
-        score = np.bincount(texts, found + less, len(ids))
-        base = np.bincount(texts, np.log10((count + 1) / (train + distinct + 1)), len(ids))
-        n_known = np.bincount(texts, is_known, len(ids)).astype(np.int64)
-        n = np.bincount(texts, minlength=len(ids))
-    here = np.nonzero(n)[0]
-    sums = np.empty(len(here), _RECORD)
-    for name, values in zip(_RECORD.names, (ids[:, 0], ids[:, 1], n, n_known, base, score)):
-        sums[name] = values[here]
-    # Texts that will be added up together travel in one piece.
-    part = (sums["row"].view(np.uint64) % np.uint64(parts)).astype(np.int64)
-    sums, part = sums[np.argsort(part, kind="stable")], np.sort(part)
-    first = np.concatenate([[0], np.nonzero(np.diff(part))[0] + 1])
-    return pd.DataFrame({"part": part[first], "sums": [piece.tobytes() for piece in np.split(sums, first[1:])]})
-
-
-def _add(frame: pd.DataFrame) -> pd.DataFrame:
-    """Sums of each text over all shards."""
-    sums = pd.DataFrame(np.frombuffer(b"".join(frame["sums"]), _RECORD))
-    return sums.groupby(["doc", "row"], as_index=False).sum()
+    sizes = frame["before"].map(len).to_numpy() // 8
+    runs = np.frombuffer(b"".join(frame["runs"]), np.uint32)
+    every, number = np.unique(np.frombuffer(b"".join(frame["words"]), np.uint64), return_inverse=True)
+    counts = np.frombuffer(b"".join(frame["counts"]), np.uint32)
+    contexts, before = np.unique(np.frombuffer(b"".join(frame["before"]), np.uint64), return_inverse=True)
+    word = np.repeat(number, runs)
+    seen = np.bincount(word, counts, len(every)).astype(np.int64)
+    if len(frequent):  # a frequent word is counted over all shards
+        at = np.minimum(np.searchsorted(frequent, every), len(frequent) - 1)
+        seen = np.where(frequent[at] == every, amounts[at], seen)
+    learned = counts > 0
+    known = seen > 0
+    own = PRIOR * np.maximum(seen[known] - discount, 1e-9) / max(train, 1)
+    unknown = quantised(np.log10(PRIOR * max(discount * distinct, 1) / max(train, 1)))
+    if known.any():
+        place = np.cumsum(known) - 1
+        pairs, which = np.unique(place[word[learned]] * len(contexts) + before[learned], return_inverse=True)
+        together = np.bincount(which, counts[learned], len(pairs))
+        with TemporaryDirectory() as folder:
+            trie = Trie(folder, every[known], np.log10(own), pairs.astype(np.uint64),
+                        np.log10(together + own[pairs // len(contexts)]), len(contexts))
+            logs, found = trie.find(every[word], before) if len(pairs) else (trie.own[place[word]], known[word])
+        logs = np.where(found, logs, unknown)
+    else:
+        logs = np.full(len(word), unknown)
+    cuts, ends = np.cumsum(frame["words"].map(len).to_numpy() // 8)[:-1], np.cumsum(sizes)[:-1]
+    return pd.DataFrame({"batch": frame["batch"], "shard": frame["shard"],
+                         "seen": [part.tobytes() for part in np.split(seen[number], cuts)],
+                         "logs": [part.astype(np.uint16).tobytes() for part in np.split(logs, ends)]})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -227,42 +208,62 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text_of()).alias("row"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of().alias("text"))
+    # Ids travel as text: pandas would round whole numbers beside a null.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of().alias("text"))
     tokens = rows.where("NOT held_out").withColumn("low", F.translate("text", letters, letters.lower())) \
         .select(F.explode(F.concat(words_of("low"), F.array(F.lit(END)))).alias("word"))
     counts = written(tokens.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("single")).first()
     train = total.n or 0
     # At most 1 / FREQUENT words can be this frequent.
-    top = counts.where(F.col("n") >= max(1.0, FREQUENT * train)).orderBy(F.desc("n"), "word").limit(int(1 / FREQUENT)).collect()
-    hashes = np.array([_hash(r.word.encode()) for r in top], np.uint64)
+    top = counts.where(F.col("n") >= max(1.0, FREQUENT * train)).collect()
+    hashes = np.array([xxh64_intdigest(r.word.encode()) for r in top], np.uint64)
     order = np.argsort(hashes)
-    table, amounts = hashes[order], np.array([r.n for r in top], np.int64)
-    numbers = order + 1  # 0: not frequent
-    by_context = np.concatenate([[0], amounts])
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), train // 3_000_000)
-
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            part = frame["text"].map(len).cumsum() // BATCH * 64 + np.arange(len(frame)) // 60_000
-            for _, some in frame.groupby(part):
-                yield _pack(some, table, numbers, shards)
-
-    def score(frame: pd.DataFrame) -> pd.DataFrame:
-        return _score(frame, table, amounts[order], by_context, (train, total.words, total.single), shards)
-
-    sums = (rows.select("doc", "row", "held_out", "text").mapInPandas(deal, _PACKED)
-            .repartition(shards, "shard").groupBy("shard").applyInPandas(score, "part long, sums binary")
-            .groupBy("part").applyInPandas(_add, _SUMS))
-    # Equal rows were added up; each gets its share back.
-    copies = rows.groupBy("doc_id", "doc", "row", "held_out").agg(F.count("*").alias("n"))
-    return (copies.join(sums, ["doc", "row"])
-            .select("doc_id", "held_out", (F.col("n_tokens") / F.col("n")).cast("long").alias("n_tokens"),
-                    (F.col("n_known") / F.col("n")).cast("long").alias("n_known"),
-                    F.lit(train).cast("long").alias("train_tokens"), (F.col("base") / F.col("n")).alias("base_score"),
-                    (F.col("score") / F.col("n")).alias("score"), F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy"))
-            .drop("_copy"))
+    frequent, amounts = hashes[order], np.array([r.n for r in top], np.int64)[order]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    batches, shards = max(tasks, size // BATCH), max(tasks, size // 6 // SHARD)
+
+    def ask(frame: pd.DataFrame) -> pd.DataFrame:
+        pairs = Pairs(frame["text"], frequent, shards)
+        learned = ~frame["held_out"].to_numpy(bool)[pairs.text]
+        counts = np.bincount(pairs.pair[learned], minlength=len(pairs.words)).astype(np.uint32)
+        runs = np.diff(np.append(pairs.first, len(pairs.words))).astype(np.uint32)
+        found, starts = np.unique(pairs.shard, return_index=True)
+        ends = np.append(starts[1:], len(pairs.words))
+        cuts = np.searchsorted(pairs.first, np.append(starts, len(pairs.words)))
+        return pd.DataFrame({
+            "batch": frame["batch"].iloc[0], "shard": found,
+            "words": [pairs.words[pairs.first[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])],
+            "runs": [runs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+            "before": [pairs.before[a:b].tobytes() for a, b in zip(starts, ends)],
+            "counts": [counts[a:b].tobytes() for a, b in zip(starts, ends)]})
+
+    def answer(frame: pd.DataFrame) -> pd.DataFrame:
+        return _answers(frame, frequent, amounts, (train, total.words, total.single))
+
+    def add(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        pairs = Pairs(frame["text"], frequent, shards)
+        answers = answers.sort_values("shard")
+        seen = np.repeat(np.frombuffer(b"".join(answers["seen"]), np.int64), np.diff(np.append(pairs.first, len(pairs.words))))
+        score = restored(np.frombuffer(b"".join(answers["logs"]), np.uint16)) - np.log10(seen + PRIOR)
+        base = np.log10((seen + 1) / (train + total.words + 1))
+        of_text = {name: np.bincount(pairs.text, values[pairs.pair], len(frame))
+                   for name, values in (("n_known", seen > 0), ("base_score", base), ("score", score))}
+        return pd.DataFrame({"doc_id": frame["doc_id"], "held_out": frame["held_out"],
+                             "n_tokens": np.bincount(pairs.text, minlength=len(frame)),
+                             "n_known": of_text["n_known"].astype(np.int64), "train_tokens": train,
+                             "base_score": of_text["base_score"], "score": of_text["score"]})
+
+    # Questions and sums read the same shuffled texts.
+    rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int")).repartition(tasks, "batch")
+    questions = rows.groupBy("batch").applyInPandas(
+        ask, "batch int, shard int, words binary, runs binary, before binary, counts binary")
+    answers = questions.repartition(shards, "shard").groupBy("shard").applyInPandas(
+        answer, "batch int, shard int, seen binary, logs binary")
+    scored = rows.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
+        add, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

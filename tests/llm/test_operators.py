@@ -5,10 +5,12 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -240,3 +242,24 @@ def test_the_model_beats_word_frequencies_on_new_text(spark):
     assert new and all(r.held_out for r in new)
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
     assert all(r.n_tokens == len(re.findall(r"[^\x20\x09-\x0D]+", dict(rows)[r.doc_id])) + 1 for r in found)
+
+
+def test_every_word_serves_as_context_however_rare(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("abcdefghij", k=300))) for i in range(100)]
+    rows += [(1 << 60, "zebra crossing"), ((1 << 60) + 1, "velvet curtain"), (None, "zebra crossing"), (-1, "Zebra  crossing"), (-2, "zebra curtain unseen")]
+    held_out = F.coalesce(F.col("doc_id") < 0, F.lit(False))
+    found = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, DOCS), held_out).collect()}
+    assert set(found) == {doc for doc, _ in rows}
+    assert found[-1].score > found[-2].score + 1
+    split = {doc: [*text.lower().split(), "\n"] for doc, text in rows}
+    pairs = {doc: list(zip(["\n", *words], words)) for doc, words in split.items()}
+    learned = [pair for doc, some in pairs.items() if doc is None or doc >= 0 for pair in some]
+    words, together = Counter(word for _, word in learned), Counter(learned)
+    discount = min(0.9, sum(n == 1 for n in words.values()) / len(words))
+    for doc, some in pairs.items():
+        own = [((words[w] - discount) if words[w] else max(discount * len(words), 1)) / len(learned) for _, w in some]
+        score = sum(math.log10((together[pair] + language_model.PRIOR * p) / (words[pair[0]] + language_model.PRIOR))
+                    for pair, p in zip(some, own))
+        assert found[doc].score == pytest.approx(score, abs=2e-4 * len(some))
+        assert found[doc].n_known == sum(words[w] > 0 for _, w in some)
