@@ -16,7 +16,7 @@ from moodstream.operators.points import DEFAULT_PREFIX, DEFAULT_RECENT, history,
 from moodstream.operators.posts import REDDIT, TWITTER
 from moodstream.plans.inputs import any_lexicon, lexicon, scored_topic, topic_of
 from moodstream.plans.posts import topic_payloads
-from moodstream.session import scratch_path, ship_package, use_utc
+from moodstream.session import scratch_path, use_utc
 from moodstream.sources.tables import path_exists
 from moodstream.sources.archive import TIME_PARTS
 from moodstream.sources.merged import read_merged
@@ -199,10 +199,9 @@ def stream_trend(spark: SparkSession, root: str, work: str | None = None,
     ``topics`` reads other copies of the topics than the table folder's.
     """
     use_utc(spark)
-    ship_package(spark)
     work = work or scratch_path(spark, "stream_trend")
-    changes = S.trend_changes(spark, topics or _topics(root), lexicon(spark, root))
-    S.run_to_end(S.live_trend(changes, f"{work}/trend", f"{work}/_checkpoint"))
+    counted = S.counted_posts(spark, topics or _topics(root), lexicon(spark, root))
+    S.run_to_end(S.live_trend(counted, f"{work}/counted_posts", f"{work}/trend", f"{work}/_checkpoint"))
     return S.stored_trend(spark, f"{work}/trend")
 
 

@@ -9,14 +9,13 @@ replace its own output.  ``run_to_end`` drives a job with an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from moodstream.functions.json import decode_utf8, parse_message
 from moodstream.functions.times import hour_start, utc_parts
@@ -239,61 +238,52 @@ def dedup_post_stream(spark: SparkSession, topics: dict[str, Topic],
     return posts.dropDuplicates(["source", "post_id"])
 
 
-class _CountedPosts(StatefulProcessor):
-    """What new deliveries of a post change: it leaves one hour for another.
-
-    The earliest delivery of a post counts.  An earlier one that arrives late
-    takes the place of the one counted so far, which is then retracted.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState(
-            "counted", "timestamp long, partition int, offset long, hour long, sentiment double")
-
-    def handleInputRows(self, key: tuple[str, str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        first = min((tuple(row)[2:] for row in rows), key=lambda delivery: delivery[:3])
-        counted = self.counted.get()
-        if counted and tuple(counted[:3]) <= first[:3]:
-            return
-        self.counted.update(first)
-        for posts, delivery in ((-1, counted), (1, first)):
-            # A delivery without time or text stands for a post that is not counted.
-            if delivery and delivery[3] is not None and delivery[4] is not None:
-                yield Row(source=key[0], hour=delivery[3], posts=posts, sentiment=delivery[4])
-
-    def close(self) -> None:
-        pass
-
-
-def trend_changes(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexicon,
+def counted_posts(spark: SparkSession, topics: dict[str, Topic], lexicon: Lexicon,
                   max_per_trigger: int | None = None) -> DataFrame:
-    """Posts that enter (1) or leave (-1) an hour of the trend, with their score.
+    """The delivery that counts for each post, its earliest, when it is new.
 
-    The state keeps one delivery of every post, as no row is dropped for
+    ``again`` tells that another one counted in an earlier micro-batch.  The
+    state keeps one delivery of every post, as no row is dropped for
     lateness; it holds times and scores, not texts.
     """
-    use_rocksdb_state(spark)  # the processor's state needs it
+    use_rocksdb_state(spark)  # the state grows with the posts
+    now = F.current_timestamp()  # one time for a micro-batch, also when it is replayed
     posts = post_stream(spark, topics, max_per_trigger).select(
-        "source", "post_id", F.unix_micros("timestamp").alias("timestamp"), "partition", "offset",
-        F.unix_micros(hour_start(F.col("event_time"))).alias("hour"), lexicon.polarity(F.col("text")).alias("sentiment"))
-    moves = posts.groupBy("source", "post_id").transformWithState(
-        _CountedPosts(), "source string, hour long, posts int, sentiment double", "update", "none")
-    return moves.select("source", F.timestamp_micros("hour").alias("window_start"), "posts", "sentiment")
+        "source", "post_id", "timestamp", "partition", "offset", now.alias("arrived"),
+        hour_start(F.col("event_time")).alias("window_start"), lexicon.polarity(F.col("text")).alias("sentiment"))
+    delivery = F.struct("timestamp", "partition", "offset", "arrived", "window_start", "sentiment")
+    first = posts.groupBy("source", "post_id").agg(F.min(delivery).alias("first"), F.min("arrived").alias("known"))
+    return first.where(F.col("first.arrived") == now).select(
+        "source", "post_id", "first.window_start", "first.sentiment", (F.col("known") != now).alias("again"))
 
 
-def live_trend(changes: DataFrame, store: str, checkpoint: str) -> DataStreamWriter:
+def live_trend(counted: DataFrame, posts: str, store: str, checkpoint: str) -> DataStreamWriter:
     """Store each batch's changes of the trend: a row per hour that it changes.
 
-    Sums are decimal, so a score that leaves an hour leaves nothing behind.
-    Read the trend with :func:`stored_trend`.
+    ``counted`` comes from :func:`counted_posts` and is kept in the table
+    ``posts``.  A post that counted otherwise before is looked up there and
+    leaves its old hour.  Sums are decimal, so a score that leaves an hour
+    leaves nothing behind.  Read the trend with :func:`stored_trend`.
     """
     run = run_name(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_table(batch, posts, batch_id, run=run)
+        stored = batch.sparkSession.read.schema(batch.schema.add("batch_id", "long")).parquet(f"{posts}/run={run}")
+        new = stored.where(F.col("batch_id") == batch_id)
+        changes = new.select("source", "window_start", "sentiment", F.lit(1).alias("posts"))
+        moved = new.where("again").select(F.col("source").alias("_source"), F.col("post_id").alias("_post_id"))
+        if not moved.isEmpty():
+            same = (F.col("source") == F.col("_source")) & F.col("post_id").eqNullSafe(F.col("_post_id"))
+            old = (stored.where(F.col("batch_id") < batch_id).join(moved, same, "left_semi")
+                   .groupBy("source", "post_id").agg(F.max(F.struct("batch_id", "window_start", "sentiment")).alias("old")))
+            changes = changes.union(old.select("source", "old.window_start", "old.sentiment", F.lit(-1)))
+        # A delivery without time or text stands for a post that is not counted.
+        changes = changes.where("window_start IS NOT NULL AND sentiment IS NOT NULL")
         total = F.sum(F.col("posts") * F.col("sentiment").cast("decimal(20,17)"))
-        hours = batch.groupBy("source", "window_start").agg(F.sum("posts").alias("posts"), total.alias("total"))
+        hours = changes.groupBy("source", "window_start").agg(F.sum("posts").alias("posts"), total.alias("total"))
         write_batch_table(hours.where("posts != 0 OR total != 0"), store, batch_id, run=run)
-    return changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return counted.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def stored_trend(spark: SparkSession, store: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 import os
 
 from pyspark.sql import functions as F
@@ -226,3 +227,19 @@ def test_compacted_store_reads_the_same(spark, work):
     a = sorted(map(tuple, latest_per_post(spark.read.parquet(f"{work}/store")).collect()))
     b = sorted(map(tuple, latest_per_post(spark.read.parquet(f"{work}/compact")).collect()))
     assert a == b and ("twitter", "p0", 9, 0, 0, "new") in a
+
+
+def test_live_trend_follows_a_post_that_moves_twice_without_python_workers(spark, work):
+    # Made-up posts: each micro-batch brings an earlier delivery of "moved".
+    root = f"{work}/moved"
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{root}/twitter_topic.parquet")
+    spark.createDataFrame([("good", 1.0, 1.0, False)], "term string, polarity double, intensity double, negation boolean") \
+        .write.parquet(f"{root}/lexicon.parquet")
+    for offset, hour in ((3, 5), (2, 1), (1, 7)):
+        body = json.dumps({"id": "moved", "created_utc": 1709283600 + 3600 * hour, "title": "good"}).encode()
+        message = (None, body, "reddit", 0, offset, dt.datetime(2024, 3, 1, 9, offset))
+        spark.createDataFrame([message], TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/reddit_topic.parquet")
+        live = stream_plans.stream_trend(spark, root, work=f"{work}/moved_trend")
+        assert [(r.window_start.hour, r.n_posts) for r in live.collect()] == [((9 + hour) % 24, 1)]
+    state = json.loads(next(pathlib.Path(f"{work}/moved_trend/_checkpoint/state/0").glob("_metadata/metadata")).read_text().splitlines()[-1])
+    assert state["operatorInfo"]["operatorName"] == "stateStoreSave"
