@@ -41,7 +41,7 @@ LOWEST = -12.0
 #: Ends every text; no word contains white space.
 END = "\n"
 #: Characters in a batch of texts, and words for each shard of the model.
-BATCH = 4_000_000
+BATCH = 6_000_000
 SHARD = 2_000_000
 
 
@@ -161,16 +161,27 @@ class Pairs:
         self.first = np.flatnonzero(np.concatenate([[True], (self.words[1:] != self.words[:-1]) | (self.shard[1:] != self.shard[:-1])]))
 
 
+def _packed(contexts: np.ndarray) -> bytes:
+    """The low 48 bits of hashes: enough to tell the contexts of one word apart."""
+    return np.ascontiguousarray(contexts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").reshape(-1)
+
+
 def _answers(frame: pd.DataFrame, frequent: np.ndarray, amounts: np.ndarray, totals: tuple[int, int, int]) -> pd.DataFrame:
     """For the pairs of one shard, words' counts and quantised logarithms of
     smoothed pair counts, in the order of each batch's questions."""
     train, distinct, single = totals
     discount = min(0.9, single / max(distinct, 1))
-    sizes = frame["before"].map(len).to_numpy() // 8
+    sizes = frame["before"].map(len).to_numpy() // 6
     runs = np.frombuffer(b"".join(frame["runs"]), np.uint32)
     every, number = np.unique(np.frombuffer(b"".join(frame["words"]), np.uint64), return_inverse=True)
     counts = np.frombuffer(b"".join(frame["counts"]), np.uint32)
-    contexts, before = np.unique(np.frombuffer(b"".join(frame["before"]), np.uint64), return_inverse=True)
+    contexts, before = np.unique(_unpacked(b"".join(frame["before"])), return_inverse=True)
     word = np.repeat(number, runs)
     seen = np.bincount(word, counts, len(every)).astype(np.int64)
     if len(frequent):  # a frequent word is counted over all shards
@@ -236,7 +247,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             "batch": frame["batch"].iloc[0], "shard": found,
             "words": [pairs.words[pairs.first[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])],
             "runs": [runs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-            "before": [pairs.before[a:b].tobytes() for a, b in zip(starts, ends)],
+            "before": [_packed(pairs.before[a:b]) for a, b in zip(starts, ends)],
             "counts": [counts[a:b].tobytes() for a, b in zip(starts, ends)]})
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:

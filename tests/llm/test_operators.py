@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +264,14 @@ def test_every_word_serves_as_context_however_rare(spark):
                     for pair, p in zip(some, own))
         assert found[doc].score == pytest.approx(score, abs=2e-4 * len(some))
         assert found[doc].n_known == sum(words[w] > 0 for _, w in some)
+
+
+def test_a_pair_is_one_short_question_however_many_texts_have_it():
+    texts = pd.Series(["the cat sat on the cat", "the cat sat", "a dog"] * 40)
+    none = np.zeros(0, np.uint64)
+    pairs, turned = (language_model.Pairs(some, none, 7) for some in (texts, texts[::-1]))
+    assert len(pairs.words) == len({pair for text in texts for pair in zip(["", *text.split()], [*text.split(), ""])})
+    assert (pairs.words == turned.words).all() and (pairs.before == turned.before).all()
+    packed = language_model._packed(pairs.before)
+    assert len(packed) == 6 * len(pairs.words)
+    assert (language_model._unpacked(packed) == pairs.before % np.uint64(1 << 48)).all()
