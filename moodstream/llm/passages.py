@@ -1,14 +1,18 @@
 """Long byte strings that repeat across documents, by merged suffix indexes.
 
 Every window of ``WINDOW`` bytes has an anchor: the place in it whose short
-string hashes lowest.  Equal windows have equal anchors, so documents only
-need to meet where they share one.  A first pass counts the anchors and marks
-those of more than one document in a bitmap of fixed size; a second one sends
-the text around marked anchors to the task of their hash.  Of equal pieces in
-one batch of documents, only those of the smallest document travel: the others
-are known to repeat.  So a passage in very many documents burdens no task.
-
-There, equal pieces are settled at once, too.  The rest is indexed in two shards, each
+string hashes lowest.  Equal windows have equal anchors, at the same distance,
+so a text falls into pieces: the runs of windows with one anchor and about one
+distance.  The windows of a piece have ``CORE`` bytes in common, and pieces
+can only share a window if they share that core.
+
+Documents are dealt to blocks.  Each block sends the hashes of its pieces, not
+their text, to the tasks of their cores and learns which pieces a smaller
+document has as well, and which cores stand in pieces that differ.  Only of the
+latter does text travel.  All this grows as the texts do, and a passage in very
+many documents is sent once by each block.
+
+Pieces that differ are indexed in two shards, each
 by its Burrows-Wheeler transform, and the transforms are merged: the order of
 the shards' suffixes is refined by two leading bytes in each round, from the
 transforms alone.  Along the way, suffixes with a common prefix stay in one
@@ -17,24 +21,32 @@ interval; once ``WINDOW`` bytes count, the intervals are the repeated strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm.shared import text_of, written
+from moodstream.llm.shared import text_of
 from moodstream.session import ship_package
 from moodstream.sources.tables import read_table
 
 WINDOW = 50
-#: Bytes of an anchor, and bits of the bitmap of shared anchors (32 MB).
+#: Bytes of an anchor, and of what the windows of a piece have in common.
 ANCHOR = 16
+CORE = 32
+#: Distances from window to anchor that go into one piece.
+REACH = WINDOW - CORE
 #: Windows compared at once when pieces are sifted, less one.
 STEP = 6
-BITMAP = 1 << 28
-_CHUNK = 1 << 19
+#: Bytes of text whose pieces are found at once.
+_SLICE = 1 << 18
+
+
+def _mixed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """One 64-bit hash of two."""
+    x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9) + y
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(32)
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -42,20 +54,16 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     x = data.astype(np.uint64)
     for size in (1, 2, 4):
         x = x[:-size] | (x[size:] << np.uint64(8 * size))
-    x *= np.uint64(0x9E3779B97F4A7C15)
-    x ^= x >> np.uint64(31)
-    x = x[:-8] * np.uint64(0xBF58476D1CE4E5B9) + x[8:]
-    x ^= x >> np.uint64(29)
-    x *= np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
-def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, its place, first window, windows) of each run of windows
-    of one text that share an anchor."""
-    n = len(data) - WINDOW + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    return _mixed(x[:-8] * np.uint64(0x9E3779B97F4A7C15), x[8:])
+
+
+def _pieces_of(texts: list[bytes]) -> pd.DataFrame:
+    """The pieces of some texts: text, start, n (windows), at (the anchor's
+    place in the piece), core and digest (hashes)."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    if len(data) < WINDOW:
+        return pd.DataFrame({name: np.zeros(0, np.int64) for name in ("text", "start", "n", "at")}
+                            | {name: np.zeros(0, np.uint64) for name in ("core", "digest")})
     hashes = _hashes(data)
     # Lowest hash first, then the leftmost place.
     low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
@@ -65,8 +73,32 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         low = np.minimum(low[:-step], low[step:])
         width += step
     place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.concatenate([[0], np.nonzero(np.diff(place))[0] + 1])
-    return hashes[place[first]], place[first], first, np.diff(np.append(first, n))
+    far = place - np.arange(len(place)) >= REACH
+    piece = 2 * place + far
+    sizes = np.array([len(text) for text in texts])
+    ends = np.cumsum(sizes)
+    for end in ends[:-1].tolist():  # no window crosses from one text to the next
+        piece[max(0, end - WINDOW + 1):end] = -1
+    first = np.concatenate([[0], np.nonzero(piece[1:] != piece[:-1])[0] + 1])
+    n = np.diff(np.append(first, len(piece)))
+    inside = piece[first] >= 0
+    first, n = first[inside], n[inside]
+    text = np.searchsorted(ends, first, "right")
+    core = place[first] - REACH * far[first]
+    last = first + n + WINDOW - 1 - ANCHOR
+    digest = hashes[first] + n.astype(np.uint64)
+    for at in (first + ANCHOR, first + 2 * ANCHOR, last - ANCHOR, last):
+        digest = _mixed(digest, hashes[at])
+    return pd.DataFrame({"text": text, "start": first - (ends - sizes)[text], "n": n, "at": place[first] - first,
+                         "core": _mixed(hashes[core], hashes[core + ANCHOR]), "digest": digest})
+
+
+def pieces_of(texts: list[bytes]) -> pd.DataFrame:
+    """:func:`_pieces_of`, a slice of the texts at a time."""
+    cuts = np.cumsum([len(text) for text in texts]) // _SLICE
+    starts = [0, *(np.nonzero(np.diff(cuts))[0] + 1).tolist()]
+    found = [_pieces_of(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])]
+    return pd.concat([some.assign(text=some["text"] + a) for some, a in zip(found, starts)], ignore_index=True)
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,31 +200,86 @@ def _joined(runs: pd.DataFrame) -> pd.DataFrame:
     return runs.groupby(new.cumsum()).agg(doc=("doc", "first"), row=("row", "first"), start=("start", "first"), n=("n", "sum"))
 
 
-def _combined(frame: pd.DataFrame) -> pd.DataFrame:
-    """The pieces of a batch that are still open, and the runs that are not.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers by byte planes, which compress well if most are small."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
 
-    A piece that a smaller document of the batch has as well is repeated as a
-    whole.  Such runs have no piece, and their length in ``at``.
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+class _Block:
+    """The pieces of a block of documents, and the different ones among them.
+
+    Those are in order of ``place`` (part and slot of the core) and digest,
+    each with the smallest document that has it.
     """
-    known = frame["doc"] > frame.groupby("piece")["doc"].transform("min")
-    runs = frame.loc[known, ["doc", "row", "start"]].assign(n=frame.loc[known, "piece"].map(len) - WINDOW + 1)
-    if not len(runs):
-        return frame
-    runs = _joined(runs).rename(columns={"n": "at"}).assign(piece=None)
-    return pd.concat([frame[~known], runs.assign(anchor=runs["row"] ^ runs["start"])]).astype({"at": np.int32})
+
+    def __init__(self, docs: pd.DataFrame, parts: int) -> None:
+        self.pieces = pieces_of(docs["text"].tolist())
+        core = self.pieces["core"].to_numpy()
+        place = (core & np.uint64(0xFFFFFFFF)) % np.uint64(parts) << np.uint64(32) | core >> np.uint64(36)
+        digest = self.pieces["digest"].to_numpy() >> np.uint64(16)
+        doc = docs["doc"].to_numpy()[self.pieces["text"].to_numpy()]
+        order = np.lexsort((doc, digest, place))
+        place, digest, doc = place[order], digest[order], doc[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (place[1:] != place[:-1]) | (digest[1:] != digest[:-1])
+        self.place, self.digest, self.doc = place[new], digest[new], doc[new]
+        which = np.cumsum(new) - 1
+        self.which, self.later = np.empty_like(which), np.empty_like(new)
+        self.which[order], self.later[order] = which, doc > self.doc[which]
+
+    def questions(self, block: int) -> pd.DataFrame:
+        """What the task of each part must know of this block's pieces."""
+        part = (self.place >> np.uint64(32)).astype(np.int32)
+        first = np.nonzero(np.diff(part, prepend=-1))[0]
+        cuts = list(zip(first, [*first[1:], len(part)]))
+        slots = self.place.astype(np.uint32)
+        return pd.DataFrame({
+            "part": part[first], "block": np.full(len(first), block, np.int32),
+            "slots": [_packed(np.diff(slots[a:b], prepend=np.uint32(0))) for a, b in cuts],
+            # 48 bits, beside those of the place.
+            "digests": [_packed(self.digest[a:b]) for a, b in cuts],
+            "docs": [_packed(self.doc[a:b]) for a, b in cuts]})
+
+
+#: Answers on a piece: a smaller document has it too; others differ around its core.
+_COPY, _OPEN = 1, 2
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Compare the pieces of all blocks whose cores belong to one part."""
+    slots = [np.cumsum(_unpacked(data, np.uint32), dtype=np.uint32) for data in asked["slots"]]
+    ends = np.cumsum([len(some) for some in slots])
+    slot = np.concatenate(slots)
+    digest = np.concatenate([_unpacked(data, np.uint64) for data in asked["digests"]])
+    doc = np.concatenate([_unpacked(data, np.int64) for data in asked["docs"]])
+    answers = np.zeros(len(slot), np.uint8)
+    order = np.argsort(slot)
+    same = slot[order[1:]] == slot[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)]
+    if len(order):
+        order = order[np.lexsort((doc[order], digest[order], slot[order]))]
+        slot, digest, doc = slot[order], digest[order], doc[order]
+        core = np.append(True, slot[1:] != slot[:-1])
+        piece = core | np.append(True, digest[1:] != digest[:-1])
+        copy = doc > doc[piece][np.cumsum(piece) - 1]
+        first = np.nonzero(core)[0]
+        differ = (np.add.reduceat(piece, first, dtype=np.int64) > 1) \
+            & (np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first))
+        answers[order] = np.where(copy, _COPY, np.where(differ[np.cumsum(core) - 1], _OPEN, 0))
+    return pd.DataFrame({"block": asked["block"], "part": asked["part"],
+                         "answers": [some.tobytes() for some in np.split(answers, ends[:-1])]})
 
 
 def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated windows among the pieces of text that met in a task."""
     known = frame["piece"].isna()
-    settled, frame = frame[known], frame[~known]
-    least = frame.groupby("piece")["doc"].transform("min")
-    copies = frame[frame["doc"] > least]
-    out = [settled[["doc", "row", "start"]].assign(n=settled["at"]),
-           copies[["doc", "row", "start"]].assign(n=copies["piece"].map(len) - WINDOW + 1)]
-    rest = frame[frame["doc"] == least]
-    alone = rest.groupby("anchor")["piece"].transform("nunique") < 2
-    rest = rest[~alone]
+    out = [frame.loc[known, ["doc", "row", "start"]].assign(n=frame.loc[known, "at"])]
+    rest = frame[~known]
     rest = rest[_may_repeat(rest["piece"], rest["at"])].reset_index(drop=True)
     if len(rest):
         # Zero bytes end texts in the index; another rare byte stands for them.
@@ -203,86 +290,59 @@ def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)[["doc", "row", "start", "n"]]
 
 
-def _shared_anchors(docs: DataFrame) -> np.ndarray:
-    """Bitmap of the anchors that more than one document has.
-
-    Each batch of documents sends its slots in chunks of the bitmap, and those
-    that several of its documents have a second time.  The task of a chunk
-    notes as they pass which slots come again.
-    """
-    edges = np.arange(0, BITMAP + 1, _CHUNK)
-
-    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [np.unique(anchored_runs(np.frombuffer(text.encode(), np.uint8))[0] % np.uint64(BITMAP))
-                     for text in frame["text"]]
-            slots, times = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-            for part in (slots, slots[times > 1]):
-                cuts = np.searchsorted(part, edges)
-                inside = (part % np.uint64(_CHUNK)).astype(np.int32)
-                chunks = np.nonzero(np.diff(cuts))[0]
-                yield pd.DataFrame({"chunk": chunks.astype(np.int32),
-                                    "slots": [inside[cuts[c]:cuts[c + 1]].tobytes() for c in chunks]})
-
-    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once: dict[int, np.ndarray] = {}
-        again: dict[int, np.ndarray] = {}
-        for frame in frames:
-            for chunk, slots in zip(frame["chunk"], frame["slots"]):
-                here = np.frombuffer(slots, np.int32)
-                seen = once.setdefault(chunk, np.zeros(_CHUNK, bool))
-                again.setdefault(chunk, np.zeros(_CHUNK, bool))[here] |= seen[here]
-                seen[here] = True
-        yield pd.DataFrame({"chunk": np.array(list(again), np.int32),
-                            "bits": [np.packbits(bits).tobytes() for bits in again.values()]})
-
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = docs.mapInPandas(gather, "chunk int, slots binary").repartition(tasks, "chunk") \
-        .mapInPandas(mark, "chunk int, bits binary")
-    bitmap = np.zeros((BITMAP // _CHUNK, _CHUNK // 8), np.uint8)
-    for row in chunks.collect():  # at most the bitmap's fixed size
-        bitmap[row.chunk] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.reshape(-1)
-
-
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc, row, start, n): runs of windows that also stand in a smaller doc.
 
-    ``docs`` has doc (long), row (long, tells rows of one doc apart) and text.
+    ``docs`` has doc (long), row (long, tells rows of one doc apart), text
+    (binary) and block, by which it is partitioned.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    marked = spark.sparkContext.broadcast(_shared_anchors(docs))
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap = marked.value
-        for frame in frames:
-            anchors, docs_, rows, places, inside, pieces = [], [], [], [], [], []
-            for doc, row, text in zip(frame["doc"], frame["row"], frame["text"]):
-                data = text.encode()
-                hashes, at, starts, sizes = anchored_runs(np.frombuffer(data, np.uint8))
-                slots = (hashes % np.uint64(BITMAP)).astype(np.int64)
-                here = (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
-                inside.append((at - starts)[here])
-                starts, ends = starts[here].tolist(), ((starts + sizes)[here] + WINDOW - 1).tolist()
-                anchors.append(hashes[here])
-                docs_ += [doc] * len(starts)
-                rows += [row] * len(starts)
-                places += starts
-                pieces += [data[a:b] for a, b in zip(starts, ends)]
-            anchors = np.concatenate([*anchors, np.zeros(0, np.uint64)]).view(np.int64)
-            yield _combined(pd.DataFrame({"anchor": anchors, "doc": np.array(docs_, np.int64),
-                                          "row": np.array(rows, np.int64), "start": np.array(places, np.int64), "piece": pieces,
-                                          "at": np.concatenate([*inside, np.zeros(0, np.int64)]).astype(np.int32)}))
-
-    pieces = docs.mapInPandas(cut, "anchor long, doc long, row long, start long, piece binary, at int")
+    parts = tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def ask(docs: pd.DataFrame) -> pd.DataFrame:
+        return _Block(docs, parts).questions(docs["block"].iloc[0])
+
+    def cut(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        if not len(answers):
+            return pd.DataFrame({name: [] for name in ("core", "doc", "row", "start", "piece", "at")})
+        block = _Block(docs, parts)
+        found = np.frombuffer(b"".join(answers.sort_values("part")["answers"]), np.uint8)[block.which]
+        copy = block.later | (found == _COPY)
+        pieces = block.pieces.assign(doc=docs["doc"].to_numpy()[block.pieces["text"]],
+                                     row=docs["row"].to_numpy()[block.pieces["text"]])
+        runs = _joined(pieces[copy]).rename(columns={"n": "at"}).assign(piece=None)
+        rest = pieces[~copy & (found == _OPEN)]
+        texts = docs["text"].tolist()
+        rest = rest.assign(core=rest["core"].to_numpy().view(np.int64), piece=[
+            texts[i][a:a + n + WINDOW - 1] for i, a, n in zip(rest["text"], rest["start"], rest["n"])])
+        return pd.concat([runs.assign(core=runs["row"] ^ runs["start"]), rest])[["core", "doc", "row", "start", "piece", "at"]]
+
+    answers = docs.groupBy("block").applyInPandas(ask, "part int, block int, slots binary, digests binary, docs binary") \
+        .groupBy("part").applyInPandas(_answer, "block int, part int, answers binary")
+    pieces = docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        cut, "core long, doc long, row long, start long, piece binary, at long")
     # Several groups for each task even out.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = 8 * tasks
-    return (pieces.withColumn("part", F.pmod("anchor", F.lit(parts))).repartition(tasks, "part")
+    return (pieces.withColumn("part", F.pmod("core", F.lit(8 * tasks))).repartition(tasks, "part")
             .groupBy("part").applyInPandas(_settle, "doc long, row long, start long, n long"))
 
 
+def _without(docs: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+    """The texts of a block without the bytes under its runs of windows."""
+    found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for doc, row, start, n in zip(*(runs[name].tolist() for name in ("doc", "row", "start", "n"))):
+        found.setdefault((doc, row), []).append((start, n))
+    out = []
+    for doc, row, unnamed, data in zip(*(docs[name].tolist() for name in ("doc", "row", "unnamed", "text"))):
+        kept, at, spans, last = [], 0, 0, -1
+        for start, n in sorted(found.get((doc, row), ())):
+            if start > last:
+                kept.append(data[at:start])
+                spans += 1
+            at = last = max(last, start + n + WINDOW - 1)
+        rest = b"".join([*kept, data[at:]])
+        out.append((doc, unnamed, rest, len(data), len(data) - len(rest), spans))
+    return pd.DataFrame(out, columns=["doc", "unnamed", "kept", "n_bytes", "n_removed", "n_spans"])
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``kept``, the bytes that remain.
 
@@ -291,27 +351,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc_id as the smallest; rows of one doc_id do not remove from each other.
     Adds n_bytes, n_removed and n_spans (runs of removed bytes).
     """
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64(text_of()).alias("row"), text_of().alias("text"))
-    runs = written(repeated_runs(rows.select("doc", "row", "text")), "repeated-runs")
-    runs = runs.groupBy("doc", "row").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
-
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, found in zip(texts, runs):
-            data = text.encode()
-            kept, at, spans, last = [], 0, 0, -1
-            for start, n in sorted((r["start"], r["n"]) for r in (found if found is not None else ())):
-                if start > last:
-                    kept.append(data[at:start])
-                    spans += 1
-                at = last = max(last, start + n + WINDOW - 1)
-            rest = b"".join([*kept, data[at:]])
-            out.append((rest, len(data), len(data) - len(rest), spans))
-        return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
-    return (rows.join(runs, ["doc", "row"], "left")
-            .withColumn("_found", remove("text", "runs")).select("doc_id", "_found.*"))
+    spark = docs.sparkSession
+    ship_package(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.xxhash64("doc", "row"), F.lit(4 * tasks)).cast("int").alias("block")
+    # One exchange of the texts serves all three passes over them.
+    rows = (docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text_of()).alias("row"),
+                        F.col("doc_id").isNull().alias("unnamed"), text_of().cast("binary").alias("text"))
+            .select("*", block).repartition(tasks, "block"))
+    runs = repeated_runs(rows).select("*", block)
+    found = rows.groupBy("block").cogroup(runs.groupBy("block")).applyInPandas(
+        _without, "doc long, unnamed boolean, kept binary, n_bytes long, n_removed long, n_spans long")
+    doc_id = F.when(~F.col("unnamed"), F.col("doc")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    return found.select(doc_id, "kept", "n_bytes", "n_removed", "n_spans")
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -136,6 +136,24 @@ def test_repeated_strings_go_as_by_brute_force(spark):
         assert found[i] == "".join(c for p, c in enumerate(text) if p not in gone)
 
 
+def test_pieces_of_text_meet_only_around_long_common_strings():
+    """Short phrases are everywhere in a large corpus; text must not travel for them."""
+    rng = random.Random(17)
+
+    def noise(n: int) -> bytes:
+        return bytes(rng.choices(b"abcdefghijklmnop", k=n))
+    phrases, passage = [noise(24) for _ in range(200)], noise(400)
+    texts = [b"".join(noise(30) + phrase for phrase in rng.sample(phrases, 100)) for _ in range(6)]
+    pieces = passages.pieces_of(texts)
+    assert pieces.groupby("core")["text"].nunique().max() == 1
+    assert pieces["n"].sum() == sum(len(text) - 49 for text in texts)
+    # Every window of a common passage lies in pieces of one core.
+    pieces = passages.pieces_of([noise(70) + passage + noise(70), b"", noise(5) + passage])
+    cores = [{start + k - shift: core for core, start, n in zip(*(some[c] for c in ("core", "start", "n"))) for k in range(n)}
+             for shift, (_, some) in zip((70, 5), pieces.groupby("text"))]
+    assert all(cores[0][k] == cores[1][k] for k in range(351))
+
+
 def test_vantage_point_trees_miss_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LEAF", 100)
     monkeypatch.setattr(simhash, "SMALL", 16)
