@@ -8,8 +8,8 @@ its segments under its own length, and asks for the substrings that a shorter
 or equally long line's segments can have become: only those places from which
 the rest can still match within the edits.  A banded edit distance decides.
 
-Everything is built-in SQL functions; only hashes and places are shuffled
-until a pair of lines shares a segment.
+Everything is built-in SQL functions.  Lines are compared by number and hash;
+text is only looked up for pairs of lines that share a segment.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm.shared import SPACES, text_of, with_row_keys, written
+from moodstream.llm.shared import WORD, text_of, with_row_keys, written
 from moodstream.sources.tables import read_table
 
 EDITS = 1
 #: Letters to count a line without.  One edit changes each count by one at
 #: most, which tells most lines apart that only share a segment.
-LETTERS = ("aeiou", "dnrst")
+LETTERS = ("e", "n", "t")
 #: Shorter lines go only if an earlier line equals them.
 MIN_CHARS = 30
 
@@ -53,14 +53,17 @@ def offered(line: Column, edits: int = EDITS) -> Column:
 
 
 def asked(line: Column, edits: int = EDITS) -> Column:
-    """Keys of the segments that a near copy of at most this length may have."""
+    """Keys of the segments that a near copy of at most this length may have.
+
+    Without those that the line itself offers.
+    """
     keys = []
     for shorter in range(edits + 1):
         length = F.length(line) - shorter
         for i, (start, size) in enumerate(_segments(length, edits)):
             low = max(-i, shorter - (edits - i))
             high = min(i, shorter + (edits - i))
-            keys += [_key(line, length, i, start + shift, size) for shift in range(low, high + 1)]
+            keys += [_key(line, length, i, start + shift, size) for shift in range(low, high + 1) if shorter or shift]
     return F.array(*keys)
 
 
@@ -75,36 +78,46 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     def keys(of: Callable[[Column, int], Column]) -> Column:
         return F.when(F.length(line) >= MIN_CHARS, of(line, edits)).otherwise(F.array().cast("array<long>"))
+    counts = [F.length(F.replace(line, F.lit(letter))).alias(f"n{i}") for i, letter in enumerate(LETTERS)]
     lines = (docs.select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("place", "line"))
-             .where(F.length(F.translate("line", SPACES, "")) > 0)
+             .where(line.rlike(WORD))
              # Two hashes: 128 bits tell any number of lines apart.
              .select(F.struct("doc_id", "place").alias("at"), F.xxhash64("line").alias("h1"),
                      F.xxhash64(F.lit(1), "line").alias("h2"),
-                     keys(offered).alias("offered"), keys(asked).alias("asked"),
-                     F.array(*[F.length(F.translate("line", some, "")) for some in LETTERS]).alias("sizes")))
+                     keys(offered).alias("offered"), keys(asked).alias("asked"), *counts))
+    names = [f"n{i}" for i in range(len(LETTERS))]
     distinct = written(lines.groupBy("h1", "h2").agg(
-        F.min("at").alias("first"), F.any_value("offered").alias("offered"), F.any_value("asked").alias("asked"),
-        F.any_value("sizes").alias("sizes")), "lines")
-    offers = distinct.select(F.explode("offered").alias("key"), F.col("first").alias("one"), F.col("sizes").alias("a"))
-    asks = distinct.select(F.explode("asked").alias("key"), F.col("first").alias("two"), F.col("sizes").alias("b"))
-    # One side of a pair asks; where both do (equal lengths), one is enough.
-    alike = " AND ".join(f"abs(a[{i}] - b[{i}]) <= {edits}" for i in range(len(LETTERS)))
-    pairs = offers.join(asks, "key").where(f"one != two AND {alike}").select(
-        F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
-    pairs = written(pairs, "line-pairs")
-    # Fetch the text of the lines in question from their documents.
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("at")).distinct() \
-        .groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_set("at.place").alias("places"))
+        F.min("at").alias("first"), F.count("*").alias("copies"),
+        *[F.any_value(name).alias(name) for name in ("offered", "asked", *names)])
+        .withColumn("id", F.monotonically_increasing_id()), "lines")
+    # One side of a pair asks; lines of equal length meet by what both offer.
+    offers = distinct.select(F.explode("offered").alias("key"), "id", *names)
+    asks = distinct.select(F.explode("asked").alias("key"), "id", *names)
+    alike = " AND ".join(f"abs(a.{name} - b.{name}) <= {edits}" for name in names)
+    # Sizes known before the keys are laid out would have them all broadcast.
+    pairs = [offers.alias("a").hint("merge").join(others.alias("b"), "key").where(f"a.id {differ} b.id AND {alike}")
+             .select(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("two"))
+             for others, differ in ((offers, "<"), (asks, "!="))]
+    pairs = written(pairs[0].union(pairs[1]).distinct(), "line-pairs")
+    # Fetch the text of the lines in question from their documents.  What is
+    # looked up is written first: if it is small, the documents stay in place.
+    ids = written(pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct(), "line-ids")
+    wanted = written(distinct.select("id", "first").join(ids, "id").groupBy(F.col("first.doc_id").alias("_doc"))
+                     .agg(F.collect_list(F.struct("first.place", "id")).alias("wanted")), "lines-wanted")
     texts = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")))
-             .select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("place", "line"), "places")
-             .where(F.array_contains("places", F.col("place")))
-             .groupBy(F.struct("doc_id", "place").alias("at")).agg(F.min("line").alias("line")))
-    near = (pairs.join(texts.select(F.col("at").alias("one"), F.col("line").alias("a")), "one")
-            .join(texts.select(F.col("at").alias("two"), F.col("line").alias("b")), "two")
-            .where(F.levenshtein("a", "b", edits) >= 0)
-            .select(F.col("two").alias("first"), F.lit(True).alias("near")).distinct())
-    verdicts = distinct.select("h1", "h2", "first").join(near, "first", "left")
-    return (lines.select("at", "h1", "h2").join(verdicts, ["h1", "h2"])
+             .select("doc_id", F.split(text_of(), "\n").alias("lines"), F.explode("wanted").alias("wanted"))
+             .select("wanted.id", F.struct("doc_id", "wanted.place").alias("at"),
+                     F.get("lines", F.col("wanted.place")).alias("line"))
+             .groupBy("id", "at").agg(F.min("line").alias("line")))
+    texts = written(texts, "line-texts")
+    near = (pairs.join(texts.select(F.col("id").alias("one"), F.col("at").alias("a"), F.col("line").alias("x")), "one")
+            .join(texts.select(F.col("id").alias("two"), F.col("at").alias("b"), F.col("line").alias("y")), "two")
+            .where(F.levenshtein("x", "y", edits) >= 0)
+            .select(F.when(F.col("a") < F.col("b"), F.col("two")).otherwise(F.col("one")).alias("id"),
+                    F.lit(True).alias("near")).distinct())
+    verdicts = written(distinct.select("id", "h1", "h2", "first", "copies").join(written(near, "near-lines"), "id", "left")
+                       .where("near OR copies > 1").select("h1", "h2", "first", "near"), "line-verdicts")
+    return (lines.select("at", "h1", "h2").join(verdicts.hint("merge"), ["h1", "h2"])
             .where("near OR at != first")
             .groupBy(F.col("at.doc_id").alias("doc_id"))
             .agg(F.collect_set("at.place").alias("places"),
@@ -125,12 +138,13 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """
     kept = [name for name in docs.columns if name not in COUNTS]
     keyed = with_row_keys(docs.select(kept))
-    gone = repeated_lines(keyed.select(F.col("key").alias("doc_id"), "doc.text"), edits) \
-        .select(F.col("doc_id.row").alias("row"), "places", "n_copies", "n_near")
+    gone = written(repeated_lines(keyed.select(F.col("key").alias("doc_id"), "doc.text"), edits)
+                   .select(F.col("doc_id.row").alias("row"), "places", "n_copies", "n_near"), "repeated-lines")
     rest = F.array_join(F.filter(F.split("doc.text", "\n"),
                                  lambda line, place: ~F.array_contains("places", place)), "\n")
     text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(rest).alias("text")
-    return keyed.join(gone, F.col("key.row") == F.col("row"), "left").select(
+    # Most documents lose a line, so the list of what goes grows as they do.
+    return keyed.join(gone.hint("merge"), F.col("key.row") == F.col("row"), "left").select(
         *[text if name == "text" else F.col("doc")[name].alias(name) for name in kept],
         *[F.coalesce(name, F.lit(0)).alias(name) for name in COUNTS])
 

@@ -99,6 +99,14 @@ def test_repeated_lines_go_as_by_brute_force(spark, edits):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_lines_do_not_ask_for_what_they_offer(spark):
+    """Each key is shuffled, so none may be there twice."""
+    line = F.lit("one line that is long enough to be cut into several segments")
+    for edits in (1, 2, 3):
+        keys = spark.range(1).select(F.array_intersect(lines.offered(line, edits), lines.asked(line, edits)).alias("both")).head()
+        assert keys.both == []
+
+
 def test_short_copies_go_and_blank_lines_stay(spark):
     rows = [(1, "Some text.\n\nLicensed under MIT."), (2, "Other text.\n\nLicensed under MIT."), (3, "Licensed under MIX.")]
     found = lines.without_repeated_lines(spark.createDataFrame(rows, DOCS))
