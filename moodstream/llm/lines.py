@@ -8,24 +8,28 @@ its segments under its own length, and asks for the substrings that a shorter
 or equally long line's segments can have become: only those places from which
 the rest can still match within the edits.  A banded edit distance decides.
 
+Many different lines can share a segment, such as a notice with a date in it.
+They are not compared each with each: for one edit, lines that share a segment
+meet again by all their text but a short piece, then by all but one letter, and
+each is compared with the earliest line it meets there.  So the work grows with
+the lines, however many share a segment.  For more edits, lines that share a
+segment are compared each with each.
+
 Everything is built-in SQL functions.  Lines are compared by number and hash;
-text is only looked up for pairs of lines that share a segment.
+text is only looked up for lines that share a segment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.shared import WORD, text_of, with_row_keys, written
 from moodstream.sources.tables import read_table
 
 EDITS = 1
-#: Letters to count a line without.  One edit changes each count by one at
-#: most, which tells most lines apart that only share a segment.
-LETTERS = ("e", "n", "t")
 #: Shorter lines go only if an earlier line equals them.
 MIN_CHARS = 30
 
@@ -67,6 +71,40 @@ def asked(line: Column, edits: int = EDITS) -> Column:
     return F.array(*keys)
 
 
+def _met(keys: DataFrame) -> DataFrame:
+    """The rows (key, asks, ...) whose key one line offers and another has too."""
+    same = Window.partitionBy("key")
+    return (keys.withColumns({"rows": F.count("*").over(same), "unoffered": F.min("asks").over(same)})
+            .where("rows > 1 AND unoffered = 0").drop("rows", "unoffered"))
+
+
+def _one_edit_apart(texts: DataFrame) -> DataFrame:
+    """(one, two): each line of (id, at, line) beside the earliest of those one edit away.
+
+    Lines of equal length meet if they are equal without the letter at one
+    place.  A longer line asks for the line that it is without one letter.
+    """
+    # All but a piece as long as the root of the line: few keys, short pieces.
+    size, start, asks = F.col("size"), F.col("start"), F.col("asks")
+    pieces = (texts.select("id", "line", F.explode(F.array(F.lit(0), F.lit(1))).alias("asks"))
+              .withColumn("length", F.length("line") - asks)
+              .withColumn("size", F.ceil(F.sqrt("length")).cast("int"))
+              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, size)))
+              .select("id", "asks", F.substring("line", start + 1, size + asks).alias("piece"),
+                      F.xxhash64("length", start, F.substring("line", F.lit(1), start),
+                                 F.substring("line", start + size + asks + 1, F.length("line"))).alias("key")))
+    # All but one letter; place -1 leaves the piece whole.
+    place, length = F.col("place"), F.length("piece")
+    rest = F.concat(F.substring("piece", F.lit(1), place), F.substring("piece", place + 2, length))
+    letters = (written(_met(pieces), "line-pieces").join(texts.select("id", "at"), "id")
+               .withColumn("place", F.explode(F.sequence(asks - 1, length - 1)))
+               .select("id", "at", "asks", F.xxhash64("key", F.when(asks == 1, -1).otherwise(place), rest).alias("key")))
+    same = Window.partitionBy("key")
+    earliest = [F.min(F.when(asks == kind, F.struct("at", "id"))).over(same)["id"] for kind in (0, 1)]
+    return (_met(letters).select(F.col("id").alias("one"), F.array(*earliest).alias("others"))
+            .select("one", F.explode("others").alias("two")).where("one != two"))
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(doc_id, places, n_copies, n_near): the lines that go, per document.
 
@@ -78,30 +116,22 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     def keys(of: Callable[[Column, int], Column]) -> Column:
         return F.when(F.length(line) >= MIN_CHARS, of(line, edits)).otherwise(F.array().cast("array<long>"))
-    counts = [F.length(F.replace(line, F.lit(letter))).alias(f"n{i}") for i, letter in enumerate(LETTERS)]
     lines = (docs.select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("place", "line"))
              .where(line.rlike(WORD))
              # Two hashes: 128 bits tell any number of lines apart.
              .select(F.struct("doc_id", "place").alias("at"), F.xxhash64("line").alias("h1"),
                      F.xxhash64(F.lit(1), "line").alias("h2"),
-                     keys(offered).alias("offered"), keys(asked).alias("asked"), *counts))
-    names = [f"n{i}" for i in range(len(LETTERS))]
+                     keys(offered).alias("offered"), keys(asked).alias("asked")))
     distinct = written(lines.groupBy("h1", "h2").agg(
         F.min("at").alias("first"), F.count("*").alias("copies"),
-        *[F.any_value(name).alias(name) for name in ("offered", "asked", *names)])
+        *[F.any_value(name).alias(name) for name in ("offered", "asked")])
         .withColumn("id", F.monotonically_increasing_id()), "lines")
     # One side of a pair asks; lines of equal length meet by what both offer.
-    offers = distinct.select(F.explode("offered").alias("key"), "id", *names)
-    asks = distinct.select(F.explode("asked").alias("key"), "id", *names)
-    alike = " AND ".join(f"abs(a.{name} - b.{name}) <= {edits}" for name in names)
-    # Sizes known before the keys are laid out would have them all broadcast.
-    pairs = [offers.alias("a").hint("merge").join(others.alias("b"), "key").where(f"a.id {differ} b.id AND {alike}")
-             .select(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("two"))
-             for others, differ in ((offers, "<"), (asks, "!="))]
-    pairs = written(pairs[0].union(pairs[1]).distinct(), "line-pairs")
+    met = written(_met(distinct.select("id", F.posexplode(F.concat("offered", "asked")).alias("place", "key"))
+                       .select("id", "key", (F.col("place") > edits).cast("int").alias("asks"))), "line-keys")
     # Fetch the text of the lines in question from their documents.  What is
     # looked up is written first: if it is small, the documents stay in place.
-    ids = written(pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct(), "line-ids")
+    ids = written(met.select("id").distinct(), "line-ids")
     wanted = written(distinct.select("id", "first").join(ids, "id").groupBy(F.col("first.doc_id").alias("_doc"))
                      .agg(F.collect_list(F.struct("first.place", "id")).alias("wanted")), "lines-wanted")
     texts = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")))
@@ -110,6 +140,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                      F.get("lines", F.col("wanted.place")).alias("line"))
              .groupBy("id", "at").agg(F.min("line").alias("line")))
     texts = written(texts, "line-texts")
+    if edits == 1:
+        pairs = _one_edit_apart(texts)
+    else:
+        pairs = (met.where("asks = 0").select("key", F.col("id").alias("one"))
+                 .join(met.select("key", F.col("id").alias("two")), "key").where("one != two"))
+    pairs = written(pairs.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct(), "line-pairs")
     near = (pairs.join(texts.select(F.col("id").alias("one"), F.col("at").alias("a"), F.col("line").alias("x")), "one")
             .join(texts.select(F.col("id").alias("two"), F.col("at").alias("b"), F.col("line").alias("y")), "two")
             .where(F.levenshtein("x", "y", edits) >= 0)

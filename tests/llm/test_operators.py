@@ -99,6 +99,31 @@ def test_repeated_lines_go_as_by_brute_force(spark, edits):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_many_lines_that_share_a_segment_are_not_compared_each_with_each(spark, monkeypatch):
+    """Half of every line is the same; some are one edit apart, at any place."""
+    rng, sizes = random.Random(5), {}
+    notice = "this notice was last changed on a day "
+    rest = ["".join(rng.choices("abcd", k=len(notice))) for _ in range(300)]
+    near = [notice + rest[0]]
+    near += [near[0][:i] + new + near[0][i + cut:] for i in range(0, len(near[0]) + 1, 5) for new, cut in (("z", 1), ("z", 0), ("", 1))]
+    texts = list(dict.fromkeys([*near, *(notice + x for x in rest), *(x + notice for x in rest)]))
+    rng.shuffle(texts)
+
+    def counted(df, name, write=lines.written):
+        table = write(df, name)
+        sizes[name] = table.count()
+        return table
+    monkeypatch.setattr(lines, "written", counted)
+    found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+
+    def apart(x, y):
+        same = len(os.path.commonprefix([x, y])) + len(os.path.commonprefix([x[::-1], y[::-1]]))
+        return abs(len(x) - len(y)) > 1 or same < max(len(x), len(y)) - 1
+    alone = {i for i, x in enumerate(texts) if all(apart(x, y) for y in texts[:i])}
+    assert {r.doc_id for r in found.where("n_near = 0").collect()} == alone
+    assert max(sizes.values()) < 20 * len(texts), sizes
+
+
 def test_lines_do_not_ask_for_what_they_offer(spark):
     """Each key is shuffled, so none may be there twice."""
     line = F.lit("one line that is long enough to be cut into several segments")
