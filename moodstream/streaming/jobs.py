@@ -109,12 +109,26 @@ def enrich_batch(batch: DataFrame, batch_id: int, scorer: Scorer,
                  out: EnrichOutputs,
                  extra_sinks: list[Callable[[DataFrame, int, str], None]] = (),
                  run: str = "batch") -> None:
-    """Score one micro-batch once and deliver it to every sink."""
+    """Score one micro-batch once and deliver it to every sink.
+
+    A lexicon scores row by row, so one stored copy of the batch serves all
+    sinks.  Other scorers may read their posts several times: they get them from
+    the stored batch, and their result is stored as well.
+    """
+    rejected, one_copy = F.col("reason").isNotNull(), isinstance(scorer, Lexicon)
+    if one_copy:
+        # Only rejects are delivered with their payload, and only posts with a text.
+        batch = with_scores(batch.withColumns({
+            "payload": F.when(rejected, F.col("payload")),
+            "text": F.when(~rejected, F.col("text"))}), scorer)
     batch.persist()
-    scored = batch
+    scored = batch.where(~rejected)
     try:
-        scored = with_scores(batch.where(F.col("reason").isNull()), scorer)
-        scored = scored.select(*SCORED_COLUMNS, "timestamp").persist()
+        if not one_copy:
+            scored = with_scores(scored, scorer)
+        scored = scored.select(*SCORED_COLUMNS, "timestamp")
+        if not one_copy:
+            scored.persist()
         rejects = P.rejects_only(batch)
         write_batch_table(scored, out.scored, batch_id, run=run)
         write_batch_table(rejects, out.rejects, batch_id, run=run)

@@ -243,3 +243,25 @@ def test_live_trend_follows_a_post_that_moves_twice_without_python_workers(spark
         assert [(r.window_start.hour, r.n_posts) for r in live.collect()] == [((9 + hour) % 24, 1)]
     state = json.loads(next(pathlib.Path(f"{work}/moved_trend/_checkpoint/state/0").glob("_metadata/metadata")).read_text().splitlines()[-1])
     assert state["operatorInfo"]["operatorName"] == "stateStoreSave"
+
+
+def test_enrichment_stores_one_copy_of_a_batch(spark, work):
+    # Made-up messages: a post that comes twice, one without text, and rejects with and without text.
+    post, silent, nameless = '{"id": "a", "title": "good"}', '{"id": "b"}', '{"title": "good"}'
+    values = [post, post, silent, nameless, "{broken", None]
+    rows = [(None, v and v.encode(), "reddit", 0, i, dt.datetime(2024, 3, 1)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{work}/topic")
+    stored = []
+
+    def look(scored, batch_id, run):
+        copies = spark.sparkContext._jsc.getPersistentRDDs().size()
+        stored.append((copies, sorted((r.offset, r.text, r.sentiment) for r in scored.collect())))
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    out = S.EnrichOutputs(f"{work}/scored", f"{work}/rejects")
+    lexicon = Lexicon({"good": (0, 0.5, 1.0)}, {"good": 0}, 1)
+    S.run_to_end(S.enrich_stream(spark, {"reddit": Topic("reddit", f"{work}/topic")}, lexicon, out,
+                                 f"{work}/ckpt", extra_sinks=[look]))
+    assert stored == [(before + 1, [(0, "good", 0.5), (1, "good", 0.5), (2, None, None)])]
+    rejects = spark.read.parquet(f"{work}/rejects").collect()
+    assert sorted((r.offset, r.payload, r.reason) for r in rejects) == [
+        (3, nameless, "no_id"), (4, "{broken", "not_json"), (5, None, "null")]
