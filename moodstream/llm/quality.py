@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from moodstream.llm.shared import SPACES, text_of, words_of
 from moodstream.sources.tables import read_table
 
-#: Words in a window whose repetition within one text counts.
+#: Words in a window whose repetition within one text counts; a power of two.
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
@@ -45,11 +45,18 @@ def rule_mask(rules: tuple[str, ...]) -> int:
 
 # One-element arrays bind a value to a name.  Without that, a filter that
 # Spark pushes down would compute the array again for every element.
-_HASHES = f"""
-transform(array(_words), w -> CASE WHEN size(w) >= {WINDOW}
-  THEN transform(sequence(1, size(w) - {WINDOW - 1}), i -> xxhash64(slice(w, i, {WINDOW})))
-  ELSE cast(array() AS array<bigint>) END)
-"""
+def _window_hashes() -> str:
+    """The hash of every window of the words, in order.
+
+    Each word is hashed once.  Neighbours are then joined to pairs, pairs to
+    fours, and so on up to ``WINDOW``; what would reach over the end is cut off.
+    """
+    hashes, width = "transform(array(_words), w -> transform(w, word -> xxhash64(word)))", 1
+    while width < WINDOW:
+        hashes = f"transform({hashes}, h -> transform(h, (x, i) -> xxhash64(x, get(h, i + {width}))))"
+        width *= 2
+    return f"transform({hashes}, h -> slice(h, 1, greatest(size(h) - {WINDOW - 1}, 0)))"
+
 
 # Start positions (0-based) of windows that occur more than once, in order:
 # equal hashes are neighbours once sorted.
@@ -62,7 +69,7 @@ transform(array(sort_array(transform(hashes, (h, i) -> struct(h, i)))), s ->
 """
 
 _REPEAT_WORDS = f"""
-transform({_HASHES}, hashes ->
+transform({_window_hashes()}, hashes ->
   CASE WHEN size(array_distinct(hashes)) = size(hashes) THEN 0L
   ELSE transform(array({_REPEATED_STARTS}), p ->
     aggregate(transform(p, (x, k) -> least({WINDOW}, coalesce(get(p, k + 1) - x, {WINDOW}))),
@@ -79,10 +86,10 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     """
     text = text_of()
     words = docs.withColumns({"_words": words_of(), "_text": text})
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.filter(F.split("_text", "\n"), lambda line: F.ltrim(line, F.lit(SPACES)) != "")
     counted = words.withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.translate("_text", SPACES, "")).cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long"),
         "n_capitals": F.length(F.regexp_replace("_text", r"[^\p{Lu}]+", "")).cast("long"),
         "n_repeat_words": F.expr(_REPEAT_WORDS),

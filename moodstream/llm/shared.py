@@ -20,8 +20,7 @@ def text_of(column: str = "text") -> Column:
 
 def words_of(column: str = "text") -> Column:
     """The words of a text in order, as an array."""
-    flat = F.translate(text_of(column), SPACES[1:], " " * (len(SPACES) - 1))
-    return F.array_remove(F.split(flat, " "), "")
+    return F.array_remove(F.split(text_of(column), f"[{SPACES}]+"), "")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -69,6 +70,27 @@ def test_repeated_words_and_lines_are_counted(spark):
     assert [found[i].n_dup_lines for i in range(5)] == [0, 2, 0, 0, 0]
 
 
+def _measured(text: str | None) -> tuple[int, ...]:
+    """The measurements of one text, counted plainly."""
+    words = re.findall(r"[^ \t\n\x0b\f\r]+", text or "")
+    kept = [line for line in (text or "").split("\n") if line.strip(" \t\n\x0b\f\r")]
+    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+    times = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    return (len(words), sum(map(len, words)), sum(c in quality.SYMBOLS for c in text or ""),
+            sum(unicodedata.category(c) == "Lu" for c in text or ""), len(repeated), len(kept), len(kept) - len({*kept}))
+
+
+def test_measurements_are_as_counted_plainly_and_hash_each_word_once(spark):
+    run = "one two three four five six seven eight"
+    rows = [*_texts(3), *ODD, (910, f"{run} {run}"), (911, f"{run} nine {run} ten {run[4:]}"), (912, run), (913, run[4:]),
+            (914, " \x0b\x0c \r\n\u00a0\n\t\nA|B & C# \U0001d400\u00c9\u01c5 <x>\n\u2003\n"), (914, "\x1c a\x85b \x0b\n\n")]
+    ledger = quality.quality_ledger(spark.createDataFrame(rows, DOCS))
+    found = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_capitals", "n_repeat_words", "n_lines", "n_dup_lines")
+    assert Counter(map(tuple, found.collect())) == Counter((i, *_measured(text)) for i, text in rows)
+    assert "xxhash64(slice(" not in ledger._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rule_ablation_counts_sole_failures(spark):
     ledger = spark.createDataFrame([(1,), (1,), (3,), (0,)], "failed long")
     found = {(r.policy, r.rule): (r.n_failed, r.n_only) for r in quality.rule_ablation(ledger).collect()}
